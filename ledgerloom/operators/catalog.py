@@ -112,16 +112,18 @@ class CatalogError(ValueError):
     pass
 
 
-def table_defs(scanned: DataFrame) -> list[TableDef]:
-    """Catalog tables collected to the driver, after checking the catalog is loadable.
+def table_defs(scanned: DataFrame, check: bool = True) -> list[TableDef]:
+    """Catalog tables collected to the driver.
 
     The catalog is metadata (one row per declared column); its size is checked before it is
-    collected.
+    collected.  With ``check`` (required before creating or loading tables) any catalog
+    defect stops the job; without it, as for read-only inspection of received files, the
+    tables are taken as declared.
     """
     n = scanned.count()
     if n > MAX_CATALOG_ROWS:
         raise CatalogError(f"catalog has {n} rows, more than {MAX_CATALOG_ROWS}")
-    problems = catalog_check(scanned).where(F.col("table_name").isNotNull()).collect()
+    problems = catalog_check(scanned).collect() if check else []
     if problems:
         listed = ", ".join(f"line {r.line_no}: {r.problem}" for r in problems[:20])
         raise CatalogError(f"catalog is not loadable: {listed}")
@@ -129,7 +131,7 @@ def table_defs(scanned: DataFrame) -> list[TableDef]:
     for r in table_columns(scanned).orderBy("table_name").collect():
         defs.append(TableDef(r.table_name, tuple(r.columns), tuple(r.types)))
     lowered = {}
-    for d in defs:
+    for d in defs if check else []:
         if d.name.lower() in lowered:
             raise CatalogError(f"table names {lowered[d.name.lower()]!r} and {d.name!r} differ only by case")
         lowered[d.name.lower()] = d.name

@@ -17,7 +17,7 @@ Load status, first match wins:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import nulls, types as T
@@ -27,7 +27,8 @@ AUDIT_COLUMNS = (
     "missing_columns", "extra_columns", "rows_read", "rows_written",
 )
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def inspect_files(parsed: DataFrame, type_names: list[str]) -> DataFrame:
@@ -100,8 +101,8 @@ def audit_rows(inspected: DataFrame) -> DataFrame:
         "file_name",
         "table_name",
         "status",
-        F.coalesce("missing_columns", EMPTY_STRINGS).alias("missing_columns"),
-        F.coalesce("extra_columns", EMPTY_STRINGS).alias("extra_columns"),
+        F.coalesce("missing_columns", empty_strings()).alias("missing_columns"),
+        F.coalesce("extra_columns", empty_strings()).alias("extra_columns"),
         "rows_read",
         "rows_written",
     )

@@ -51,7 +51,7 @@ def balance_as_of(ledger: Ledger, as_of: dt.date) -> DataFrame:
     lon = _keyed_groups(
         ledger.loans.select("account_guid", L.money(F.col("starting_debt")).alias("start")), "start"
     ).withColumn("product", F.lit("loan"))
-    moved = F.col("n_rows") * F.coalesce(F.col("tx_total"), L.ZERO)
+    moved = F.col("n_rows") * F.coalesce(F.col("tx_total"), L.zero())
     return (
         chk.unionByName(lon)
         .join(paid, "account_guid", "left")
@@ -73,8 +73,8 @@ def monthly_account_activity(ledger: Ledger) -> DataFrame:
         _dated(ledger.transactions)
         .groupBy("account_guid", F.trunc("post_date", "month").alias("month"))
         .agg(
-            L.money(F.coalesce(F.sum(F.when(amt > 0, amt)), L.ZERO)).alias("deposits"),
-            L.money(F.coalesce(F.sum(F.when(amt < 0, amt)), L.ZERO)).alias("withdrawals"),
+            L.money(F.coalesce(F.sum(F.when(amt > 0, amt)), L.zero())).alias("deposits"),
+            L.money(F.coalesce(F.sum(F.when(amt < 0, amt)), L.zero())).alias("withdrawals"),
             L.money(F.sum(amt)).alias("net"),
             F.count(F.lit(1)).cast("bigint").alias("n_tx"),
         )
@@ -138,7 +138,7 @@ def assets_by_month(
 ) -> DataFrame:
     """Total assets as of the last day of every month from ``first_month`` to ``last_month``.
 
-    total(D) = sum(checking starts) - sum(loan starts) + sum over accounts of
+    total(D) = sum(checking group starts) - sum(loan group starts) + sum over accounts of
     w(a) * (amounts of a posted on or before D), where w(a) counts the keyed checking and
     loan rows of a.  Starts are booked in the first month, each account's monthly amounts in
     their month (earlier months folded into the first), and a cumulative sum over the
@@ -147,9 +147,7 @@ def assets_by_month(
     spark = ledger.transactions.sparkSession
     chk = _keyed_groups(ledger.checking.select("account_guid", L.money(F.col("starting_balance")).alias("s")), "s")
     lon = _keyed_groups(ledger.loans.select("account_guid", L.money(F.col("starting_debt")).alias("s")), "s")
-    starts = chk.select((F.col("s") * F.col("n_rows")).alias("v")).unionByName(
-        lon.select((-F.col("s") * F.col("n_rows")).alias("v"))
-    )
+    starts = chk.select(F.col("s").alias("v")).unionByName(lon.select((-F.col("s")).alias("v")))
     weights = (
         chk.select("account_guid", "n_rows").unionByName(lon.select("account_guid", "n_rows"))
         .groupBy("account_guid")
@@ -177,7 +175,7 @@ def assets_by_month(
     # The spine holds one row per month of a fixed span, so a single ordered window is bounded.
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return spine.join(contributions, "month", "left").select(
-        "month", L.money(F.coalesce(F.sum("v").over(w), L.ZERO)).alias("total_assets")
+        "month", L.money(F.coalesce(F.sum("v").over(w), L.zero())).alias("total_assets")
     )
 
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.tables import Ledger
 
 MONEY = "decimal(38,2)"
-ZERO = F.lit(0).cast(MONEY)
+def zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 OWNER_COLUMNS = ("member_guid", "first_name", "last_name", "account_guid")
 
@@ -89,7 +90,7 @@ def account_activity(ledger: Ledger) -> DataFrame:
     )
     return accounts.join(account_totals(ledger.transactions), "account_guid", "left").select(
         "account_guid",
-        money(F.coalesce(F.col("tx_total"), ZERO)).alias("activity"),
+        money(F.coalesce(F.col("tx_total"), zero())).alias("activity"),
         F.coalesce(F.col("tx_count"), F.lit(0)).cast("bigint").alias("tx_count"),
     )
 
@@ -101,7 +102,7 @@ def _product_groups(product: DataFrame, start_col: str, transactions: DataFrame)
         "account_guid",
         start_col,
         "n_rows",
-        F.coalesce(F.col("tx_total"), ZERO).alias("activity"),
+        F.coalesce(F.col("tx_total"), zero()).alias("activity"),
     )
 
 
@@ -151,7 +152,7 @@ def _owned_group_activity(ledger: Ledger, product: DataFrame, start_col: str) ->
         .join(members, "member_guid")
     )
     return combos.groupBy(*OWNER_COLUMNS, start_col).agg(
-        F.sum(F.coalesce(F.col("tx_total"), ZERO)).alias("activity")
+        F.sum(F.coalesce(F.col("tx_total"), zero())).alias("activity")
     )
 
 
@@ -184,7 +185,7 @@ def total_assets(ledger: Ledger) -> DataFrame:
     deposits = checking_balances(ledger).select(F.col("balance").alias("v"))
     debts = loan_balances(ledger).select((-F.col("remaining_debt")).alias("v"))
     return deposits.unionByName(debts).agg(
-        money(F.coalesce(F.sum("v"), ZERO)).alias("total_assets")
+        money(F.coalesce(F.sum("v"), zero())).alias("total_assets")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ledger as L
-from ledgerloom.sources.tables import LEDGER_TABLES, Ledger
+from ledgerloom.sources.tables import LEDGER_COLUMNS, LEDGER_TABLES, Ledger
 
 
 def _distinct_products(ledger: Ledger) -> DataFrame:
@@ -54,19 +54,19 @@ def member_positions(ledger: Ledger) -> DataFrame:
         .groupBy("member_guid")
         .agg(
             F.count("is_chk").alias("n_checking"),
-            F.coalesce(F.sum("chk_total"), L.ZERO).alias("checking_total"),
+            F.coalesce(F.sum("chk_total"), L.zero()).alias("checking_total"),
             F.count("is_loan").alias("n_loans"),
-            F.coalesce(F.sum("loan_total"), L.ZERO).alias("debt_total"),
+            F.coalesce(F.sum("loan_total"), L.zero()).alias("debt_total"),
         )
     )
     return members.join(per_member, "member_guid", "left").select(
         "member_guid",
         F.coalesce(F.col("n_checking"), F.lit(0)).cast("bigint").alias("n_checking"),
-        L.money(F.coalesce(F.col("checking_total"), L.ZERO)).alias("checking_total"),
+        L.money(F.coalesce(F.col("checking_total"), L.zero())).alias("checking_total"),
         F.coalesce(F.col("n_loans"), F.lit(0)).cast("bigint").alias("n_loans"),
-        L.money(F.coalesce(F.col("debt_total"), L.ZERO)).alias("debt_total"),
+        L.money(F.coalesce(F.col("debt_total"), L.zero())).alias("debt_total"),
         L.money(
-            F.coalesce(F.col("checking_total"), L.ZERO) - F.coalesce(F.col("debt_total"), L.ZERO)
+            F.coalesce(F.col("checking_total"), L.zero()) - F.coalesce(F.col("debt_total"), L.zero())
         ).alias("net"),
     )
 
@@ -135,7 +135,7 @@ def transaction_reconciliation(ledger: Ledger) -> DataFrame:
             F.sum("rows").cast("bigint").alias("rows"),
             F.sum("null_amounts").cast("bigint").alias("null_amounts"),
             F.sum("null_dates").cast("bigint").alias("null_dates"),
-            L.money(F.coalesce(F.sum("amount_sum"), L.ZERO)).alias("amount_sum"),
+            L.money(F.coalesce(F.sum("amount_sum"), L.zero())).alias("amount_sum"),
         )
     )
 
@@ -288,7 +288,7 @@ DUPLICATE_LEDGER_ROWS_SQL = " UNION ALL ".join(
        CAST(COUNT(*) AS BIGINT) AS distinct_rows,
        CAST(COUNT(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeated_groups,
        CAST(COALESCE(SUM(n), 0) - COUNT(*) AS BIGINT) AS extra_copies
-FROM (SELECT COUNT(*) AS n FROM {name} GROUP BY ALL)"""
+FROM (SELECT COUNT(*) AS n FROM {name} GROUP BY {", ".join(LEDGER_COLUMNS[name])})"""
     for name in LEDGER_TABLES
 )
 

@@ -28,7 +28,7 @@ def top_accounts_by_activity(ledger: Ledger, k: int = 100) -> DataFrame:
         .groupBy("account_guid")
         .agg(
             F.count(F.lit(1)).alias("tx_rows"),
-            L.money(F.coalesce(F.sum(F.abs("transaction_amount")), L.ZERO)).alias("volume"),
+            L.money(F.coalesce(F.sum(F.abs("transaction_amount")), L.zero())).alias("volume"),
         )
     )
     order = [F.col("tx_rows").desc(), F.col("volume").desc(), F.col("account_guid").asc()]

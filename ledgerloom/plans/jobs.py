@@ -90,7 +90,7 @@ def recreate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inspected(spark: SparkSession, folder: str) -> DataFrame:
-    defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)))
+    defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)), check=False)
     tables = CAT.tables_frame(spark, defs)
     type_names = sorted({t for d in defs for t in d.types})
     parsed = LANDING.parse_files(LANDING.discover_files(landing_of(spark, folder), tables))
@@ -98,7 +98,7 @@ def _inspected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)))
+    defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)), check=False)
     found = LANDING.discover_files(landing_of(spark, folder), CAT.tables_frame(spark, defs))
     return found.select("file_id", "drop_name", "file_name", "table_name", "in_catalog", "bytes")
 

@@ -78,8 +78,8 @@ class Loader:
         inspected = self.inspect(landing)
         staged = inspected.select(
             *FILES.AUDIT_COLUMNS[:5],
-            F.coalesce("missing_columns", FILES.EMPTY_STRINGS).alias("missing_columns"),
-            F.coalesce("extra_columns", FILES.EMPTY_STRINGS).alias("extra_columns"),
+            F.coalesce("missing_columns", FILES.empty_strings()).alias("missing_columns"),
+            F.coalesce("extra_columns", FILES.empty_strings()).alias("extra_columns"),
             "rows_read", "rows_written", "arrived_at",
             F.when(F.col("status") == "loaded", F.col("values")).alias("values"),
         )
@@ -132,8 +132,8 @@ class Loader:
             F.lit(None).cast("string").alias("file_name"),
             "table_name",
             F.lit("no_file").alias("status"),
-            FILES.EMPTY_STRINGS.alias("missing_columns"),
-            FILES.EMPTY_STRINGS.alias("extra_columns"),
+            FILES.empty_strings().alias("missing_columns"),
+            FILES.empty_strings().alias("extra_columns"),
             F.lit(0).cast("bigint").alias("rows_read"),
             F.lit(0).cast("bigint").alias("rows_written"),
         )
