@@ -35,7 +35,20 @@ from ledgerloom.sources.catalog import catalog_scan
 
 log = logging.getLogger(__name__)
 
-STAGED_COLUMNS = FILES.AUDIT_COLUMNS + ("arrived_at", "values")
+
+
+def staged_columns() -> list:
+    """What the staging table keeps per file: the audit fields, the arrival time and, for
+    loaded files only, the conformed records."""
+    return [
+        *FILES.AUDIT_COLUMNS[:5],
+        F.coalesce("missing_columns", FILES.empty_strings()).alias("missing_columns"),
+        F.coalesce("extra_columns", FILES.empty_strings()).alias("extra_columns"),
+        "rows_read",
+        "rows_written",
+        "arrived_at",
+        F.when(F.col("status") == "loaded", F.col("values")).alias("values"),
+    ]
 
 
 @dataclass
@@ -73,17 +86,10 @@ class Loader:
         parsed = LANDING.parse_files(LANDING.discover_files(landing, tables))
         return FILES.inspect_files(parsed, type_names)
 
-    def stage(self, landing: DataFrame) -> DataFrame:
+    def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
         """Inspect and write the staging table; returns the staged rows."""
-        inspected = self.inspect(landing)
-        staged = inspected.select(
-            *FILES.AUDIT_COLUMNS[:5],
-            F.coalesce("missing_columns", FILES.empty_strings()).alias("missing_columns"),
-            F.coalesce("extra_columns", FILES.empty_strings()).alias("extra_columns"),
-            "rows_read", "rows_written", "arrived_at",
-            F.when(F.col("status") == "loaded", F.col("values")).alias("values"),
-        )
-        return materialize(staged, f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}")
+        staged = self.inspect(landing).select(*staged_columns())
+        return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}")
 
     def typed_rows(self, staged: DataFrame, d: TableDef) -> DataFrame:
         """The typed records of ``d``'s loaded files in catalog column order."""
