@@ -28,8 +28,10 @@ def _field(skip_initial_space: bool) -> str:
 
 
 def _record_pattern(skip_initial_space: bool) -> str:
+    # No match may start at the very end, so the empty piece after a final line ending
+    # (or at the end of a text without one) is never produced.
     f = _field(skip_initial_space)
-    return f"({f}(?:,{f})*+)(?:\\r?\\n|\\z)"
+    return f"(?!\\z)({f}(?:,{f})*+)(?:\\r?\\n|\\z)"
 
 
 def _field_pattern(skip_initial_space: bool) -> str:
@@ -42,8 +44,7 @@ def split_lines(content: Column, skip_initial_space: bool = False) -> Column:
     The empty piece after the final line ending (or at the end of a text without one) is
     not a line and is dropped.
     """
-    pieces = F.regexp_extract_all(content, F.lit(_record_pattern(skip_initial_space)), 1)
-    return F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    return F.regexp_extract_all(content, F.lit(_record_pattern(skip_initial_space)), 1)
 
 
 def unquote(field: Column, skip_initial_space: bool = False) -> Column:

@@ -108,11 +108,21 @@ def audit_rows(inspected: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds, selected by a generator.
+
+    A ``where`` on a column derived from the per-file parse would be pushed below the
+    projections that compute it, and Catalyst would copy the whole parse into the pushed
+    predicate.  Emitting a one-element array only for matching rows keeps the parse in a
+    single projection.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns))).otherwise(F.array())))
+
+
 def csv_scan(parsed: DataFrame) -> DataFrame:
     """One row per data record: raw unquoted field texts and their count."""
-    return parsed.select(
-        F.col("file_id").cast("bigint"), F.posexplode("records").alias("pos", "fields")
-    ).select(
+    records = F.coalesce(F.col("records"), F.array().cast("array<array<string>>"))
+    return parsed.select(F.col("file_id").cast("bigint"), F.posexplode(records).alias("pos", "fields")).select(
         "file_id", (F.col("pos") + 1).cast("int").alias("row_no"), "fields",
         F.size("fields").cast("int").alias("n_fields"),
     )
@@ -127,14 +137,17 @@ def normalize_nulls(scanned: DataFrame) -> DataFrame:
 
 
 def row_shape_check(inspected: DataFrame) -> DataFrame:
-    return inspected.where(F.col("header").isNotNull()).select(
-        F.col("file_id").cast("bigint"), "header_fields", "data_rows", "short_rows", "long_rows", "blank_lines"
+    return rows_where(
+        inspected, F.col("header").isNotNull(),
+        F.col("file_id").cast("bigint").alias("file_id"), "header_fields", "data_rows", "short_rows",
+        "long_rows", "blank_lines",
     )
 
 
 def validate_columns(inspected: DataFrame) -> DataFrame:
-    return inspected.where(F.col("header").isNotNull()).select(
-        F.col("file_id").cast("bigint"),
+    return rows_where(
+        inspected, F.col("header").isNotNull(),
+        F.col("file_id").cast("bigint").alias("file_id"),
         "table_name",
         F.col("in_catalog").alias("known_table"),
         F.coalesce(F.col("valid"), F.lit(False)).alias("valid"),
@@ -144,21 +157,27 @@ def validate_columns(inspected: DataFrame) -> DataFrame:
 
 
 def conform_columns(inspected: DataFrame) -> DataFrame:
-    return inspected.where(F.col("values").isNotNull()).select(
-        F.col("file_id").cast("bigint"), "table_name", F.posexplode("values").alias("pos", "values")
+    values = F.coalesce(F.col("values"), F.array().cast("array<array<string>>"))
+    return inspected.select(
+        F.col("file_id").cast("bigint"), "table_name", F.posexplode(values).alias("pos", "values")
     ).select("file_id", (F.col("pos") + 1).cast("int").alias("row_no"), "table_name", "values")
 
 
 def enforce_types(inspected: DataFrame) -> DataFrame:
-    return inspected.where(F.col("type_checks").isNotNull()).select(
-        F.col("file_id").cast("bigint"), "table_name", F.inline("type_checks")
+    checks = F.coalesce(
+        F.col("type_checks"), F.array().cast("array<struct<column_name:string,checked:bigint,bad:bigint>>")
     )
+    return inspected.select(F.col("file_id").cast("bigint"), "table_name", F.inline(checks))
+
+
+def _known_with_header(inspected: DataFrame, *columns) -> DataFrame:
+    return rows_where(inspected, F.col("in_catalog") & F.col("header").isNotNull(), *columns)
 
 
 def header_layouts(inspected: DataFrame) -> DataFrame:
     """Distinct headers received per catalog table, with file counts and arrival range."""
     return (
-        inspected.where(F.col("in_catalog") & F.col("header").isNotNull())
+        _known_with_header(inspected, "table_name", "header", "arrived_at", "columns")
         .groupBy("table_name", "header")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("files"),
@@ -175,10 +194,10 @@ def header_layouts(inspected: DataFrame) -> DataFrame:
 
 def schema_drift_report(inspected: DataFrame) -> DataFrame:
     """Per table and arrival month: files matching, reordering, adding or lacking columns."""
-    known = inspected.where(F.col("in_catalog") & F.col("header").isNotNull())
     present = F.filter("positions", lambda p: p > 0)
-    flags = known.select(
-        "table_name",
+    flags = _known_with_header(
+        inspected,
+        F.col("table_name"),
         F.trunc(F.to_date("arrived_at"), "month").alias("month"),
         (F.col("header") == F.col("columns")).alias("exact"),
         (present != F.array_sort(present)).alias("reordered"),
@@ -196,7 +215,6 @@ def schema_drift_report(inspected: DataFrame) -> DataFrame:
 
 def null_token_profile(inspected: DataFrame) -> DataFrame:
     """Occurrences of each not-available token per catalog column, before normalization."""
-    valid = inspected.where(F.col("valid"))
     idx = F.sequence(F.lit(0), F.size("columns") - 1)
     hits = F.flatten(
         F.transform(
@@ -214,7 +232,7 @@ def null_token_profile(inspected: DataFrame) -> DataFrame:
         )
     )
     return (
-        valid.select("table_name", F.explode(hits).alias("h"))
+        inspected.select("table_name", F.explode(F.when(F.col("valid"), hits).otherwise(F.array())).alias("h"))
         .groupBy("table_name", F.col("h.column_name").alias("column_name"), F.col("h.token").alias("token"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
     )

@@ -51,11 +51,13 @@ def catalog_from_files(landing: DataFrame, file_name: str = CATALOG_FILE_NAME) -
     records = files.select(
         "file_id",
         F.filter(F.arrays_zip(F.col("lines").alias("text"), starts.alias("line_no")), lambda x: x["text"] != "").alias("recs"),
-    ).where(F.size("recs") > 0)
+    )
+    # The generator input is wrapped in coalesce so that Catalyst infers no predicate on the
+    # parsed records (which would copy the parse into a pushed-down filter).
     with_header = records.select(
         "file_id",
-        csv_text.split_fields(F.col("recs")[0]["text"], skip_initial_space=True).alias("header"),
-        F.posexplode(F.col("recs")).alias("pos", "rec"),
+        csv_text.split_fields(F.get(F.col("recs"), 0)["text"], skip_initial_space=True).alias("header"),
+        F.posexplode(F.coalesce(F.col("recs"), F.array())).alias("pos", "rec"),
     ).where(F.col("pos") > 0)
     fields = csv_text.split_fields(F.col("rec")["text"], skip_initial_space=True)
     return with_header.select(
