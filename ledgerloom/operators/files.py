@@ -236,3 +236,17 @@ def null_token_profile(inspected: DataFrame) -> DataFrame:
         .groupBy("table_name", F.col("h.column_name").alias("column_name"), F.col("h.token").alias("token"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
     )
+
+
+def rejected_values_by_column(inspected: DataFrame) -> DataFrame:
+    """Per catalog table and column: received files with values failing the declared type,
+    and how many such values, so the worst feeds can be traced to a column."""
+    return (
+        enforce_types(inspected)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count_if(F.col("bad") > 0).cast("bigint").alias("files_with_bad_values"),
+            F.sum("bad").cast("bigint").alias("bad_values"),
+            F.sum("checked").cast("bigint").alias("checked_values"),
+        )
+    )

@@ -139,6 +139,10 @@ def null_token_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return FILES.null_token_profile(_inspected(spark, folder))
 
 
+def rejected_values_by_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FILES.rejected_values_by_column(_inspected(spark, folder))
+
+
 def duplicate_file_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     return landing_reports.duplicate_file_detection(landing_of(spark, folder))
 
