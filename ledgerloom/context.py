@@ -33,3 +33,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster runs tasks at once.
+
+    Parsing received files is CPU-heavy per row; a landing table stored as a few large row
+    groups would otherwise be parsed by a few tasks.  Inputs that already have enough
+    partitions are left as they are, so large inputs are never reshuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

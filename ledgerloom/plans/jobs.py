@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.context import new_work_dir
+from ledgerloom.context import new_work_dir, spread
 from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators import history, households, ledger, landing_reports, positions, report, sketches
@@ -93,7 +93,7 @@ def _inspected(spark: SparkSession, folder: str) -> DataFrame:
     defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)), check=False)
     tables = CAT.tables_frame(spark, defs)
     type_names = sorted({t for d in defs for t in d.types})
-    parsed = LANDING.parse_files(LANDING.discover_files(landing_of(spark, folder), tables))
+    parsed = LANDING.parse_files(LANDING.discover_files(spread(landing_of(spark, folder)), tables))
     return FILES.inspect_files(parsed, type_names)
 
 

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.context import materialize, new_work_dir
+from ledgerloom.context import materialize, new_work_dir, spread
 from ledgerloom.functions import types as T
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators.catalog import TableDef, table_defs, tables_frame
@@ -35,6 +36,9 @@ from ledgerloom.sources.catalog import catalog_scan
 
 log = logging.getLogger(__name__)
 
+# Catalog tables written at the same time by one load.
+MAX_CONCURRENT_WRITES = 8
+
 
 
 def staged_columns() -> list:
@@ -83,7 +87,7 @@ class Loader:
         """Per-file inspection of the landing rows (lazy, not staged)."""
         tables = tables_frame(self.spark, self.defs)
         type_names = sorted({t for d in self.defs for t in d.types})
-        parsed = LANDING.parse_files(LANDING.discover_files(landing, tables))
+        parsed = LANDING.parse_files(LANDING.discover_files(spread(landing), tables))
         return FILES.inspect_files(parsed, type_names)
 
     def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
@@ -109,8 +113,8 @@ class Loader:
             .agg(F.sum("rows_read").alias("n"))
             .collect()
         }
-        checks = []
-        for d in self.defs:
+
+        def write_one(d: TableDef) -> dict:
             n = expected.get(d.name, 0)
             before = W.row_count(self.spark, self.database, d.name)
             if n:
@@ -119,8 +123,11 @@ class Loader:
             ok = after - before == n
             if not ok:
                 log.warning("table %s grew by %d rows, expected %d", d.name, after - before, n)
-            checks.append(dict(table_name=d.name, rows_before=before, rows_read=n, rows_after=after, verified=ok))
-        return checks
+            return dict(table_name=d.name, rows_before=before, rows_read=n, rows_after=after, verified=ok)
+
+        # Tables are independent, so their writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_WRITES, len(self.defs)))) as pool:
+            return list(pool.map(write_one, self.defs))
 
     def load(self, landing: DataFrame) -> DataFrame:
         """Stage, write and return the audit rows of the kept files in ``landing``."""
