@@ -139,20 +139,37 @@ def loan_balances(ledger: Ledger) -> DataFrame:
 def _owned_group_activity(ledger: Ledger, product: DataFrame, start_col: str) -> DataFrame:
     """Owner groups ``(member, names, account, start)`` with their join-first activity.
 
-    The per-account totals are joined on the account key together with the ownership rows
-    (one shuffle on ``account_guid``), then the members join on ``member_guid``; the final
-    grouping contains ``member_guid`` so it reuses that partitioning.
+    Every combination of a product row, an ownership row and a member row contributes its
+    account's transaction total.  Each side is first collapsed to distinct rows with their
+    repeat counts, so a group of identical copies (however many) travels through the joins
+    as one row; a group's activity is then ``n_product * n_owner * n_member * total``.
+    Each (product group, ownership pair, member row) is unique after the collapse, so no
+    final grouping is needed.
     """
     totals = account_totals(ledger.transactions).select("account_guid", "tx_total")
-    owners = ledger.accounts.select("account_guid", "member_guid")
-    members = ledger.members.select("member_guid", "first_name", "last_name")
+    groups = (
+        product.where(F.col("account_guid").isNotNull())
+        .groupBy("account_guid", start_col)
+        .agg(F.count(F.lit(1)).alias("n_product"))
+    )
+    owners = (
+        ledger.accounts.where(F.col("account_guid").isNotNull() & F.col("member_guid").isNotNull())
+        .groupBy("account_guid", "member_guid")
+        .agg(F.count(F.lit(1)).alias("n_owner"))
+    )
+    members = (
+        ledger.members.where(F.col("member_guid").isNotNull())
+        .groupBy("member_guid", "first_name", "last_name")
+        .agg(F.count(F.lit(1)).alias("n_member"))
+    )
     combos = (
-        product.join(totals, "account_guid", "left")
+        groups.join(totals, "account_guid", "left")
         .join(owners, "account_guid")
         .join(members, "member_guid")
     )
-    return combos.groupBy(*OWNER_COLUMNS, start_col).agg(
-        F.sum(F.coalesce(F.col("tx_total"), zero())).alias("activity")
+    weight = F.col("n_product") * F.col("n_owner") * F.col("n_member")
+    return combos.select(
+        *OWNER_COLUMNS, start_col, (weight * F.coalesce(F.col("tx_total"), zero())).alias("activity")
     )
 
 

@@ -61,7 +61,9 @@ def ledger_report(ledger: Ledger) -> DataFrame:
         [(key, True, text) for key, text in SECTIONS], "section string, is_header boolean, line string"
     )
     list_sections = headers.where(F.col("section") != "total").select("section")
-    empty = list_sections.join(body.select("section"), "section", "left_anti").select(
+    # Distinct sections of the body aggregate to at most three rows before any exchange.
+    present = body.select("section").distinct()
+    empty = list_sections.join(present, "section", "left_anti").select(
         "section", F.lit(False).alias("is_header"), F.lit(EMPTY_SECTION_LINE).alias("line")
     )
     return headers.unionByName(body).unionByName(empty).unionByName(total)
