@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _LEAD = r"[ \t]*+"
+_WHOLE_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def _field(skip_initial_space: bool) -> str:
@@ -50,7 +51,8 @@ def split_lines(content: Column, skip_initial_space: bool = False) -> Column:
 def unquote(field: Column, skip_initial_space: bool = False) -> Column:
     """Field text without its enclosing quotes, doubled quotes made single."""
     f = F.regexp_replace(field, r"^[ \t]+", "") if skip_initial_space else field
-    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    # Only a complete quoted field is unquoted; an unterminated one is literal text.
+    quoted = f.rlike(_WHOLE_QUOTED)
     inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(f)
 

@@ -89,3 +89,22 @@ def test_null_tokens_are_exact(spark):
     out = FILES.normalize_nulls(df).collect()[0]
     assert out.fields == [None, None, " NA", "Null", None, None, None, "x"]
     assert out.null_fields == 5
+
+
+@pytest.mark.parametrize("skip", [False, True])
+def test_random_texts_match_reference(spark, skip):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ['a', 'b', ',', '"', '""', '\n', '\r\n', '\r', ' ', '\t', 'NA']
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60))) for _ in range(2000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, content string")
+    lines = df.select("i", csv_text.split_lines(F.col("content"), skip).alias("lines"))
+    parsed = lines.select(
+        "i",
+        F.transform("lines", lambda r: F.when(r == "", F.lit(None)).otherwise(csv_text.split_fields(r, skip))).alias("recs"),
+    )
+    got = {r.i: [None if x is None else list(x) for x in r.recs] for r in parsed.collect()}
+    want = {i: REF.split_records(t, skip_initial_space=skip) for i, t in enumerate(texts)}
+    bad = [(t, got[i], want[i]) for i, t in enumerate(texts) if got[i] != want[i]]
+    assert not bad, repr(bad[:3])
