@@ -31,11 +31,12 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def inspect_files(parsed: DataFrame, type_names: list[str]) -> DataFrame:
+def inspect_files(parsed: DataFrame, type_names: list[str], fill_missing: bool = False) -> DataFrame:
     """Per-file shape, header verdict, conformed values, type checks and status.
 
     ``type_names`` lists the resolved types the catalog uses, so that type checks compile
-    to static casts.
+    to static casts.  With ``fill_missing`` a file lacking catalog columns is still loaded,
+    its missing columns NULL; by default such a file is rejected as ``missing_columns``.
     """
     header = F.col("header")
     has_header = header.isNotNull()
@@ -60,7 +61,8 @@ def inspect_files(parsed: DataFrame, type_names: list[str]) -> DataFrame:
             F.when(known & has_header, F.transform("columns", lambda c: F.array_position(header, c).cast("int"))),
         )
     )
-    conformable = F.col("valid") & (F.col("long_rows") == 0)
+    loadable = F.col("valid") | (F.lit(fill_missing) & known & has_header)
+    conformable = loadable & (F.col("long_rows") == 0)
     values = F.transform(
         "records",
         lambda r: F.transform("positions", lambda p: nulls.null_if_token(F.get(r, p - 1))),
@@ -81,7 +83,7 @@ def inspect_files(parsed: DataFrame, type_names: list[str]) -> DataFrame:
     status = (
         F.when(unreadable, "unreadable")
         .when(~known, "unknown_table")
-        .when(~F.col("valid"), "missing_columns")
+        .when(~loadable, "missing_columns")
         .when(F.exists("type_checks", lambda c: c["bad"] > 0), "invalid_values")
         .otherwise("loaded")
     )

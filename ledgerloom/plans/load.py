@@ -63,20 +63,30 @@ class Loader:
     defs: list[TableDef]
     database: str
     work_dir: str
+    fill_missing: bool = False
 
     @classmethod
     def create(
-        cls, spark: SparkSession, catalog: DataFrame, label: str = "load", database: str | None = None
+        cls,
+        spark: SparkSession,
+        catalog: DataFrame,
+        label: str = "load",
+        database: str | None = None,
+        fill_missing: bool = False,
     ) -> "Loader":
-        """A loader for ``catalog`` with a fresh database and work folder of its own."""
+        """A loader for ``catalog`` with a fresh database and work folder of its own.
+
+        ``fill_missing`` loads files that lack catalog columns, with those columns NULL,
+        instead of rejecting them.
+        """
         work_dir = new_work_dir(spark, label)
         defs = table_defs(catalog_scan(catalog))
         db = database or f"ledgerloom_{label}_{uuid.uuid4().hex[:10]}"
         W.create_database(spark, db, f"{work_dir}/tables")
-        return cls(spark, defs, db, work_dir)
+        return cls(spark, defs, db, work_dir, fill_missing)
 
     def with_catalog(self, defs: list[TableDef]) -> "Loader":
-        return Loader(self.spark, defs, self.database, self.work_dir)
+        return Loader(self.spark, defs, self.database, self.work_dir, self.fill_missing)
 
     # -- steps -------------------------------------------------------------------------------
 
@@ -88,7 +98,7 @@ class Loader:
         tables = tables_frame(self.spark, self.defs)
         type_names = sorted({t for d in self.defs for t in d.types})
         parsed = LANDING.parse_files(LANDING.discover_files(spread(landing), tables))
-        return FILES.inspect_files(parsed, type_names)
+        return FILES.inspect_files(parsed, type_names, self.fill_missing)
 
     def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
         """Inspect and write the staging table; returns the staged rows."""

@@ -212,3 +212,13 @@ def test_drift_reload_follows_new_catalog(spark, sf01):
 def test_defective_catalog_stops_load(spark, odd):
     with pytest.raises(CatalogError):
         table_defs(catalog_scan(jobs.catalog_of(spark, odd)))
+
+
+def test_fill_missing_loads_absent_columns_as_null(spark, small):
+    catalog, landing = small
+    loader = LOAD.Loader.create(spark, catalog, "t_fill", fill_missing=True)
+    audit = {r.file_id: (r.status, r.missing_columns) for r in LOAD.load_all_drops(loader, landing).collect()}
+    assert audit[5] == ("loaded", ["DAY"])
+    assert audit[6] == ("loaded", ["ID"])
+    rows = {tuple(r) for r in loader.table("T").collect()}
+    assert (Decimal("1.00"), "a", None) in rows
