@@ -25,14 +25,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/ledgerloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 
     This cuts the lineage of iterative or multi-consumer plans: a lost executor recomputes
-    from the written files, not from the start of the job.
+    from the written files, not from the start of the job.  ``partition_by`` lays the files
+    out by those columns, so readers that filter on them read only their own partitions.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ from ledgerloom.sources.catalog import catalog_scan
 
 log = logging.getLogger(__name__)
 
+# Staging column naming the table a loaded file goes to (NULL for rejected files); the
+# staging table is partitioned by it, so each table's write reads only its own records.
+TARGET = "target_table"
+
 # Catalog tables written at the same time by one load.
 MAX_CONCURRENT_WRITES = 8
 
@@ -52,6 +56,7 @@ def staged_columns() -> list:
         "rows_written",
         "arrived_at",
         F.when(F.col("status") == "loaded", F.col("values")).alias("values"),
+        F.when(F.col("status") == "loaded", F.col("table_name")).alias(TARGET),
     ]
 
 
@@ -103,11 +108,11 @@ class Loader:
     def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
         """Inspect and write the staging table; returns the staged rows."""
         staged = self.inspect(landing).select(*staged_columns())
-        return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}")
+        return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}", [TARGET])
 
     def typed_rows(self, staged: DataFrame, d: TableDef) -> DataFrame:
         """The typed records of ``d``'s loaded files in catalog column order."""
-        records = staged.where((F.col("table_name") == d.name) & (F.col("status") == "loaded")).select(
+        records = staged.where(F.col(TARGET) == d.name).select(
             F.explode("values").alias("v")
         )
         return records.select(
