@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerloom.functions import types as T
+from ledgerloom.sources.catalog import strip_leading
 
 # Upper bound on catalog rows pulled to the driver to build table schemas.
 MAX_CATALOG_ROWS = 100_000
@@ -25,6 +26,18 @@ def resolve_types(scanned: DataFrame) -> DataFrame:
     )
 
 
+def resolve_catalog_types(catalog: DataFrame) -> DataFrame:
+    """Catalog rows with names cleaned as by the scan, the declared type exactly as written
+    in the catalog, and its resolved stored type."""
+    return catalog.select(
+        F.col("line_no").cast("int").alias("line_no"),
+        strip_leading(F.col("table_name")).alias("table_name"),
+        strip_leading(F.col("column_name")).alias("column_name"),
+        F.col("data_type"),
+        T.resolve_type(F.col("data_type")).alias("resolved_type"),
+    )
+
+
 def table_columns(scanned: DataFrame) -> DataFrame:
     """One row per table: column names and resolved types in line order."""
     typed = resolve_types(scanned).where(F.col("table_name").isNotNull())
@@ -143,10 +156,11 @@ WITH s AS (
   SELECT line_no,
          NULLIF(regexp_replace(table_name, '^[ \t]+', ''), '') AS table_name,
          NULLIF(regexp_replace(column_name, '^[ \t]+', ''), '') AS column_name,
-         NULLIF(regexp_replace(data_type, '^[ \t]+', ''), '') AS data_type
+         NULLIF(regexp_replace(data_type, '^[ \t]+', ''), '') AS data_type,
+         data_type AS raw_type
   FROM catalog_columns),
 t AS (SELECT *, lower(regexp_replace(COALESCE(data_type, ''), '^\s+|\s+$', '', 'g')) AS n FROM s)
-SELECT line_no, table_name, column_name, data_type,
+SELECT line_no, table_name, column_name, raw_type AS data_type,
        CASE
          WHEN starts_with(n, 'numeric') AND regexp_matches(n, 'numeric\((\d+)\s*,\s*(\d+)\)')
            THEN 'decimal(' || CAST(CAST(regexp_extract(n, 'numeric\((\d+)\s*,\s*(\d+)\)', 1) AS HUGEINT) AS VARCHAR)

@@ -63,7 +63,7 @@ def catalog_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_resolve_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    return CAT.resolve_types(catalog_scan_job(spark, folder))
+    return CAT.resolve_catalog_types(catalog_of(spark, folder))
 
 
 def catalog_table_columns_job(spark: SparkSession, folder: str) -> DataFrame:
