@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.context import materialize, new_work_dir
 from ledgerloom.operators import ledger as L
 from ledgerloom.sources.tables import Ledger
 
@@ -46,9 +47,28 @@ def _row_lines(df: DataFrame, section: str, label: str, amount_col: str) -> Data
     return df.select(F.lit(section).alias("section"), F.lit(False).alias("is_header"), line.alias("line"))
 
 
-def ledger_report(ledger: Ledger) -> DataFrame:
-    """All report lines.  The three answers share one read of each table."""
+def with_account_totals(ledger: Ledger, work_dir: str) -> Ledger:
+    """The ledger with transactions replaced by one written row per account (its total).
+
+    Every ledger answer only needs per-account totals, so the report reads the large
+    transactions table once, writes the totals (one row per account) and lets all three
+    answers read those.
+    """
+    totals = materialize(
+        L.account_totals(ledger.transactions).select(
+            "account_guid",
+            F.col("tx_total").alias("transaction_amount"),
+            F.lit(None).cast("date").alias("post_date"),
+        ),
+        work_dir,
+    )
+    return Ledger(ledger.members, ledger.accounts, ledger.checking, ledger.loans, totals, ledger.custom_fields)
+
+
+def ledger_report(ledger: Ledger, work_dir: str | None = None) -> DataFrame:
+    """All report lines.  The three answers share one read of the transactions."""
     spark = ledger.transactions.sparkSession
+    ledger = with_account_totals(ledger, work_dir or new_work_dir(spark, "report"))
     overdrawn = _row_lines(L.overdrawn_checking_accounts(ledger), "overdrawn", "Balance", "balance")
     overpaid = _row_lines(L.overpaid_loans(ledger), "overpaid", "Overpaid Amount", "overpaid_amount")
     total = L.total_assets(ledger).select(
