@@ -30,6 +30,7 @@ def make_ledger(spark, members, accounts, checking, loans, transactions):
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # A made-up member with one checking account and one loan.
     return make_ledger(
         spark,
         members=[("m1", "Alice", "Smith")],

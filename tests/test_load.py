@@ -43,7 +43,7 @@ SMALL_CATALOG = [
     ("NOTES", "P", "integer"),
 ]
 
-# Hand-made landing files, one per edge case.
+# Landing files made up for the test, one per edge case.
 SMALL_FILES = [
     ("d1", "T.csv", "ID,NAME,DAY\n1.005,a,2024-01-15\n-1.005,b,01/15/2024\n1e3,NA,\n"),
     ("d1", "T.CSV", "NAME,DAY,ID,EXTRA\nx,2024-02-29,4,9\n\ny,,5,9\n"),
