@@ -110,6 +110,51 @@ def daily_running_balance(ledger: Ledger) -> DataFrame:
     )
 
 
+def monthly_statements(ledger: Ledger) -> DataFrame:
+    """Monthly statement lines of every keyed checking group, for each month with activity.
+
+    opening_balance = start + n_rows * (amounts posted before the month); deposits and
+    withdrawals are the month's positive and negative amounts times n_rows (repeated
+    checking rows multiply activity, as everywhere in the ledger); closing_balance =
+    opening + deposits + withdrawals.  Transactions are reduced to one row per account and
+    month before the join, and the running sum runs over one account's months only.
+    """
+    groups = _keyed_groups(
+        ledger.checking.select("account_guid", L.money(F.col("starting_balance")).alias("starting_balance")),
+        "starting_balance",
+    )
+    amt = F.col("transaction_amount")
+    monthly = (
+        _dated(ledger.transactions)
+        .groupBy("account_guid", F.trunc("post_date", "month").alias("month"))
+        .agg(
+            F.coalesce(F.sum(F.when(amt > 0, amt)), L.zero()).alias("dep"),
+            F.coalesce(F.sum(F.when(amt < 0, amt)), L.zero()).alias("wd"),
+        )
+    )
+    before = (
+        Window.partitionBy("account_guid", "starting_balance")
+        .orderBy("month")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    n = F.col("n_rows")
+    return (
+        monthly.join(groups, "account_guid")
+        .withColumn("prior", F.coalesce(F.sum(F.col("dep") + F.col("wd")).over(before), L.zero()))
+        .select(
+            "account_guid",
+            "starting_balance",
+            "month",
+            L.money(F.col("starting_balance") + n * F.col("prior")).alias("opening_balance"),
+            L.money(n * F.col("dep")).alias("deposits"),
+            L.money(n * F.col("wd")).alias("withdrawals"),
+            L.money(F.col("starting_balance") + n * (F.col("prior") + F.col("dep") + F.col("wd"))).alias(
+                "closing_balance"
+            ),
+        )
+    )
+
+
 def first_overdraft_date(ledger: Ledger) -> DataFrame:
     """Checking groups that started negative or whose running balance ever went negative."""
     groups = _keyed_groups(
@@ -270,3 +315,25 @@ SELECT month,
 FROM v GROUP BY month
 """
 )
+
+MONTHLY_STATEMENTS_SQL = """
+WITH g AS (
+  SELECT account_guid, starting_balance, COUNT(*) AS n FROM checking
+  WHERE account_guid IS NOT NULL AND starting_balance IS NOT NULL GROUP BY 1, 2),
+t AS (
+  SELECT account_guid, CAST(date_trunc('month', post_date) AS DATE) AS month, transaction_amount AS a
+  FROM transactions
+  WHERE account_guid IS NOT NULL AND post_date IS NOT NULL AND transaction_amount IS NOT NULL),
+m AS (
+  SELECT account_guid, month,
+         COALESCE(SUM(a) FILTER (WHERE a > 0), 0) AS dep, COALESCE(SUM(a) FILTER (WHERE a < 0), 0) AS wd
+  FROM t GROUP BY 1, 2)
+SELECT g.account_guid, CAST(g.starting_balance AS DECIMAL(38,2)) AS starting_balance, m.month,
+       CAST(g.starting_balance + g.n * COALESCE((SELECT SUM(t.a) FROM t
+            WHERE t.account_guid = m.account_guid AND t.month < m.month), 0) AS DECIMAL(38,2)) AS opening_balance,
+       CAST(g.n * m.dep AS DECIMAL(38,2)) AS deposits,
+       CAST(g.n * m.wd AS DECIMAL(38,2)) AS withdrawals,
+       CAST(g.starting_balance + g.n * (SELECT SUM(t.a) FROM t
+            WHERE t.account_guid = m.account_guid AND t.month <= m.month) AS DECIMAL(38,2)) AS closing_balance
+FROM g JOIN m ON m.account_guid = g.account_guid
+"""

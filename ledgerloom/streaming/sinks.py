@@ -9,7 +9,7 @@ new values of the keys it touched; :func:`latest_rows` reads the newest value pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,11 +59,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest written row of every key (the current state of an update-mode stream)."""
+    """The newest written row of every key (the current state of an update-mode stream).
+
+    A ``max_by`` aggregation aggregates partially before its shuffle, so a key updated in
+    many batches sends one row per partition, not one per batch.
+    """
     rows = read_batches(spark, path, schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        rows.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", BATCH_COLUMN)
-    )
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
