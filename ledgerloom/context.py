@@ -46,7 +46,10 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be parsed by a few tasks.  Inputs that already have enough
     partitions are left as they are, so large inputs are never reshuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the layout to Spark.
+        return df
+    return df.repartition(target) if current < target else df
