@@ -27,6 +27,7 @@ AUDIT_COLUMNS = (
     "missing_columns", "extra_columns", "rows_read", "rows_written",
 )
 
+
 def empty_strings() -> Column:
     return F.array().cast("array<string>")
 

@@ -44,7 +44,6 @@ TARGET = "target_table"
 MAX_CONCURRENT_WRITES = 8
 
 
-
 def staged_columns() -> list:
     """What the staging table keeps per file: the audit fields, the arrival time and, for
     loaded files only, the conformed records."""
