@@ -26,9 +26,13 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.tables import Ledger
 
 MONEY = "decimal(38,2)"
+
+
 def zero() -> Column:
+    """Decimal zero in the money type."""
     return F.lit(0).cast(MONEY)
 
+
 OWNER_COLUMNS = ("member_guid", "first_name", "last_name", "account_guid")
 
 
