@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.context import materialize, new_work_dir, spread
-from ledgerloom.functions import types as T
+from ledgerloom.functions import nulls, types as T
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators.catalog import TableDef, table_defs, tables_frame
 from ledgerloom.plans import warehouse as W
@@ -297,3 +297,63 @@ def drift_reload(loader: Loader, catalog: DataFrame, landing: DataFrame, drop_na
         (d.name, list(d.columns), W.row_count(loader.spark, loader.database, d.name)) for d in changed.defs
     ]
     return loader.spark.createDataFrame(rows, "table_name string, columns array<string>, row_count bigint")
+
+
+# -- loads without a catalog --------------------------------------------------------------------------
+
+
+def load_without_catalog(spark: SparkSession, landing: DataFrame, database: str, work_dir: str) -> DataFrame:
+    """Load every kept file into the table named by its stem, with no catalog.
+
+    Nothing is validated against declared columns: a table that does not exist yet is
+    created with the header names its files carry (first-seen order over files by id) as
+    text columns, since guessing types from values would change texts such as ``007``.  A
+    table that exists keeps its columns; files bind to them by header name, absent columns
+    are NULL and unknown ones are dropped.  Files without a header or with over-long
+    records are ``unreadable``; every other kept file is ``loaded``.  Returns the audit.
+    """
+    tables = spark.createDataFrame([], "table_name string, columns array<string>, types array<string>")
+    parsed = LANDING.parse_files(LANDING.discover_files(spread(landing), tables))
+    inspected = FILES.inspect_files(parsed, [])
+    unreadable = (F.col("content") == "") | F.col("header").isNull() | (F.col("long_rows") > 0)
+    files = materialize(
+        inspected.select(
+            "file_id", "drop_name", "file_name", "table_name", "header", "records",
+            F.when(unreadable, "unreadable").otherwise("loaded").alias("status"),
+            F.when(unreadable, F.lit(0)).otherwise(F.col("data_rows")).cast("bigint").alias("rows_read"),
+        ),
+        f"{work_dir}/staging-{uuid.uuid4().hex[:8]}",
+    )
+    loaded = files.where(F.col("status") == "loaded")
+    # Header names per table in first-seen order: bounded metadata (tables x columns).
+    names = (
+        loaded.select("table_name", "file_id", F.posexplode("header").alias("pos", "column_name"))
+        .groupBy("table_name", "column_name")
+        .agg(F.min(F.struct("file_id", "pos")).alias("first"))
+        .collect()
+    )
+    existing = {t.name.lower() for t in spark.catalog.listTables(database)}
+    columns: dict[str, list[tuple]] = {}
+    for r in names:
+        columns.setdefault(r.table_name, []).append((r.first.file_id, r.first.pos, r.column_name))
+    for table, cols in sorted(columns.items()):
+        if table.lower() in existing:
+            declared = [f.name for f in spark.table(W.qualified(database, table)).schema.fields]
+        else:
+            declared = [c for _, _, c in sorted(cols)]
+            d = TableDef(table, tuple(declared), tuple("string" for _ in declared))
+            spark.sql(f"CREATE TABLE {W.qualified(database, table)} ({d.ddl()}) USING parquet")
+        d = TableDef(table, tuple(declared), tuple("string" for _ in declared))
+        rows = loaded.where(F.col("table_name") == table).select(
+            "header", F.explode("records").alias("r")
+        )
+        values = [
+            nulls.null_if_token(F.get(F.col("r"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1)).alias(c)
+            for c in declared
+        ]
+        W.append_rows(rows.select(*values), database, d)
+    return files.select(
+        F.col("file_id").cast("bigint"), "drop_name", "file_name", "table_name", "status",
+        FILES.empty_strings().alias("missing_columns"), FILES.empty_strings().alias("extra_columns"),
+        "rows_read", F.when(F.col("status") == "loaded", F.col("rows_read")).otherwise(0).cast("bigint").alias("rows_written"),
+    )

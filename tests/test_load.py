@@ -222,3 +222,26 @@ def test_fill_missing_loads_absent_columns_as_null(spark, small):
     assert audit[6] == ("loaded", ["ID"])
     rows = {tuple(r) for r in loader.table("T").collect()}
     assert (Decimal("1.00"), "a", None) in rows
+
+
+def test_load_without_catalog_creates_text_tables(spark, tmp_path):
+    from ledgerloom.plans import warehouse as W
+
+    files = [
+        ("d", "A.csv", "ID,NAME\n007,x\nNA,y\n"),
+        ("d", "A.csv", "NAME,ID,NEW\nz,8,1\n"),
+        ("d", "B.csv", "V\n1\n2\n"),
+        ("d", "C.csv", ""),
+        ("d", "B.csv", "V\n1,2\n"),
+    ]
+    landing = _landing(spark, files)
+    database = "t_no_catalog"
+    W.create_database(spark, database, str(tmp_path / "db"))
+    audit = {r.file_id: (r.status, r.rows_written) for r in LOAD.load_without_catalog(spark, landing, database, str(tmp_path)).collect()}
+    assert audit == {0: ("loaded", 2), 1: ("loaded", 1), 2: ("loaded", 2), 3: ("unreadable", 0), 4: ("unreadable", 0)}
+    a = spark.table(f"{database}.A")
+    assert a.columns == ["ID", "NAME", "NEW"]
+    assert {tuple(r) for r in a.collect()} == {("007", "x", None), (None, "y", None), ("8", "z", "1")}
+    # A second load appends to the existing tables by header name.
+    LOAD.load_without_catalog(spark, _landing(spark, [("e", "B.csv", "V,W\n3,4\n")]), database, str(tmp_path))
+    assert sorted(r.V for r in spark.table(f"{database}.B").collect()) == ["1", "2", "3"]
