@@ -38,10 +38,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def catalog_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog table of a folder."""
     return _table(spark, folder, "catalog_columns")
 
 
 def landing_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table of a folder."""
     return _table(spark, folder, "landing_files").select(*LANDING.LANDING_COLUMNS)
 
 
@@ -59,22 +61,27 @@ def first_kept_file(landing: DataFrame) -> int:
 
 
 def catalog_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with leading white space removed from every field."""
     return CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder))
 
 
 def catalog_resolve_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each declared column with its stored type."""
     return CAT.resolve_catalog_types(catalog_of(spark, folder))
 
 
 def catalog_table_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog table with its columns and types in catalog order."""
     return CAT.table_columns(catalog_scan_job(spark, folder))
 
 
 def catalog_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with defects that stop a load."""
     return CAT.catalog_check(catalog_scan_job(spark, folder))
 
 
 def catalog_from_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows parsed from catalog copies in the landing area."""
     return CATALOG_SOURCE.catalog_from_files(landing_of(spark, folder))
 
 
@@ -98,56 +105,69 @@ def _inspected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Received files a load picks up, routed to their tables."""
     defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)), check=False)
     found = LANDING.discover_files(landing_of(spark, folder), CAT.tables_frame(spark, defs))
     return found.select("file_id", "drop_name", "file_name", "table_name", "in_catalog", "bytes")
 
 
 def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Data records of every kept file as raw field texts."""
     return FILES.csv_scan(_inspected(spark, folder))
 
 
 def normalize_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned records with not-available tokens as NULL."""
     return FILES.normalize_nulls(csv_scan_job(spark, folder))
 
 
 def validate_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Header verdict of every kept file against its table."""
     return FILES.validate_columns(_inspected(spark, folder))
 
 
 def conform_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of valid files bound to catalog columns by name."""
     return FILES.conform_columns(_inspected(spark, folder))
 
 
 def enforce_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and catalog column, checked and failing values."""
     return FILES.enforce_types(_inspected(spark, folder))
 
 
 def row_shape_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kept file, short, long and blank records."""
     return FILES.row_shape_check(_inspected(spark, folder))
 
 
 def header_layouts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct header layouts received per catalog table."""
     return FILES.header_layouts(_inspected(spark, folder))
 
 
 def schema_drift_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly header drift counts per catalog table."""
     return FILES.schema_drift_report(_inspected(spark, folder))
 
 
 def null_token_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-available token counts per catalog column."""
     return FILES.null_token_profile(_inspected(spark, folder))
 
 
 def rejected_values_by_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and values failing the declared type per column."""
     return FILES.rejected_values_by_column(_inspected(spark, folder))
 
 
 def duplicate_file_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose content repeats an earlier file."""
     return landing_reports.duplicate_file_detection(landing_of(spark, folder))
 
 
 def late_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files arriving long after the rest of their drop."""
     return landing_reports.late_file_report(landing_of(spark, folder), LATE_HOURS)
 
 
@@ -159,6 +179,7 @@ def _loader(spark: SparkSession, folder: str, label: str) -> LOAD.Loader:
 
 
 def load_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit row of loading the first kept file into fresh tables."""
     landing = landing_of(spark, folder)
     loader = _loader(spark, folder, "load_file")
     loader.recreate_tables()
@@ -166,11 +187,13 @@ def load_file_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of recreating the tables and loading the first drop."""
     landing = landing_of(spark, folder)
     return LOAD.full_refresh(_loader(spark, folder, "full_refresh"), landing, first_drop(landing))
 
 
 def load_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of appending the first drop to existing tables."""
     landing = landing_of(spark, folder)
     loader = _loader(spark, folder, "load_directory")
     loader.recreate_tables()
@@ -178,16 +201,19 @@ def load_directory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Table sizes after appending the first drop once and twice."""
     landing = landing_of(spark, folder)
     return LOAD.append_twice(_loader(spark, folder, "append"), landing, first_drop(landing))
 
 
 def verify_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file row counts around each append of the first drop."""
     landing = landing_of(spark, folder)
     return LOAD.verify_row_counts(_loader(spark, folder, "verify"), landing, first_drop(landing))
 
 
 def drift_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables after reloading the first drop under a drifted catalog."""
     landing = landing_of(spark, folder)
     return LOAD.drift_reload(_loader(spark, folder, "drift"), catalog_of(spark, folder), landing, first_drop(landing))
 
@@ -200,14 +226,17 @@ def backfill(spark: SparkSession, folder: str, label: str = "backfill") -> tuple
 
 
 def load_all_drops_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of a backfill of every drop into fresh tables."""
     return backfill(spark, folder)[1]
 
 
 def load_audit_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and records per drop and load status of a backfill."""
     return landing_reports.load_audit_summary(backfill(spark, folder)[1])
 
 
 def quarantine_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected files of a backfill, kept unchanged with their reason."""
     loader, audit = backfill(spark, folder, "quarantine")
     return LOAD.quarantine_rejected_files(loader, landing_of(spark, folder), audit, f"{loader.work_dir}/quarantine")
 
@@ -232,11 +261,13 @@ loaded_loans_job = _loaded_table("LOANS")
 
 
 def refresh_and_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger report over tables loaded by a backfill."""
     loader, _ = backfill(spark, folder, "refresh_report")
     return report.ledger_report(ledger_from_catalog_tables(spark, loader.database))
 
 
 def ledger_report_after_drops_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger report over the ledger extended by a backfill."""
     loader, _ = backfill(spark, folder, "report_after_drops")
     extended = read_ledger(spark, folder).extended(ledger_from_catalog_tables(spark, loader.database))
     return report.ledger_report(extended)
@@ -284,16 +315,20 @@ heavy_hitter_accounts_job = _ledger_job(sketches.heavy_hitter_accounts, "heavy_h
 
 
 def balance_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances of every keyed product group as of the default date."""
     return history.balance_as_of(read_ledger(spark, folder), BALANCE_AS_OF_DATE)
 
 
 def top_accounts_by_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most active accounts, ranked."""
     return sketches.top_accounts_by_activity(read_ledger(spark, folder), TOP_K)
 
 
 def household_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Households of members linked through shared accounts."""
     return households.household_components(read_ledger(spark, folder), new_work_dir(spark, "households"))
 
 
 def ledger_of(spark: SparkSession, folder: str) -> Ledger:
+    """The ledger tables of a folder."""
     return read_ledger(spark, folder)
