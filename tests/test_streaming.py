@@ -55,6 +55,7 @@ def test_account_and_daily_totals_survive_restart(spark, tmp_path):
 def test_total_assets_and_overdrawn_follow_the_stream(spark, tmp_path):
     src, root = str(tmp_path / "src"), str(tmp_path / "live")
     d = dt.date(2024, 1, 1)
+    # A made-up ledger: repeated checking rows, a NULL key, a NULL start and an unknown account.
     rows = [("c1", -20, d), ("c2", 5, d), ("c2", 5, d), ("l1", 60, d), ("zz", 7, d)]
     static = make_ledger(
         spark,
