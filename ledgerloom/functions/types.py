@@ -70,12 +70,19 @@ def declared_precision_scale(data_type: Column) -> tuple[Column, Column]:
     return p, s
 
 
-def parse_date(text: Column) -> Column:
-    """A date written ``YYYY-MM-DD`` or ``M/D/YYYY``; NULL when it names no real day."""
-    return (
+def parse_date(text: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """A date written ``YYYY-MM-DD`` or ``M/D/YYYY``; NULL when it names no real day.
+
+    ``extra_formats`` adds Spark datetime patterns (for example ``"dd.MM.yyyy"``), tried in
+    order after the two standard spellings.
+    """
+    parsed = (
         F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
         .when(text.rlike(US_DATE_TEXT), F.try_to_date(text, "M/d/yyyy"))
     )
+    if not extra_formats:
+        return parsed
+    return F.coalesce(parsed, *[F.try_to_date(text, f) for f in extra_formats])
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -96,12 +103,12 @@ def parse_decimal(text: Column, type_name: str) -> Column:
 _DECIMAL_TYPE = re.compile(r"^decimal\((\d+),(\d+)\)$")
 
 
-def parse_value(text: Column, type_name: str) -> Column:
+def parse_value(text: Column, type_name: str, date_formats: tuple[str, ...] = ()) -> Column:
     """Typed value of a field text for a resolved type name; NULL when it does not parse."""
     if type_name == "string":
         return text
     if type_name == "date":
-        return parse_date(text)
+        return parse_date(text, date_formats)
     if type_name == "timestamp_ntz":
         return parse_timestamp(text)
     if _DECIMAL_TYPE.match(type_name):
@@ -109,7 +116,9 @@ def parse_value(text: Column, type_name: str) -> Column:
     raise ValueError(f"unsupported resolved type {type_name!r}")
 
 
-def value_fails(text: Column, type_col: Column, type_names: list[str]) -> Column:
+def value_fails(
+    text: Column, type_col: Column, type_names: list[str], date_formats: tuple[str, ...] = ()
+) -> Column:
     """True when a non-NULL field text fails its column's resolved type.
 
     ``type_col`` holds the resolved type name per row; ``type_names`` lists every name it
@@ -119,7 +128,7 @@ def value_fails(text: Column, type_col: Column, type_names: list[str]) -> Column
     for name in sorted(set(type_names)):
         if name == "string":
             continue
-        check = parse_value(text, name).isNull()
+        check = parse_value(text, name, date_formats).isNull()
         branch = (type_col == F.lit(name)) & check
         cond = branch if cond is None else (cond | branch)
     failing = F.lit(False) if cond is None else cond

@@ -32,12 +32,15 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def inspect_files(parsed: DataFrame, type_names: list[str], fill_missing: bool = False) -> DataFrame:
+def inspect_files(
+    parsed: DataFrame, type_names: list[str], fill_missing: bool = False, date_formats: tuple[str, ...] = ()
+) -> DataFrame:
     """Per-file shape, header verdict, conformed values, type checks and status.
 
     ``type_names`` lists the resolved types the catalog uses, so that type checks compile
     to static casts.  With ``fill_missing`` a file lacking catalog columns is still loaded,
     its missing columns NULL; by default such a file is rejected as ``missing_columns``.
+    ``date_formats`` accepts more date spellings (see :func:`ledgerloom.functions.types.parse_date`).
     """
     header = F.col("header")
     has_header = header.isNotNull()
@@ -75,7 +78,7 @@ def inspect_files(parsed: DataFrame, type_names: list[str], fill_missing: bool =
             F.get(F.col("columns"), j).alias("column_name"),
             F.size(F.filter("values", lambda v: F.get(v, j).isNotNull())).cast("bigint").alias("checked"),
             F.size(
-                F.filter("values", lambda v: T.value_fails(F.get(v, j), F.get(F.col("types"), j), type_names))
+                F.filter("values", lambda v: T.value_fails(F.get(v, j), F.get(F.col("types"), j), type_names, date_formats))
             ).cast("bigint").alias("bad"),
         ),
     )

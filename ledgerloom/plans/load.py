@@ -68,6 +68,7 @@ class Loader:
     database: str
     work_dir: str
     fill_missing: bool = False
+    date_formats: tuple[str, ...] = ()
 
     @classmethod
     def create(
@@ -77,20 +78,21 @@ class Loader:
         label: str = "load",
         database: str | None = None,
         fill_missing: bool = False,
+        date_formats: tuple[str, ...] = (),
     ) -> "Loader":
         """A loader for ``catalog`` with a fresh database and work folder of its own.
 
         ``fill_missing`` loads files that lack catalog columns, with those columns NULL,
-        instead of rejecting them.
+        instead of rejecting them; ``date_formats`` accepts more date spellings.
         """
         work_dir = new_work_dir(spark, label)
         defs = table_defs(catalog_scan(catalog))
         db = database or f"ledgerloom_{label}_{uuid.uuid4().hex[:10]}"
         W.create_database(spark, db, f"{work_dir}/tables")
-        return cls(spark, defs, db, work_dir, fill_missing)
+        return cls(spark, defs, db, work_dir, fill_missing, tuple(date_formats))
 
     def with_catalog(self, defs: list[TableDef]) -> "Loader":
-        return Loader(self.spark, defs, self.database, self.work_dir, self.fill_missing)
+        return Loader(self.spark, defs, self.database, self.work_dir, self.fill_missing, self.date_formats)
 
     # -- steps -------------------------------------------------------------------------------
 
@@ -102,7 +104,7 @@ class Loader:
         tables = tables_frame(self.spark, self.defs)
         type_names = sorted({t for d in self.defs for t in d.types})
         parsed = LANDING.parse_files(LANDING.discover_files(spread(landing), tables))
-        return FILES.inspect_files(parsed, type_names, self.fill_missing)
+        return FILES.inspect_files(parsed, type_names, self.fill_missing, self.date_formats)
 
     def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
         """Inspect and write the staging table; returns the staged rows."""
@@ -115,7 +117,10 @@ class Loader:
             F.explode("values").alias("v")
         )
         return records.select(
-            *[T.parse_value(F.get(F.col("v"), i), t).alias(c) for i, (c, t) in enumerate(zip(d.columns, d.types))]
+            *[
+                T.parse_value(F.get(F.col("v"), i), t, self.date_formats).alias(c)
+                for i, (c, t) in enumerate(zip(d.columns, d.types))
+            ]
         )
 
     def write(self, staged: DataFrame) -> list[dict]:

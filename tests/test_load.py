@@ -245,3 +245,15 @@ def test_load_without_catalog_creates_text_tables(spark, tmp_path):
     # A second load appends to the existing tables by header name.
     LOAD.load_without_catalog(spark, _landing(spark, [("e", "B.csv", "V,W\n3,4\n")]), database, str(tmp_path))
     assert sorted(r.V for r in spark.table(f"{database}.B").collect()) == ["1", "2", "3"]
+
+
+def test_extra_date_formats_are_opt_in(spark, small):
+    catalog, _ = small
+    landing = _landing(spark, [("d", "T.csv", "ID,NAME,DAY\n1,a,15.01.2024\n")])
+    strict = LOAD.Loader.create(spark, catalog, "t_dates_strict")
+    assert [r.status for r in LOAD.load_all_drops(strict, landing).collect()] == ["invalid_values"]
+    loose = LOAD.Loader.create(spark, catalog, "t_dates_loose", date_formats=("dd.MM.yyyy",))
+    assert [r.status for r in LOAD.load_all_drops(loose, landing).collect()] == ["loaded"]
+    import datetime as dt
+
+    assert loose.table("T").collect()[0].DAY == dt.date(2024, 1, 15)
