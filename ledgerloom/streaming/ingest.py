@@ -16,6 +16,7 @@ by an earlier batch are skipped as well.  Tables are created empty on the first
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators.catalog import TableDef
-from ledgerloom.plans.load import Loader
+from ledgerloom.plans.load import MAX_CONCURRENT_WRITES, Loader
 from ledgerloom.streaming import sinks
 
 AUDIT_SCHEMA = (
@@ -82,8 +83,13 @@ class StreamIngest:
         ).select("file_id")
         fresh = batch.join(done, "file_id", "left_anti")
         staged = loader.stage(fresh, f"{self.root}/_staging/{sinks.BATCH_COLUMN}={batch_id}")
-        for d in self.defs:
-            sinks.write_batch(loader.typed_rows(staged, d), batch_id, self.table_path(d.name))
+        # Table partitions are independent, so they are written as concurrent Spark jobs;
+        # the audit partition is written last, once every table partition exists.
+        with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_WRITES, len(self.defs)))) as pool:
+            list(pool.map(
+                lambda d: sinks.write_batch(loader.typed_rows(staged, d), batch_id, self.table_path(d.name)),
+                self.defs,
+            ))
         sinks.write_batch(staged.select(*FILES.AUDIT_COLUMNS), batch_id, self.audit_path)
 
     def start(self, landing_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
