@@ -19,6 +19,9 @@ from ledgerloom.sources.catalog import CATALOG_FILE_NAME
 
 LANDING_COLUMNS = ("file_id", "drop_name", "file_name", "arrived_at", "content")
 
+# Largest catalog table list that is broadcast to every file's task.
+MAX_BROADCAST_TABLES = 10_000
+
 
 def is_kept(file_name) -> object:
     return F.lower(file_name).endswith(".csv") & (file_name != F.lit(CATALOG_FILE_NAME))
@@ -27,13 +30,16 @@ def is_kept(file_name) -> object:
 def discover_files(landing: DataFrame, tables: DataFrame) -> DataFrame:
     """Kept files with their target table, whether the catalog names it, and byte size.
 
-    ``tables`` is the small catalog table list ``(table_name, columns, types)``; it is
-    broadcast, and its columns travel with each file for the later checks.
+    ``tables`` is the catalog table list ``(table_name, columns, types)``; its columns
+    travel with each file for the later checks.  It is broadcast only after its row count
+    is checked against :data:`MAX_BROADCAST_TABLES`; a larger list is joined normally.
     """
     kept = landing.where(is_kept(F.col("file_name"))).withColumn(
         "table_name", F.expr("substring(file_name, 1, length(file_name) - 4)")
     )
-    known = F.broadcast(tables.select("table_name", "columns", "types"))
+    known = tables.select("table_name", "columns", "types")
+    if known.count() <= MAX_BROADCAST_TABLES:
+        known = F.broadcast(known)
     return kept.join(known, "table_name", "left").select(
         "file_id", "drop_name", "file_name", "arrived_at", "content", "table_name",
         F.col("columns").isNotNull().alias("in_catalog"),
