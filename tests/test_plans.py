@@ -48,3 +48,12 @@ def test_spread_keeps_wide_inputs(spark, sf01):
 def test_catalog_scan_is_projection_only(spark, sf01):
     executed = _plan(catalog_scan(jobs.catalog_of(spark, sf01)), "executed")
     assert "Exchange" not in executed
+
+
+def test_table_writes_prune_the_staging_table(spark, sf01):
+    from ledgerloom.plans import load as LOAD
+
+    loader = LOAD.Loader.create(spark, jobs.catalog_of(spark, sf01), "t_prune")
+    staged = loader.stage(jobs.landing_of(spark, sf01))
+    executed = _plan(loader.typed_rows(staged, loader.defs[0]), "executed")
+    assert "PartitionFilters: [isnotnull(target_table" in executed
