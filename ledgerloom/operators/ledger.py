@@ -210,7 +210,7 @@ def total_assets(ledger: Ledger) -> DataFrame:
     )
 
 
-# Reference SQL for the ledger steps, in the join-first form: products are joined to
+# SQL statements of the ledger steps, in the join-first form: products are joined to
 # transactions before grouping, so these check the pre-aggregated Spark plans independently.
 
 ACCOUNT_OWNERS_SQL = """

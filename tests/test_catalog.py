@@ -7,7 +7,7 @@ from ledgerloom.functions import types as T
 from ledgerloom.operators import catalog as CAT
 from ledgerloom.plans import jobs
 from ledgerloom.sources.catalog import CATALOG_FIELDS, catalog_from_files, catalog_scan
-from tests import reference_csv as REF
+from tests import plain_csv as REF
 
 TYPE_CASES = [
     ("NUMERIC(38,2)", "decimal(38,2)"), ("numeric(10 , 4)", "decimal(10,4)"), (" numeric(38, 4) ", "decimal(38,4)"),
@@ -109,7 +109,7 @@ def test_catalog_copy_round_trip(spark, sf01):
     ]
 
 
-def test_catalog_copies_match_reference(spark):
+def test_catalog_copies_match_plain_reader(spark):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

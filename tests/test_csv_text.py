@@ -1,4 +1,4 @@
-"""The JVM-side CSV splitter against a plain reference reader, on hand-made texts and on
+"""The JVM-side CSV splitter against a plain reader, on hand-made texts and on
 every received file of the test tables."""
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import csv_text
 from ledgerloom.operators import files as FILES
 from ledgerloom.plans import jobs
-from tests import reference_csv as REF
+from tests import plain_csv as REF
 
 TEXTS = [
     "",
@@ -32,7 +32,7 @@ TEXTS = [
 
 
 @pytest.mark.parametrize("text", TEXTS)
-def test_split_matches_reference(spark, text):
+def test_split_matches_plain_reader(spark, text):
     df = spark.createDataFrame([(text,)], "content string")
     lines = df.select(csv_text.split_lines(F.col("content")).alias("l")).collect()[0].l
     got = [None if line == "" else None for line in []]
@@ -59,7 +59,7 @@ def test_catalog_dialect_skips_spaces(spark):
 
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
-def test_scan_and_shapes_match_reference(spark, request, folder_name):
+def test_scan_and_shapes_match_plain_reader(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     landing = jobs.landing_of(spark, folder)
     kept = {
@@ -92,7 +92,7 @@ def test_null_tokens_are_exact(spark):
 
 
 @pytest.mark.parametrize("skip", [False, True])
-def test_random_texts_match_reference(spark, skip):
+def test_random_texts_match_plain_reader(spark, skip):
     import random
 
     rng = random.Random(7)

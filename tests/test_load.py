@@ -10,7 +10,7 @@ from ledgerloom.operators.catalog import CatalogError, table_defs
 from ledgerloom.plans import jobs
 from ledgerloom.plans import load as LOAD
 from ledgerloom.sources.catalog import catalog_scan
-from tests import reference_csv as REF
+from tests import plain_csv as REF
 
 CATALOG_SCHEMA = (
     "line_no int, table_schema string, table_name string, ordinal_position string, column_name string, data_type string"
@@ -85,7 +85,7 @@ def _audit_tuples(df):
     )
 
 
-def test_small_backfill_matches_reference(spark, small):
+def test_small_backfill_matches_plain_reader(spark, small):
     catalog, landing = small
     loader = LOAD.Loader.create(spark, catalog, "t_small")
     audit = LOAD.load_all_drops(loader, landing)
@@ -181,7 +181,7 @@ def test_quarantine_rerun_adds_nothing(spark, small, tmp_path):
     assert {k[0] for k in first} == {3, 5, 6, 7, 8, 9, 10, 11, 12, 13, 15}
 
 
-def test_backfill_matches_reference_on_landing_table(spark, sf01):
+def test_backfill_matches_plain_reader_on_landing_table(spark, sf01):
     landing = jobs.landing_of(spark, sf01)
     loader = LOAD.Loader.create(spark, jobs.catalog_of(spark, sf01), "t_backfill")
     audit = LOAD.load_all_drops(loader, landing)
