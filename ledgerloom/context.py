@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for the job's own files.
+    """Shared folder for the job's own files: the one named in ``spark.checkpoint.dir``.
 
-    The cluster names its shared checkpoint folder in ``spark.checkpoint.dir``; when that is
-    unset, the session's warehouse folder is used instead.  Both are cluster-wide locations,
-    never a machine-local temporary folder.
+    Every executor must be able to read what another one wrote there, so a cluster session
+    without that setting is an error.  With a local master there is only one machine, and a
+    fresh temporary folder is set for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="ledgerloom-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
