@@ -281,6 +281,17 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 80, wo
     return NgramJoin(docs, n, percent, work_dir or new_work_dir(docs.sparkSession, "ngram-join")).components()
 
 
+def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each near-duplicate group is kept.
+
+    That is the one with the smallest id.  A row without an id stays unless its text is near to
+    one that has an id; of rows that repeat an id and a group, one stays.
+    """
+    groups = near_duplicate_components(docs, n, percent)
+    lost = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.join(lost, docs["doc_id"].eqNullSafe(lost["doc_id"]), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``: word triples, similarity 0.9 or more."""
     return near_duplicate_components(read_table(spark, folder, "documents"), n=3, percent=90)
