@@ -3,8 +3,9 @@
 A document is the set of its n-grams.  Each set is ordered rare n-grams first, by counts over
 the whole corpus.  Two sets as similar as asked for must share an n-gram among the first few of
 either (the prefix), so only documents that meet in a join on prefix n-grams are candidates.
-Set sizes, the positions of the shared n-gram and the sizes of the sets' parts (the suffix
-filter) discard most of them; what is left is verified on the whole sets, once for each pair.
+Set sizes, the positions of the shared n-gram, and a bound on how many n-grams the rest of the
+sets must differ in (the suffix filter) discard most of them; what is left is verified on the
+whole sets, once for each pair.
 
 Documents with equal sets are one node from the start.  A large group of near copies would
 still give a number of pairs quadratic in its size, so the join runs twice.  First, the documents
@@ -32,8 +33,8 @@ from ledgerloom.operators.components import connected_components
 
 #: Cells of the n-gram frequency table, which is shared by hashing; only the order depends on it.
 CELLS = 1 << 21
-#: Parts of a set whose sizes the suffix filter compares.
-PARTS = 16
+#: Parts into which the suffix filter splits a set, by hash.
+PARTS = 256
 
 
 def gram_hashes(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,8 @@ def gram_ranks(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: the size and digest of its set, its prefix and the sizes of its parts."""
+    """Per document: the size and digest of its set, its prefix, and which of
+    its parts have an odd size, as 64-bit words."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
@@ -120,12 +122,12 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> Dat
                 own, size = grams[begin:end], int(end - begin)
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None
                 prefix = own[: size - -(-percent * size // 100) + 1].astype(np.int64) if size else None
-                parts = np.bincount((own >> np.uint64(60)).astype(np.int64), minlength=PARTS)
-                rows.append((doc_id, size, digest, prefix, parts))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "prefix", "parts"])
+                odd = np.packbits(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PARTS) & 1).view(np.int64)
+                rows.append((doc_id, size, digest, prefix, odd))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "prefix", "odd"])
 
     id_type = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {id_type}, size long, digest binary, prefix array<long>, parts array<int>"
+    schema = f"doc_id {id_type}, size long, digest binary, prefix array<long>, odd array<long>"
     return docs.select("doc_id", "text").mapInPandas(sign, schema)
 
 
@@ -167,15 +169,19 @@ class NgramJoin:
         self.nodes = materialize(
             present.groupBy("digest").agg(
                 F.min("doc_id").alias("node"), F.first("size").alias("size"),
-                F.first("prefix").alias("prefix"), F.first("parts").alias("parts"),
+                F.first("prefix").alias("prefix"), F.first("odd").alias("odd"),
             ).where(F.col("node").isNotNull()),
             f"{work_dir}/nodes",
         )
-        entries = self.nodes.select("node", "size", F.posexplode("prefix").alias("place", "gram"))
+        entries = self.nodes.select("node", "size", "odd", F.posexplode("prefix").alias("place", "gram"))
         counts = entries.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most"))
         shared = counts.where(F.col("least") != F.col("most")).select("gram")
         #: Prefix n-grams that more than one set has, with where they stand in each.
-        self.entries = materialize(entries.join(shared, "gram"), f"{work_dir}/entries")
+        found = materialize(entries.join(shared, "gram"), f"{work_dir}/shared")
+        # A text's own rare n-grams come first in its prefix.  The text that others were copied
+        # from has the fewest of them, and so most of its prefix is shared.
+        apart = found.groupBy("node").agg((F.count(F.lit(1)) / (F.first("size") * (100 - percent) / 100 + 1)).alias("central"))
+        self.entries = materialize(found.join(apart, "node"), f"{work_dir}/entries")
         involved = self.entries.select(F.col("node").alias("doc_id")).distinct()
         self.sets = materialize(
             _sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), n).dropDuplicates(["node"]),
@@ -187,24 +193,30 @@ class NgramJoin:
         return F.ceil((F.col(a) + F.col(b)) * self.percent / (100 + self.percent) - 1e-9)
 
     def passes(self) -> Column:
-        """Length filter, and positional filter: what can still follow the shared n-gram in both
-        sets, besides what can precede it, must be enough."""
-        smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
+        """Whether two entries of an n-gram may be similar enough: the three filters."""
+        smaller, larger, needed = F.least("size", "size_b"), F.greatest("size", "size_b"), self.needed("size", "size_b")
+        # At most so many n-grams are shared before the common one, itself included, and after it.
         most = F.least("place", "place_b") + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
-        return (smaller * 100 >= larger * self.percent) & (most >= self.needed("size", "size_b"))
+        # A part that is odd in one set and even in the other holds an n-gram that is not shared.
+        apart = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("odd_b", F.lit(i)))) for i in range(PARTS // 64))
+        return (
+            (smaller * 100 >= larger * self.percent) & (most >= needed)
+            & (apart <= F.col("size") + F.col("size_b") - 2 * needed)
+        )
 
-    def verified(self, pairs: DataFrame, label: str) -> DataFrame:
-        """The pairs of nodes ``a``, ``b`` that are similar enough, each pair looked at once."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        about = self.nodes.select("node", "size", "parts")
-        left = about.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("parts").alias("parts_a"))
-        right = about.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("parts").alias("parts_b"))
-        # Suffix filter: n-grams that one set has too many of in some part cannot be shared.
-        common = F.aggregate(
-            F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x
+    def partners(self, entries: DataFrame, *more: str) -> DataFrame:
+        """Entries as the second side of a join on ``gram``."""
+        names = {"node": "b", "size": "size_b", "place": "place_b", "odd": "odd_b"} | {m: f"{m}_b" for m in more}
+        return entries.select("gram", *(F.col(old).alias(new) for old, new in names.items()))
+
+    def pairs(self, joined: DataFrame) -> DataFrame:
+        return joined.where(self.passes()).select(
+            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"), self.needed("size", "size_b").alias("needed")
         )
-        needed = self.needed("size_a", "size_b")
-        close = pairs.join(left, "a").join(right, "b").where(common >= needed).select("a", "b", needed.alias("needed"))
+
+    def verified(self, pairs: DataFrame, label: str) -> DataFrame:
+        """The pairs of nodes ``a``, ``b`` that share ``needed`` n-grams, each pair looked at once."""
+        close = pairs.distinct()
         close = materialize(close, f"{self.work_dir}/candidates-{label}")
         grams_a = self.sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
         grams_b = self.sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
@@ -215,17 +227,15 @@ class NgramJoin:
         )
 
     def hub_pairs(self) -> DataFrame:
-        """Every entry with the hub of its n-gram; n-grams are dealt over a few orders of hubs."""
-        order = F.xxhash64("node", F.pmod("gram", F.lit(self.hubs)))
+        """Every entry with the hub of its n-gram: the most central document, or for half of the
+        n-grams the next best by chance."""
+        chance = F.pmod(F.xxhash64("node", F.pmod("gram", F.lit(self.hubs))), F.lit(1 << 40))
+        order = chance - F.floor(F.col("central") * 100).cast("long") * (1 << 40)
         first = materialize(self.entries.groupBy("gram").agg(F.min(order).alias("first")), f"{self.work_dir}/first")
         hubs = materialize(
-            self.entries.join(first, "gram").where(order == F.col("first"))
-            .select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b")),
-            f"{self.work_dir}/hubs",
-        )
-        return self.entries.join(hubs, "gram").where((F.col("node") != F.col("b")) & self.passes()).select(
-            F.col("node").alias("a"), "b"
+            self.partners(self.entries.join(first, "gram").where(order == F.col("first"))), f"{self.work_dir}/hubs"
         )
+        return self.pairs(self.entries.join(hubs, "gram").where(F.col("node") != F.col("b")))
 
     def crossing_pairs(self, components: DataFrame) -> DataFrame:
         """Entries that share an n-gram but not a component.
@@ -243,15 +253,9 @@ class NgramJoin:
             .where(F.col("components") > 1).select("gram", "main")
         )
         mixed = materialize(labelled.join(main, "gram"), f"{self.work_dir}/mixed")
-        others = mixed.select(
-            "gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"),
-            F.col("component").alias("component_b"),
-        )
-        return (
-            mixed.where(F.col("component") != F.col("main")).drop("main").join(others, "gram")
-            .where((F.col("component") != F.col("component_b")) & self.passes())
-            .select(F.col("node").alias("a"), "b")
-        )
+        outside = mixed.where(F.col("component") != F.col("main")).drop("main")
+        met = outside.join(self.partners(mixed, "component"), "gram")
+        return self.pairs(met.where(F.col("component") != F.col("component_b")))
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id`` for every document."""
