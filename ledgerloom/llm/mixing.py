@@ -10,6 +10,7 @@ starts over with another permutation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,12 +99,13 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
-def _placed(sized: DataFrame, rows_per_group: int = 100_000) -> DataFrame:
+def _placed(sized: DataFrame) -> DataFrame:
     """``sized`` with ``begin``: the words of the source before this row.
 
-    Rows are first summed in groups by hash, so that no task has to order a whole source.
+    Rows are first summed in groups by hash, so that no task has to order a whole source.  The
+    square root of their number balances the groups' size against how many there are.
     """
-    groups = -(-sized.count() // rows_per_group) or 1
+    groups = math.isqrt(sized.count()) + 1
     grouped = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(groups)))
     earlier = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
