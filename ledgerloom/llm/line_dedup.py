@@ -1,7 +1,7 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
 A document's lines are grouped into chunks whose boundaries depend on content alone: a chunk
-ends where a rolling hash over the hashes of the last two lines is divisible by a number.  The
+ends where a rolling hash over the hashes of the last two lines marks it.  The
 same passage is therefore cut alike in every document, however many lines precede it.  Chunks
 of two or more lines whose hash occurs more than once are compared byte by byte with the first
 occurrence, and removed where they are equal.
@@ -21,11 +21,17 @@ KEY = ["doc_id", "digest"]
 def with_chunks(docs: DataFrame, every: int) -> DataFrame:
     """``doc_id``, ``digest`` of the text, and ``chunks``: its lines, as an array of arrays.
 
-    About one line in ``every`` ends a chunk.  All lines joined by line feeds give the text.
+    About one line in ``every`` is marked, and the first of marked lines in a row ends a chunk.
+    Only a text's last chunk may have a single line.  All lines joined by line feeds give the text.
     """
-    def ends_here(i: Column) -> Column:
+
+    def marked(i: Column) -> Column:
         rolling = F.xxhash64(F.get("hashes", i - 2), F.get("hashes", i - 1))
-        return (i == F.size("lines")) | (F.pmod(rolling, F.lit(every)) == 0)
+        return F.pmod(rolling, F.lit(every)) == 0
+
+    def ends_here(i: Column) -> Column:
+        # Never two line ends in a row, so that a chunk has two lines at least.
+        return (i == F.size("lines")) | ((i > 1) & marked(i) & ~marked(i - 1))
 
     return (
         docs.select("doc_id", F.xxhash64("text").alias("digest"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
@@ -48,7 +54,7 @@ def _place_in_corpus(*names: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), *names)
 
 
-def remove_repeated_passages(docs: DataFrame, every: int = 3, work_dir: str | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, every: int = 2, work_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``lines`` and ``removed_lines``.
 
     One row per row of ``docs`` (``doc_id``, ``text``); a text that repeats an earlier one in

@@ -51,7 +51,7 @@ def gram_hashes(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray
     grams = hashed.copy()
     for k in range(1, n):
         grams = (grams ^ (grams >> np.uint64(32))) * factor
-        grams[: len(grams) - k] += hashed[k:]
+        grams[: max(len(grams) - k, 0)] += hashed[k:]
     grams = (grams ^ (grams >> np.uint64(29))) * factor
     # Starts too close to the end of their text are no n-grams.
     owner = np.repeat(np.arange(len(texts)), sizes)
