@@ -1,10 +1,11 @@
 """Splitting CSV text held in a string column, entirely with JVM regular expressions.
 
 Dialect: records end at LF or CRLF outside quotes; fields split at commas.  A field that
-starts with a double quote (and whose closing quote is followed by a comma or a record end)
-is quoted: it runs to the next lone quote, a doubled quote stands for one quote, and
-commas, CR and LF inside are data.  Anything else is unquoted text up to the next comma or
-line end.  A lone CR outside quotes is data.
+starts with a double quote is quoted: it runs to the next lone quote, a doubled quote stands
+for one quote, and commas, CR and LF inside are data.  Text between the closing quote and the
+next comma or line end belongs to the field as it stands.  A quote that is never closed runs
+to the end of the text; see :func:`has_open_quote`.  Anything else is unquoted text up to the
+next comma or line end.  A lone CR outside quotes is data.
 
 The patterns use possessive quantifiers only, so matching never backtracks and long
 fields do not deepen the regex engine's stack.  ``skip_initial_space`` gives the catalog
@@ -17,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = rf'{_OPENED}(?:"{_UNQUOTED}|\z)'
 _LEAD = r"[ \t]*+"
 _WHOLE_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
+_PARTLY_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?+(.*)\z'
 
 
 def _field(skip_initial_space: bool) -> str:
@@ -49,12 +52,24 @@ def split_lines(content: Column, skip_initial_space: bool = False) -> Column:
 
 
 def unquote(field: Column, skip_initial_space: bool = False) -> Column:
-    """Field text without its enclosing quotes, doubled quotes made single."""
+    """Field text without its quotes, doubled quotes inside them made single."""
     f = F.regexp_replace(field, r"^[ \t]+", "") if skip_initial_space else field
-    # Only a complete quoted field is unquoted; an unterminated one is literal text.
-    quoted = f.rlike(_WHOLE_QUOTED)
     inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(f)
+    begun = F.replace(F.regexp_extract(f, _PARTLY_QUOTED, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~f.startswith('"'), f)
+        .when(f.rlike(_WHOLE_QUOTED), inner)
+        .otherwise(F.concat(begun, F.regexp_extract(f, _PARTLY_QUOTED, 2)))
+    )
+
+
+def has_open_quote(record: Column) -> Column:
+    """Whether a record's last field starts with a quote that is never closed.
+
+    Only the last record of a text can have one; it means that the text was cut off.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_field_pattern(False)), 1)
+    return F.coalesce(F.element_at(raw, -1).rlike(rf"^{_OPENED}\z"), F.lit(False))
 
 
 def split_fields(record: Column, skip_initial_space: bool = False) -> Column:

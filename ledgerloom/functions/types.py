@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 DEFAULT_DECIMAL = "decimal(38,6)"
 MAX_PRECISION = 38
 
+# Value patterns end in \z, since $ would also match before a final line break.
 NUMERIC_PS = r"numeric\((\d+)\s*,\s*(\d+)\)"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})( (\d{2}:\d{2}:\d{2}(\.\d+)?))?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})( (\d{2}:\d{2}:\d{2}(\.\d+)?))?\z"
 
 
 def normalized_type(data_type: Column) -> Column:

@@ -14,9 +14,6 @@ from pyspark.sql.types import (
 from ledgerloom.functions import types as T
 from ledgerloom.sources.catalog import strip_leading
 
-# Upper bound on catalog rows pulled to the driver to build table schemas.
-MAX_CATALOG_ROWS = 100_000
-
 
 def resolve_types(scanned: DataFrame) -> DataFrame:
     """Scanned catalog rows with their resolved stored type."""
@@ -128,17 +125,13 @@ class CatalogError(ValueError):
 def table_defs(scanned: DataFrame, check: bool = True) -> list[TableDef]:
     """Catalog tables collected to the driver.
 
-    The catalog is metadata (one row per declared column); its size is checked before it is
-    collected.  With ``check`` (required before creating or loading tables) any catalog
+    Creating and writing a table takes its column list on the driver.  With ``check`` (required before creating or loading tables) any catalog
     defect stops the job; without it, as for read-only inspection of received files, the
     tables are taken as declared.
     """
-    n = scanned.count()
-    if n > MAX_CATALOG_ROWS:
-        raise CatalogError(f"catalog has {n} rows, more than {MAX_CATALOG_ROWS}")
     problems = catalog_check(scanned).collect() if check else []
     if problems:
-        listed = ", ".join(f"line {r.line_no}: {r.problem}" for r in problems[:20])
+        listed = ", ".join(f"line {r.line_no}: {r.problem}" for r in problems)
         raise CatalogError(f"catalog is not loadable: {listed}")
     defs = []
     for r in table_columns(scanned).orderBy("table_name").collect():

@@ -8,7 +8,8 @@ explodes of that one frame, so Catalyst prunes what a view does not need.
 
 Load status, first match wins:
 
-* ``unreadable``      -- empty, no header record, or a record longer than the header
+* ``unreadable``      -- empty, no header record, a record longer than the header, or an end
+                         inside a quoted field
 * ``unknown_table``   -- the file stem names no catalog table
 * ``missing_columns`` -- a catalog column is absent from the header (case-sensitive)
 * ``invalid_values``  -- a non-NULL value fails its column's declared type
@@ -83,7 +84,7 @@ def inspect_files(
         ),
     )
     df = df.withColumn("type_checks", F.when(conformable & (F.size("columns") > 0), checks))
-    unreadable = (F.col("content") == "") | ~has_header | (F.col("long_rows") > 0)
+    unreadable = (F.col("content") == "") | ~has_header | (F.col("long_rows") > 0) | F.col("cut_off")
     status = (
         F.when(unreadable, "unreadable")
         .when(~known, "unknown_table")

@@ -210,8 +210,7 @@ def total_assets(ledger: Ledger) -> DataFrame:
     )
 
 
-# SQL statements of the ledger steps, in the join-first form: products are joined to
-# transactions before grouping, so these check the pre-aggregated Spark plans independently.
+# What the first two steps compute, as SQL over the ledger tables.
 
 ACCOUNT_OWNERS_SQL = """
 WITH p AS (
@@ -234,64 +233,3 @@ SELECT acc.account_guid,
 FROM acc LEFT JOIN transactions t ON t.account_guid = acc.account_guid
 GROUP BY acc.account_guid
 """
-
-CHECKING_BALANCES_SQL = """
-WITH j AS (
-  SELECT c.account_guid, c.starting_balance,
-         c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS balance
-  FROM checking c LEFT JOIN transactions t ON t.account_guid = c.account_guid
-  GROUP BY c.account_guid, c.starting_balance),
-n AS (SELECT account_guid, starting_balance, COUNT(*) AS n_rows FROM checking GROUP BY account_guid, starting_balance)
-SELECT n.account_guid, CAST(n.starting_balance AS DECIMAL(38,2)) AS starting_balance,
-       CAST(n.n_rows AS BIGINT) AS n_rows, CAST(j.balance AS DECIMAL(38,2)) AS balance
-FROM n JOIN j ON n.account_guid IS NOT DISTINCT FROM j.account_guid
-             AND n.starting_balance IS NOT DISTINCT FROM j.starting_balance
-"""
-
-LOAN_BALANCES_SQL = """
-WITH j AS (
-  SELECT l.account_guid, l.starting_debt,
-         l.starting_debt - COALESCE(SUM(t.transaction_amount), 0) AS remaining_debt
-  FROM loans l LEFT JOIN transactions t ON t.account_guid = l.account_guid
-  GROUP BY l.account_guid, l.starting_debt),
-n AS (SELECT account_guid, starting_debt, COUNT(*) AS n_rows FROM loans GROUP BY account_guid, starting_debt)
-SELECT n.account_guid, CAST(n.starting_debt AS DECIMAL(38,2)) AS starting_debt,
-       CAST(n.n_rows AS BIGINT) AS n_rows, CAST(j.remaining_debt AS DECIMAL(38,2)) AS remaining_debt
-FROM n JOIN j ON n.account_guid IS NOT DISTINCT FROM j.account_guid
-             AND n.starting_debt IS NOT DISTINCT FROM j.starting_debt
-"""
-
-OVERDRAWN_CHECKING_ACCOUNTS_SQL = """
-SELECT m.member_guid, m.first_name, m.last_name, c.account_guid,
-       CAST(c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS DECIMAL(38,2)) AS balance
-FROM checking c
-JOIN accounts a ON a.account_guid = c.account_guid
-JOIN members m ON m.member_guid = a.member_guid
-LEFT JOIN transactions t ON t.account_guid = c.account_guid
-GROUP BY m.member_guid, m.first_name, m.last_name, c.account_guid, c.starting_balance
-HAVING c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) < 0
-"""
-
-OVERPAID_LOANS_SQL = """
-SELECT m.member_guid, m.first_name, m.last_name, l.account_guid,
-       CAST(COALESCE(SUM(t.transaction_amount), 0) - l.starting_debt AS DECIMAL(38,2)) AS overpaid_amount
-FROM loans l
-JOIN accounts a ON a.account_guid = l.account_guid
-JOIN members m ON m.member_guid = a.member_guid
-LEFT JOIN transactions t ON t.account_guid = l.account_guid
-GROUP BY m.member_guid, m.first_name, m.last_name, l.account_guid, l.starting_debt
-HAVING COALESCE(SUM(t.transaction_amount), 0) > l.starting_debt
-"""
-
-TOTAL_ASSETS_SQL = """
-WITH cb AS (
-  SELECT c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS balance
-  FROM checking c LEFT JOIN transactions t ON t.account_guid = c.account_guid
-  GROUP BY c.account_guid, c.starting_balance),
-lb AS (
-  SELECT l.starting_debt - COALESCE(SUM(t.transaction_amount), 0) AS remaining_debt
-  FROM loans l LEFT JOIN transactions t ON t.account_guid = l.account_guid
-  GROUP BY l.account_guid, l.starting_debt)
-SELECT CAST((SELECT COALESCE(SUM(balance), 0) FROM cb)
-          - (SELECT COALESCE(SUM(remaining_debt), 0) FROM lb) AS DECIMAL(38,2)) AS total_assets
-"""

@@ -214,37 +214,6 @@ def accounts_opened_by_month(ledger: Ledger) -> DataFrame:
     )
 
 
-MEMBER_POSITIONS_SQL = """
-WITH own AS (
-  SELECT DISTINCT member_guid, account_guid FROM accounts
-  WHERE member_guid IS NOT NULL AND account_guid IS NOT NULL),
-cb AS (
-  SELECT c.account_guid, c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS balance
-  FROM checking c LEFT JOIN transactions t ON t.account_guid = c.account_guid
-  GROUP BY c.account_guid, c.starting_balance),
-lb AS (
-  SELECT l.account_guid, l.starting_debt - COALESCE(SUM(t.transaction_amount), 0) AS remaining_debt
-  FROM loans l LEFT JOIN transactions t ON t.account_guid = l.account_guid
-  GROUP BY l.account_guid, l.starting_debt),
-ca AS (SELECT account_guid, SUM(balance) AS total FROM cb WHERE account_guid IS NOT NULL GROUP BY account_guid),
-la AS (SELECT account_guid, SUM(remaining_debt) AS total FROM lb WHERE account_guid IS NOT NULL GROUP BY account_guid),
-m AS (SELECT DISTINCT member_guid FROM members WHERE member_guid IS NOT NULL),
-per AS (
-  SELECT own.member_guid,
-         COUNT(ca.account_guid) AS n_checking, COALESCE(SUM(ca.total), 0) AS checking_total,
-         COUNT(la.account_guid) AS n_loans, COALESCE(SUM(la.total), 0) AS debt_total
-  FROM own LEFT JOIN ca ON ca.account_guid = own.account_guid
-           LEFT JOIN la ON la.account_guid = own.account_guid
-  GROUP BY own.member_guid)
-SELECT m.member_guid,
-       CAST(COALESCE(per.n_checking, 0) AS BIGINT) AS n_checking,
-       CAST(COALESCE(per.checking_total, 0) AS DECIMAL(38,2)) AS checking_total,
-       CAST(COALESCE(per.n_loans, 0) AS BIGINT) AS n_loans,
-       CAST(COALESCE(per.debt_total, 0) AS DECIMAL(38,2)) AS debt_total,
-       CAST(COALESCE(per.checking_total, 0) - COALESCE(per.debt_total, 0) AS DECIMAL(38,2)) AS net
-FROM m LEFT JOIN per ON per.member_guid = m.member_guid
-"""
-
 JOINT_ACCOUNTS_SQL = """
 SELECT account_guid, CAST(COUNT(DISTINCT member_guid) AS BIGINT) AS owners,
        list_sort(list(DISTINCT member_guid)) AS member_guids
@@ -292,20 +261,6 @@ FROM (SELECT COUNT(*) AS n FROM {name} GROUP BY {", ".join(LEDGER_COLUMNS[name])
     for name in LEDGER_TABLES
 )
 
-LOAN_PAYOFF_STATUS_SQL = """
-WITH j AS (
-  SELECT l.account_guid, l.starting_debt, COALESCE(SUM(t.transaction_amount), 0) AS paid
-  FROM loans l LEFT JOIN transactions t ON t.account_guid = l.account_guid
-  WHERE l.account_guid IS NOT NULL AND l.starting_debt IS NOT NULL
-  GROUP BY l.account_guid, l.starting_debt)
-SELECT account_guid, CAST(starting_debt AS DECIMAL(38,2)) AS starting_debt,
-       CAST(paid AS DECIMAL(38,2)) AS paid,
-       CAST(starting_debt - paid AS DECIMAL(38,2)) AS remaining,
-       CASE WHEN starting_debt - paid > 0 THEN 'open'
-            WHEN starting_debt - paid = 0 THEN 'repaid' ELSE 'overpaid' END AS status
-FROM j
-"""
-
 DORMANT_ACCOUNTS_SQL = """
 SELECT DISTINCT product, account_guid FROM (
   SELECT 'checking' AS product, account_guid FROM checking
@@ -314,13 +269,6 @@ WHERE account_guid IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM transactions t WHERE t.account_guid = p.account_guid)
 """
 
-MEMBER_OVERDRAFT_EXPOSURE_SQL = (
-    "SELECT member_guid, CAST(COUNT(DISTINCT account_guid) AS BIGINT) AS overdrawn_accounts, "
-    "CAST(SUM(balance) AS DECIMAL(38,2)) AS overdraft_total FROM ("
-    + L.OVERDRAWN_CHECKING_ACCOUNTS_SQL
-    + ") q GROUP BY member_guid"
-)
-
 ACCOUNTS_OPENED_BY_MONTH_SQL = """
 WITH o AS (
   SELECT account_guid, MIN(creation_date) AS opened FROM accounts

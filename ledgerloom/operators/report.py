@@ -68,7 +68,8 @@ def with_account_totals(ledger: Ledger, work_dir: str) -> Ledger:
 def ledger_report(ledger: Ledger, work_dir: str | None = None) -> DataFrame:
     """All report lines.  The three answers share one read of the transactions."""
     spark = ledger.transactions.sparkSession
-    ledger = with_account_totals(ledger, work_dir or new_work_dir(spark, "report"))
+    work_dir = work_dir or new_work_dir(spark, "report")
+    ledger = with_account_totals(ledger, f"{work_dir}/totals")
     overdrawn = _row_lines(L.overdrawn_checking_accounts(ledger), "overdrawn", "Balance", "balance")
     overpaid = _row_lines(L.overpaid_loans(ledger), "overpaid", "Overpaid Amount", "overpaid_amount")
     total = L.total_assets(ledger).select(
@@ -76,7 +77,8 @@ def ledger_report(ledger: Ledger, work_dir: str | None = None) -> DataFrame:
         F.lit(False).alias("is_header"),
         grouped_amount(F.col("total_assets")).alias("line"),
     )
-    body = overdrawn.unionByName(overpaid)
+    # Read twice below: for its lines, and for which sections have any.
+    body = materialize(overdrawn.unionByName(overpaid), f"{work_dir}/lines")
     headers = spark.createDataFrame(
         [(key, True, text) for key, text in SECTIONS], "section string, is_header boolean, line string"
     )
@@ -87,33 +89,3 @@ def ledger_report(ledger: Ledger, work_dir: str | None = None) -> DataFrame:
         "section", F.lit(False).alias("is_header"), F.lit(EMPTY_SECTION_LINE).alias("line")
     )
     return headers.unionByName(body).unionByName(empty).unionByName(total)
-
-
-LEDGER_REPORT_SQL = (
-    """
-WITH q1 AS ("""
-    + L.OVERDRAWN_CHECKING_ACCOUNTS_SQL
-    + """), q2 AS ("""
-    + L.OVERPAID_LOANS_SQL
-    + """), q3 AS ("""
-    + L.TOTAL_ASSETS_SQL
-    + """),
-lines AS (
-  SELECT 'overdrawn' AS section, FALSE AS is_header,
-         'Member: ' || COALESCE(first_name, 'None') || ' ' || COALESCE(last_name, 'None')
-         || ' | Account: ' || COALESCE(account_guid, 'None') || ' | Balance: ' || CAST(balance AS VARCHAR) AS line
-  FROM q1
-  UNION ALL
-  SELECT 'overpaid', FALSE,
-         'Member: ' || COALESCE(first_name, 'None') || ' ' || COALESCE(last_name, 'None')
-         || ' | Account: ' || COALESCE(account_guid, 'None') || ' | Overpaid Amount: ' || CAST(overpaid_amount AS VARCHAR)
-  FROM q2)
-SELECT 'overdrawn' AS section, TRUE AS is_header, 'Overdrawn Checking Accounts:' AS line
-UNION ALL SELECT 'overpaid', TRUE, 'Overpaid Loans:'
-UNION ALL SELECT 'total', TRUE, 'Total Assets:'
-UNION ALL SELECT section, is_header, line FROM lines
-UNION ALL SELECT 'overdrawn', FALSE, 'None found.' WHERE NOT EXISTS (SELECT 1 FROM q1)
-UNION ALL SELECT 'overpaid', FALSE, 'None found.' WHERE NOT EXISTS (SELECT 1 FROM q2)
-UNION ALL SELECT 'total', FALSE, format('{:,.2f}', total_assets) FROM q3
-"""
-)

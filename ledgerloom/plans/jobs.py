@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.context import new_work_dir, spread
+from ledgerloom.functions.types import is_valid_resolved_type
 from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators import history, households, ledger, landing_reports, positions, report, sketches
@@ -99,7 +100,8 @@ def recreate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 def _inspected(spark: SparkSession, folder: str) -> DataFrame:
     defs = CAT.table_defs(CATALOG_SOURCE.catalog_scan(catalog_of(spark, folder)), check=False)
     tables = CAT.tables_frame(spark, defs)
-    type_names = sorted({t for d in defs for t in d.types})
+    # A defective declaration, such as numeric(50,2), has no values of its type to check.
+    type_names = sorted({t for d in defs for t in d.types if is_valid_resolved_type(t)})
     parsed = LANDING.parse_files(LANDING.discover_files(spread(landing_of(spark, folder)), tables))
     return FILES.inspect_files(parsed, type_names)
 

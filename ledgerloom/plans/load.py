@@ -18,7 +18,6 @@ one schema per table.  Table rows never pass through the driver.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ from ledgerloom.plans import warehouse as W
 from ledgerloom.sources import landing as LANDING
 from ledgerloom.sources.catalog import catalog_scan
 
-log = logging.getLogger(__name__)
 
 # Staging column naming the table a loaded file goes to (NULL for rejected files); the
 # staging table is partitioned by it, so each table's write reads only its own records.
@@ -59,6 +57,10 @@ def staged_columns() -> list:
     ]
 
 
+class RowCountError(RuntimeError):
+    """A table did not grow by the rows that were read for it."""
+
+
 @dataclass
 class Loader:
     """Loads landing files into the catalog tables of one database."""
@@ -79,16 +81,18 @@ class Loader:
         database: str | None = None,
         fill_missing: bool = False,
         date_formats: tuple[str, ...] = (),
+        tables_dir: str | None = None,
     ) -> "Loader":
         """A loader for ``catalog`` with a fresh database and work folder of its own.
 
         ``fill_missing`` loads files that lack catalog columns, with those columns NULL,
-        instead of rejecting them; ``date_formats`` accepts more date spellings.
+        instead of rejecting them; ``date_formats`` accepts more date spellings.  The tables
+        lie in a folder of the database's name below ``tables_dir``, by default in the work folder.
         """
         work_dir = new_work_dir(spark, label)
         defs = table_defs(catalog_scan(catalog))
         db = database or f"ledgerloom_{label}_{uuid.uuid4().hex[:10]}"
-        W.create_database(spark, db, f"{work_dir}/tables")
+        W.create_database(spark, db, f"{tables_dir or f'{work_dir}/tables'}/{db}")
         return cls(spark, defs, db, work_dir, fill_missing, tuple(date_formats))
 
     def with_catalog(self, defs: list[TableDef]) -> "Loader":
@@ -141,7 +145,7 @@ class Loader:
             after = W.row_count(self.spark, self.database, d.name) if n else before
             ok = after - before == n
             if not ok:
-                log.warning("table %s grew by %d rows, expected %d", d.name, after - before, n)
+                raise RowCountError(f"table {d.name} grew by {after - before} rows instead of {n}")
             return dict(table_name=d.name, rows_before=before, rows_read=n, rows_after=after, verified=ok)
 
         # Tables are independent, so their writes run as concurrent Spark jobs.

@@ -19,9 +19,6 @@ from ledgerloom.sources.catalog import CATALOG_FILE_NAME
 
 LANDING_COLUMNS = ("file_id", "drop_name", "file_name", "arrived_at", "content")
 
-# Largest catalog table list that is broadcast to every file's task.
-MAX_BROADCAST_TABLES = 10_000
-
 
 def is_kept(file_name) -> object:
     return F.lower(file_name).endswith(".csv") & (file_name != F.lit(CATALOG_FILE_NAME))
@@ -31,16 +28,12 @@ def discover_files(landing: DataFrame, tables: DataFrame) -> DataFrame:
     """Kept files with their target table, whether the catalog names it, and byte size.
 
     ``tables`` is the catalog table list ``(table_name, columns, types)``; its columns
-    travel with each file for the later checks.  It is broadcast only after its row count
-    is checked against :data:`MAX_BROADCAST_TABLES`; a larger list is joined normally.
+    travel with each file for the later checks.
     """
     kept = landing.where(is_kept(F.col("file_name"))).withColumn(
         "table_name", F.expr("substring(file_name, 1, length(file_name) - 4)")
     )
-    known = tables.select("table_name", "columns", "types")
-    if known.count() <= MAX_BROADCAST_TABLES:
-        known = F.broadcast(known)
-    return kept.join(known, "table_name", "left").select(
+    return kept.join(tables.select("table_name", "columns", "types"), "table_name", "left").select(
         "file_id", "drop_name", "file_name", "arrived_at", "content", "table_name",
         F.col("columns").isNotNull().alias("in_catalog"),
         F.octet_length("content").cast("bigint").alias("bytes"),
@@ -50,7 +43,8 @@ def discover_files(landing: DataFrame, tables: DataFrame) -> DataFrame:
 
 def parse_files(discovered: DataFrame) -> DataFrame:
     """Adds ``header`` (NULL without a header record), ``records`` (data records as arrays
-    of unquoted field texts, file order) and ``blank_lines``."""
+    of unquoted field texts, file order), ``blank_lines`` and ``cut_off``, whether the text
+    ends inside a quoted field."""
     lines = csv_text.split_lines(F.col("content"))
     with_lines = discovered.withColumn("_lines", lines)
     recs = F.filter("_lines", lambda x: x != "")
@@ -58,6 +52,7 @@ def parse_files(discovered: DataFrame) -> DataFrame:
     return (
         with_lines.withColumn("_parsed", parsed)
         .withColumn("blank_lines", F.size(F.filter("_lines", lambda x: x == "")).cast("bigint"))
+        .withColumn("cut_off", F.coalesce(csv_text.has_open_quote(F.get("_lines", F.size("_lines") - 1)), F.lit(False)))
         .withColumn("header", F.get(F.col("_parsed"), 0))
         .withColumn(
             "records",

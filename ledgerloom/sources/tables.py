@@ -68,8 +68,14 @@ def read_ledger(spark: SparkSession, folder: str) -> Ledger:
 
 
 def ledger_from_catalog_tables(spark: SparkSession, database: str) -> Ledger:
-    """Ledger over the upper-case catalog tables a load wrote into ``database``."""
+    """Ledger over the upper-case catalog tables a load wrote into ``database``.
+
+    All tables but ``CUSTOM_FIELDS`` are needed; an absent one is an error that names it.
+    """
     names = {t.name.lower(): t.name for t in spark.catalog.listTables(database)}
+    missing = [name.upper() for name in LEDGER_TABLES if name not in names and name != "custom_fields"]
+    if missing:
+        raise ValueError(f"database {database} has no table {', '.join(missing)}; load the ledger files first")
     parts = {}
     for name in LEDGER_TABLES:
         stored = names.get(name)

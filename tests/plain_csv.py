@@ -13,6 +13,10 @@ NA = {
 }
 
 
+class Unclosed(str):
+    """A field whose opening quote is never closed."""
+
+
 def split_records(text: str, skip_initial_space: bool = False) -> list[list[str] | None]:
     """Records of ``text``; ``None`` stands for a blank line."""
     out: list[list[str] | None] = []
@@ -25,7 +29,7 @@ def split_records(text: str, skip_initial_space: bool = False) -> list[list[str]
                 while i < n and text[i] in " \t":
                     i += 1
                     raw_line_empty = False
-            # Try a quoted field: it must close and be followed by a comma or record end.
+            # A quoted field runs to the next lone quote; what follows it up to the comma is kept.
             if i < n and text[i] == '"':
                 j = i + 1
                 buf = []
@@ -41,14 +45,9 @@ def split_records(text: str, skip_initial_space: bool = False) -> list[list[str]
                         break
                     buf.append(text[j])
                     j += 1
-                if closed and (j == n or text[j] == "," or text[j] == "\n" or text.startswith("\r\n", j)):
-                    fields.append("".join(buf))
-                    i = j
-                    raw_line_empty = False
-                else:
-                    i, field = _unquoted(text, i)
-                    fields.append(field)
-                    raw_line_empty = raw_line_empty and field == ""
+                i, rest = _unquoted(text, j) if closed else (n, "")
+                fields.append("".join(buf) + rest if closed else Unclosed("".join(buf)))
+                raw_line_empty = False
             else:
                 i, field = _unquoted(text, i)
                 fields.append(field)
@@ -84,7 +83,7 @@ def parse_file(text: str):
     return kept[0], kept[1:], blank
 
 
-DEC = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+DEC = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
 
 
 def typed(value: str | None, type_name: str):
@@ -107,7 +106,7 @@ def typed(value: str | None, type_name: str):
         d = _date(value)
         return d is not None, d
     if type_name == "timestamp_ntz":
-        m = re.match(r"^(\S+)( (\d{2}):(\d{2}):(\d{2})(\.\d+)?)?$", value)
+        m = re.match(r"^(\S+)( (\d{2}):(\d{2}):(\d{2})(\.\d+)?)?\Z", value)
         if not m:
             return False, None
         d = _date(m.group(1))
@@ -125,11 +124,11 @@ def typed(value: str | None, type_name: str):
 
 
 def _date(value: str):
-    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})$", value)
+    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})\Z", value)
     if m:
         y, mo, d = int(m.group(1)), int(m.group(2)), int(m.group(3))
     else:
-        m = re.match(r"^(\d{1,2})/(\d{1,2})/(\d{4})$", value)
+        m = re.match(r"^(\d{1,2})/(\d{1,2})/(\d{4})\Z", value)
         if not m:
             return None
         mo, d, y = int(m.group(1)), int(m.group(2)), int(m.group(3))
@@ -161,7 +160,8 @@ def load_files(files, tables):
                 if h not in cols and h not in extra:
                     extra.append(h)
         long_rows = header is not None and any(len(r) > len(header) for r in records)
-        if content == "" or header is None or long_rows:
+        cut_off = any(isinstance(f, Unclosed) for r in [header or [], *records] for f in r)
+        if content == "" or header is None or long_rows or cut_off:
             status = "unreadable"
         elif not known:
             status = "unknown_table"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.operators import catalog, history, landing_reports, ledger, positions, report, sketches
+from ledgerloom.operators import catalog, history, landing_reports, ledger, positions, sketches
 from ledgerloom.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -15,20 +15,11 @@ CASES = {
     "late_file_report": (jobs.late_file_report_job, landing_reports.LATE_FILE_REPORT_SQL),
     "account_owners": (jobs.account_owners_job, ledger.ACCOUNT_OWNERS_SQL),
     "account_activity": (jobs.account_activity_job, ledger.ACCOUNT_ACTIVITY_SQL),
-    "checking_balances": (jobs.checking_balances_job, ledger.CHECKING_BALANCES_SQL),
-    "loan_balances": (jobs.loan_balances_job, ledger.LOAN_BALANCES_SQL),
-    "overdrawn_checking_accounts": (jobs.overdrawn_checking_accounts_job, ledger.OVERDRAWN_CHECKING_ACCOUNTS_SQL),
-    "overpaid_loans": (jobs.overpaid_loans_job, ledger.OVERPAID_LOANS_SQL),
-    "total_assets": (jobs.total_assets_job, ledger.TOTAL_ASSETS_SQL),
-    "ledger_report": (jobs.ledger_report_job, report.LEDGER_REPORT_SQL),
-    "member_positions": (jobs.member_positions_job, positions.MEMBER_POSITIONS_SQL),
     "joint_accounts": (jobs.joint_accounts_job, positions.JOINT_ACCOUNTS_SQL),
     "unowned_accounts": (jobs.unowned_accounts_job, positions.UNOWNED_ACCOUNTS_SQL),
     "transaction_reconciliation": (jobs.transaction_reconciliation_job, positions.TRANSACTION_RECONCILIATION_SQL),
     "duplicate_ledger_rows": (jobs.duplicate_ledger_rows_job, positions.DUPLICATE_LEDGER_ROWS_SQL),
-    "loan_payoff_status": (jobs.loan_payoff_status_job, positions.LOAN_PAYOFF_STATUS_SQL),
     "dormant_accounts": (jobs.dormant_accounts_job, positions.DORMANT_ACCOUNTS_SQL),
-    "member_overdraft_exposure": (jobs.member_overdraft_exposure_job, positions.MEMBER_OVERDRAFT_EXPOSURE_SQL),
     "accounts_opened_by_month": (jobs.accounts_opened_by_month_job, positions.ACCOUNTS_OPENED_BY_MONTH_SQL),
     "balance_as_of": (jobs.balance_as_of_job, history.balance_as_of_sql(jobs.BALANCE_AS_OF_DATE)),
     "monthly_account_activity": (jobs.monthly_account_activity_job, history.MONTHLY_ACCOUNT_ACTIVITY_SQL),

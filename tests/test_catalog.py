@@ -127,3 +127,28 @@ def test_catalog_copies_match_plain_reader(spark):
             line += 1 + (0 if rec is None else sum(x.count("\n") for x in rec))
     got = {tuple(r) for r in catalog_from_files(landing).collect()}
     assert want and got == want
+
+
+def test_values_that_end_in_a_line_break_fail(spark):
+    from ledgerloom.functions import types as T
+
+    row = spark.createDataFrame([("5\n", "2024-01-02\n", "2024-01-02 03:04:05\n")], "n string, d string, t string")
+    kinds = ("decimal(38,2)", "date", "timestamp_ntz")
+    assert row.select(*[T.parse_value(F.col(c), k) for c, k in zip("ndt", kinds)]).first() == (None, None, None)
+
+
+def test_inspection_works_beside_a_defective_declaration(spark, tmp_path):
+    from ledgerloom.plans import jobs
+
+    # A made-up catalog with an impossible decimal, and one made-up file.
+    spark.createDataFrame(
+        [(2, "s", "RATES", "1", "CODE", "varchar"), (3, "s", "RATES", "2", "RATE", "numeric(50,2)")],
+        "line_no int, table_schema string, table_name string, ordinal_position string, column_name string, data_type string",
+    ).write.parquet(f"{tmp_path}/catalog_columns.parquet")
+    spark.createDataFrame(
+        [(1, "d", "RATES.csv", None, "CODE,RATE\na,NA\n")],
+        "file_id bigint, drop_name string, file_name string, arrived_at timestamp_ntz, content string",
+    ).write.parquet(f"{tmp_path}/landing_files.parquet")
+    assert [r.fields for r in jobs.csv_scan_job(spark, str(tmp_path)).collect()] == [["a", "NA"]]
+    assert [r.fields for r in jobs.normalize_nulls_job(spark, str(tmp_path)).collect()] == [["a", None]]
+    assert jobs.row_shape_check_job(spark, str(tmp_path)).count() == 1

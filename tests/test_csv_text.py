@@ -108,3 +108,22 @@ def test_random_texts_match_plain_reader(spark, skip):
     want = {i: REF.split_records(t, skip_initial_space=skip) for i, t in enumerate(texts)}
     bad = [(t, got[i], want[i]) for i, t in enumerate(texts) if got[i] != want[i]]
     assert not bad, repr(bad[:3])
+
+
+@pytest.mark.parametrize(
+    ("text", "records"),
+    [
+        ('h\n"ab"cd,x\n', [["h"], ["abcd", "x"]]),
+        ('h\n"a\nb"c\n', [["h"], ["a\nbc"]]),
+        ('h\n"say ""hi""" there\n', [["h"], ['say "hi" there']]),
+        ('h\n"cut, off\nhere', [["h"], ["cut, off\nhere"]]),
+    ],
+)
+def test_text_around_closing_quotes(spark, text, records):
+    lines = csv_text.split_lines(F.col("t"))
+    parsed = spark.createDataFrame([(text,)], "t string").select(
+        F.transform(lines, lambda r: csv_text.split_fields(r)).alias("r"),
+        csv_text.has_open_quote(F.element_at(lines, -1)).alias("cut"),
+    ).first()
+    assert parsed["r"] == records
+    assert parsed["cut"] == text.endswith("here")

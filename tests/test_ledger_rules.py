@@ -30,14 +30,16 @@ def make_ledger(spark, members, accounts, checking, loans, transactions):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    # A made-up member with one checking account and one loan.
+    # A made-up household: Noor is overdrawn by a fee, Tove paid a loan twice over, and their
+    # joint account is in credit.
     return make_ledger(
         spark,
-        members=[("m1", "Alice", "Smith")],
-        accounts=[("a1", "m1"), ("a2", "m1")],
-        checking=[("a1", -100)],
-        loans=[("a2", 50)],
-        transactions=[("a1", 25, None), ("a2", 100, None)],
+        members=[("noor", "Noor", "Haddad"), ("tove", "Tove", "Lund")],
+        accounts=[("fees", "noor"), ("boat", "tove"), ("home", "noor"), ("home", "tove")],
+        checking=[("fees", "12.40"), ("home", "880.15")],
+        loans=[("boat", "310.00")],
+        transactions=[("fees", "-20.00", None), ("fees", "-1.65", None), ("boat", "310.00", None),
+                      ("boat", "310.00", None), ("home", "19.85", None)],
     )
 
 
@@ -65,9 +67,12 @@ def _d(x):
 
 
 def test_golden_answers(golden):
-    assert rows_of_spark(L.overdrawn_checking_accounts(golden)) == {("m1", "Alice", "Smith", "a1", _d(-75)): 1}
-    assert rows_of_spark(L.overpaid_loans(golden)) == {("m1", "Alice", "Smith", "a2", _d(50)): 1}
-    assert L.total_assets(golden).collect()[0][0] == Decimal("-25.00")
+    # 12.40 - 20.00 - 1.65 = -9.25; 620.00 paid on 310.00; -9.25 + 900.00 - (310.00 - 620.00).
+    assert rows_of_spark(L.overdrawn_checking_accounts(golden)) == {("noor", "Noor", "Haddad", "fees", _d("-9.25")): 1}
+    assert rows_of_spark(L.overpaid_loans(golden)) == {("tove", "Tove", "Lund", "boat", _d(310)): 1}
+    assert L.total_assets(golden).collect()[0][0] == Decimal("1200.75")
+    exposed = {tuple(r)[0] for r in positions.member_overdraft_exposure(golden).collect()}
+    assert exposed == {"noor"}
 
 
 def test_edge_answers(edge):
@@ -99,9 +104,9 @@ def test_report_lines(spark, golden, edge):
         ("overdrawn", True, "Overdrawn Checking Accounts:"): 1,
         ("overpaid", True, "Overpaid Loans:"): 1,
         ("total", True, "Total Assets:"): 1,
-        ("overdrawn", False, "Member: Alice Smith | Account: a1 | Balance: -75.00"): 1,
-        ("overpaid", False, "Member: Alice Smith | Account: a2 | Overpaid Amount: 50.00"): 1,
-        ("total", False, "-25.00"): 1,
+        ("overdrawn", False, "Member: Noor Haddad | Account: fees | Balance: -9.25"): 1,
+        ("overpaid", False, "Member: Tove Lund | Account: boat | Overpaid Amount: 310.00"): 1,
+        ("total", False, "1,200.75"): 1,
     }
     edge_lines = rows_of_spark(report.ledger_report(edge))
     assert edge_lines[("overdrawn", False, "Member: Bo None | Account: c3 | Balance: -15.00")] == 1
