@@ -33,6 +33,8 @@ from ledgerloom.operators.components import connected_components
 
 #: Cells of the n-gram frequency table, which is shared by hashing; only the order depends on it.
 CELLS = 1 << 21
+#: Cells of the table that marks which documents' sets are compared.
+ID_CELLS = 1 << 22
 #: Parts into which the suffix filter splits a set, by hash.
 PARTS = 256
 
@@ -121,27 +123,45 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> Dat
             for doc_id, begin, end in zip(batch["doc_id"], np.append(0, ends), ends):
                 own, size = grams[begin:end], int(end - begin)
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None
-                prefix = own[: size - -(-percent * size // 100) + 1].astype(np.int64) if size else None
+                # Half a hash finds candidates as well: a chance meeting fails the verification.
+                prefix = (own[: size - -(-percent * size // 100) + 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 odd = np.packbits(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PARTS) & 1).view(np.int64)
                 rows.append((doc_id, size, digest, prefix, odd))
             yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "prefix", "odd"])
 
     id_type = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {id_type}, size long, digest binary, prefix array<long>, odd array<long>"
+    schema = f"doc_id {id_type}, size long, digest binary, prefix array<int>, odd array<long>"
     return docs.select("doc_id", "text").mapInPandas(sign, schema)
 
 
-def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """Per document, its sorted set of n-grams, each cut to 40 bits to move less data."""
+def _id_cells(ids: Column) -> Column:
+    return F.pmod(F.xxhash64(ids), F.lit(ID_CELLS)).cast("int")
+
+
+def _marked_ids(entries: DataFrame) -> np.ndarray:
+    """Bits for the hash cells of all nodes in ``entries``: a table of fixed size."""
+    marked = np.zeros(ID_CELLS, dtype=bool)
+    marked[entries.select(_id_cells(F.col("node")).alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
+    return np.packbits(marked)
+
+
+def _sets(docs: DataFrame, n: int, marked: np.ndarray) -> DataFrame:
+    """Sorted n-gram sets, each n-gram cut to 40 bits, of documents whose id may be marked.
+
+    Ids that share a cell with a marked one are included; joins on the id drop them later.
+    """
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
-            grams, owner = gram_hashes(list(batch["text"]), n)
-            own = np.split(grams >> np.uint64(24), np.searchsorted(owner, np.arange(1, len(batch))))
-            packed = [np.unique(g).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for g in own]
-            yield pd.DataFrame({"node": batch["doc_id"], "grams": packed})
+        for batch in batches:
+            cell = batch["cell"].to_numpy()
+            for part in _slices(iter([batch[(marked[cell >> 3] >> (7 - (cell & 7))) & 1 == 1]])):
+                grams, owner = gram_hashes(list(part["text"]), n)
+                own = np.split(grams >> np.uint64(24), np.searchsorted(owner, np.arange(1, len(part))))
+                packed = [np.unique(g).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for g in own]
+                yield pd.DataFrame({"node": part["doc_id"], "grams": packed})
 
-    return docs.select("doc_id", "text").mapInPandas(collect_sets, f"node {dict(docs.dtypes)['doc_id']}, grams binary")
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", _id_cells(F.col("doc_id")).alias("cell"))
+    return rows.mapInPandas(collect_sets, f"node {dict(docs.dtypes)['doc_id']}, grams binary")
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -173,20 +193,17 @@ class NgramJoin:
             ).where(F.col("node").isNotNull()),
             f"{work_dir}/nodes",
         )
-        entries = self.nodes.select("node", "size", "odd", F.posexplode("prefix").alias("place", "gram"))
-        counts = entries.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-        shared = counts.where(F.col("least") != F.col("most")).select("gram")
-        #: Prefix n-grams that more than one set has, with where they stand in each.
+        entries = self.nodes.select("node", F.posexplode("prefix").alias("place", "gram"))
+        shared = entries.groupBy("gram").count().where(F.col("count") > 1).select("gram")
         found = materialize(entries.join(shared, "gram"), f"{work_dir}/shared")
         # A text's own rare n-grams come first in its prefix.  The text that others were copied
         # from has the fewest of them, and so most of its prefix is shared.
-        apart = found.groupBy("node").agg((F.count(F.lit(1)) / (F.first("size") * (100 - percent) / 100 + 1)).alias("central"))
-        self.entries = materialize(found.join(apart, "node"), f"{work_dir}/entries")
-        involved = self.entries.select(F.col("node").alias("doc_id")).distinct()
-        self.sets = materialize(
-            _sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), n).dropDuplicates(["node"]),
-            f"{work_dir}/sets",
+        about = found.groupBy("node").count().join(self.nodes, "node").select(
+            "node", "size", "odd", (F.col("count") / F.size("prefix")).alias("central")
         )
+        #: Prefix n-grams that more than one set has, with where they stand in each.
+        self.entries = materialize(found.join(about, "node"), f"{work_dir}/entries")
+        self.sets = materialize(_sets(docs, n, _marked_ids(self.entries)), f"{work_dir}/sets")
 
     def needed(self, a: str, b: str) -> Column:
         """Least intersection of two sets of these sizes that are similar enough."""
