@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.tables import read_table, slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
@@ -151,10 +151,8 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_
 
     def encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = encoding(ranks)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": [_ids(tokenizer, t) for t in part["text"]]})
+        for part in slices(batches):
+            yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": [_ids(tokenizer, t) for t in part["text"]]})
 
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, token_ids binary"
     short = texts.where(F.length("text") <= chunk).mapInPandas(encode_batches, schema)
@@ -164,12 +162,14 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` with ``decoded``: the raw bytes of its ``token_ids``, one token after another."""
 
-    @F.pandas_udf("binary")
-    def to_bytes(ids: pd.Series) -> pd.Series:
+    def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = encoding(ranks)
-        return ids.map(lambda b: tokenizer.decode_bytes(np.frombuffer(b, dtype="<u4").tolist()))
+        for part in slices(batches):
+            ids = (np.frombuffer(b, dtype="<u4").tolist() for b in part["token_ids"])
+            yield part.assign(decoded=[tokenizer.decode_bytes(i) for i in ids])
 
-    return tokens.withColumn("decoded", to_bytes("token_ids"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
+    return tokens.mapInPandas(decode_batches, f"{schema}, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import read_table, remainder_of
+from ledgerloom.llm.tables import read_table, remainder_of, slices
 
 UNKNOWN = "und"
 #: Number of feature weights per language; features share them by hashing.
@@ -25,7 +25,7 @@ SLOTS = 1 << 18
 #: Words in one chain.  Longer texts are several chains, all of them labelled.
 CHAIN = 128
 #: Characters handled at once; memory does not depend on the length of a text.
-SEGMENT = 500_000
+SEGMENT = 200_000
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
@@ -205,7 +205,7 @@ def _segments(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
                 end = end if end > start else start + SEGMENT
             rows.append(row)
             pieces.append(text[start:end])
-            size += end - start
+            size += max(end - start, 6 * CHAIN)  # a short text also takes a whole chain
             start = end
             if size >= SEGMENT:
                 yield rows, pieces
@@ -224,7 +224,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in batches:
+        for batch in slices(batches):
             mass = np.zeros((len(batch), len(names)))
             for rows, pieces in _segments(batch["text"]):
                 np.add.at(mass, (rows, slice(0, -1)), model.language_mass(pieces))

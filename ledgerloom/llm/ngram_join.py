@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from ledgerloom.context import materialize, new_work_dir
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.tables import read_table, slices
 from ledgerloom.operators.components import connected_components
 
 #: Cells of the n-gram frequency table, which is shared by hashing; only the order depends on it.
@@ -67,20 +67,14 @@ def gram_hashes(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray
     return grams[whole], owner[whole]
 
 
-def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.iloc[start : start + rows]
-
-
 def gram_ranks(docs: DataFrame, n: int) -> np.ndarray:
     """How frequent the n-grams of each hash cell are in all texts, as a logarithm in one byte."""
     blocks = 64
 
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(CELLS, dtype=np.int64)
-        for batch in _slices(batches, 5_000):
-            for part in _slices(iter([batch])):
+        for batch in slices(batches, 5_000):
+            for part in slices(iter([batch])):
                 grams, _ = gram_hashes(list(part["text"]), n)
                 cells, times = np.unique(grams % np.uint64(CELLS), return_counts=True)
                 counts[cells.astype(np.int64)] += times
@@ -112,7 +106,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> Dat
     its parts have an odd size, as 64-bit words."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             grams, owner = gram_hashes(list(batch["text"]), n)
             order = np.lexsort((grams, ranks[(grams % np.uint64(CELLS)).astype(np.int64)], owner))
             grams, owner = grams[order], owner[order]
@@ -154,7 +148,7 @@ def _sets(docs: DataFrame, n: int, marked: np.ndarray) -> DataFrame:
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             cell = batch["cell"].to_numpy()
-            for part in _slices(iter([batch[(marked[cell >> 3] >> (7 - (cell & 7))) & 1 == 1]])):
+            for part in slices(iter([batch[(marked[cell >> 3] >> (7 - (cell & 7))) & 1 == 1]])):
                 grams, owner = gram_hashes(list(part["text"]), n)
                 own = np.split(grams >> np.uint64(24), np.searchsorted(owner, np.arange(1, len(part))))
                 packed = [np.unique(g).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for g in own]
