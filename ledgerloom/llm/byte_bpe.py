@@ -9,6 +9,7 @@ between them are encoded independently; their ids, put in order, are those of th
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -172,13 +173,37 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     return tokens.mapInPandas(decode_batches, f"{schema}, decoded binary")
 
 
-def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Per document: number of tokens, and SHA-256 of its ids and of the bytes they decode to."""
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id",
-        F.floor(F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_024) -> DataFrame:
+    """Per document: number of tokens, and SHA-256 of its ids and of the bytes they decode to.
+
+    The same as :func:`encode` followed by :func:`decode`, but a text of one chunk is encoded
+    and decoded in one pass, by one Python worker.
+    """
+
+    def digest(doc_ids: pd.Series, encoded: Iterator[bytes], tokenizer: tiktoken.Encoding) -> pd.DataFrame:
+        rows = []
+        for ids in encoded:
+            decoded = tokenizer.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
+            rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        found.insert(0, "doc_id", doc_ids.to_numpy())
+        return found
+
+    def digest_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoding(ranks)
+        for part in slices(batches):
+            yield digest(part["doc_id"], (_ids(tokenizer, t) for t in part["text"]), tokenizer)
+
+    def digest_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoding(ranks)
+        for part in slices(batches):
+            yield digest(part["doc_id"], part["token_ids"], tokenizer)
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    long = _long_texts(texts.where(F.length("text") > chunk), ranks, chunk, overlap)
+    return texts.where(F.length("text") <= chunk).mapInPandas(digest_texts, schema).unionByName(
+        long.mapInPandas(digest_tokens, schema)
     )
 
 

@@ -15,9 +15,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A corpus table, in a session set up for texts (:func:`use_small_batches`)."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Send texts to Python ``rows`` at a time, in this session.
+
+    Spark's default of 10,000 rows suits numbers; as many texts take hundreds of megabytes of
+    every executor, in the JVM and in each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
     """The rows of ``batches``, few at a time, to bound what a task holds of results."""
     for batch in batches:
