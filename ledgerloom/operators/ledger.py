@@ -173,26 +173,21 @@ def _owned_group_activity(ledger: Ledger, product: DataFrame, start_col: str) ->
     )
     weight = F.col("n_product") * F.col("n_owner") * F.col("n_member")
     return combos.select(
-        *OWNER_COLUMNS, start_col, (weight * F.coalesce(F.col("tx_total"), zero())).alias("activity")
+        *OWNER_COLUMNS, start_col, (weight * F.coalesce("tx_total", F.lit(0))).alias("activity")
     )
 
 
 def overdrawn_checking_accounts(ledger: Ledger) -> DataFrame:
     """Owned checking groups whose balance is strictly below zero, one row per owner."""
-    product = ledger.checking.select(
-        "account_guid", money(F.col("starting_balance")).alias("starting_balance")
-    )
-    g = _owned_group_activity(ledger, product, "starting_balance")
-    return (
-        g.select(*OWNER_COLUMNS, money(F.col("starting_balance") + F.col("activity")).alias("balance"))
-        .where(F.col("balance") < 0)
-    )
+    g = _owned_group_activity(ledger, ledger.checking.select("account_guid", "starting_balance"), "starting_balance")
+    # Fractions of a cent count in the comparison; only the result is rounded.
+    exact = F.col("starting_balance") + F.col("activity")
+    return g.where(exact < 0).select(*OWNER_COLUMNS, money(exact).alias("balance"))
 
 
 def overpaid_loans(ledger: Ledger) -> DataFrame:
     """Owned loan groups whose payments strictly exceed the starting debt."""
-    product = ledger.loans.select("account_guid", money(F.col("starting_debt")).alias("starting_debt"))
-    g = _owned_group_activity(ledger, product, "starting_debt")
+    g = _owned_group_activity(ledger, ledger.loans.select("account_guid", "starting_debt"), "starting_debt")
     return g.where(F.col("activity") > F.col("starting_debt")).select(
         *OWNER_COLUMNS, money(F.col("activity") - F.col("starting_debt")).alias("overpaid_amount")
     )

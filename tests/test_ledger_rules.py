@@ -1,6 +1,7 @@
 """Ledger rules on small hand-made ledgers with exact expected answers."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -259,3 +260,18 @@ def test_sketch_bounds(spark, sf01):
     hh = {r.account_guid: r.est_rows for r in sketches.heavy_hitter_accounts(led).collect()}
     assert all(a in hh for a, c in counts.items() if c >= 0.01 * total)
     assert all(counts[a] >= 0.009 * total and abs(hh[a] - counts[a]) <= 0.001 * total for a in hh)
+
+
+def test_fractions_of_a_cent_decide_before_rounding(spark):
+    amounts = "account_guid string, {} decimal(38,6)"
+    ledger = make_ledger(spark, [("ida", "Ida", "Berg")], [("tiny", "ida"), ("paid", "ida")], [], [], [])
+    ledger = replace(
+        ledger,
+        checking=spark.createDataFrame([("tiny", Decimal("1.000000"))], amounts.format("starting_balance")),
+        loans=spark.createDataFrame([("paid", Decimal("2.000000"))], amounts.format("starting_debt")),
+        transactions=spark.createDataFrame(
+            [("tiny", Decimal("-1.004")), ("paid", Decimal("2.004"))], amounts.format("transaction_amount")
+        ),
+    )
+    assert [(r.account_guid, r.balance) for r in L.overdrawn_checking_accounts(ledger).collect()] == [("tiny", 0)]
+    assert [(r.account_guid, r.overpaid_amount) for r in L.overpaid_loans(ledger).collect()] == [("paid", 0)]
