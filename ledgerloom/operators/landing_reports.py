@@ -9,29 +9,20 @@ from pyspark.sql import functions as F
 def duplicate_file_detection(landing: DataFrame) -> DataFrame:
     """Files whose non-empty content repeats an earlier file byte for byte.
 
-    Files are grouped by a SHA-256 digest of their content, so whole file texts are never
-    shuffled to find groups; candidate copies are then confirmed by comparing their text
-    with the group original's text.  The original is the earliest arrival (least file_id
-    on ties).
+    Two contents are taken as equal when their SHA-256 digests and lengths are, so file texts
+    are read where they lie and never shuffled.  The original is the earliest arrival (least
+    file_id on ties).
     """
     files = landing.where(F.length("content") > 0).select(
-        "file_id", "drop_name", "file_name", "arrived_at", F.sha2("content", 256).alias("digest")
+        "file_id", "drop_name", "file_name", "arrived_at",
+        F.sha2("content", 256).alias("digest"), F.length("content").alias("length"),
     )
-    groups = files.groupBy("digest").agg(
+    groups = files.groupBy("digest", "length").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("original_file_id"),
     ).where(F.col("copies") >= 2)
-    candidates = files.join(groups, "digest").where(F.col("file_id") != F.col("original_file_id"))
-    text = landing.select("file_id", "content")
-    confirmed = (
-        candidates.join(text, "file_id")
-        .join(
-            text.select(F.col("file_id").alias("original_file_id"), F.col("content").alias("original_content")),
-            "original_file_id",
-        )
-        .where(F.col("content") == F.col("original_content"))
-    )
-    return confirmed.select(
+    copies = files.join(groups, ["digest", "length"]).where(F.col("file_id") != F.col("original_file_id"))
+    return copies.select(
         F.col("file_id").cast("bigint"), "drop_name", "file_name",
         F.col("original_file_id").cast("bigint"), F.col("copies").cast("bigint"),
     )

@@ -239,8 +239,8 @@ def load_audit_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected files of a backfill, kept unchanged with their reason."""
-    loader, audit = backfill(spark, folder, "quarantine")
-    return LOAD.quarantine_rejected_files(loader, landing_of(spark, folder), audit, f"{loader.work_dir}/quarantine")
+    loader = _loader(spark, folder, "quarantine")
+    return LOAD.quarantine_rejected_files(loader.stage(landing_of(spark, folder)), f"{loader.work_dir}/quarantine")
 
 
 def _loaded_table(name: str):

@@ -10,7 +10,8 @@ A load runs in three distributed steps:
 2. **Write.**  For each catalog table, the staged records of its ``loaded`` files are
    exploded, typed with static casts and appended in one distributed write.  A file is the
    unit of acceptance: its rows are all written or none are.
-3. **Verify.**  Each table's row count must grow by exactly the records its files read.
+3. **Verify.**  Each write must write exactly the records that its table's files hold.  Rows
+   are counted while they are written, so a load costs the same however large the table is.
 
 The catalog is metadata: it is checked, size-bounded and collected to the driver to build
 one schema per table.  Table rows never pass through the driver.
@@ -43,8 +44,8 @@ MAX_CONCURRENT_WRITES = 8
 
 
 def staged_columns() -> list:
-    """What the staging table keeps per file: the audit fields, the arrival time and, for
-    loaded files only, the conformed records."""
+    """What the staging table keeps per file: the audit fields, the arrival time, the conformed
+    records of a loaded file and the unchanged text of a rejected one."""
     return [
         *FILES.AUDIT_COLUMNS[:5],
         F.coalesce("missing_columns", FILES.empty_strings()).alias("missing_columns"),
@@ -53,6 +54,7 @@ def staged_columns() -> list:
         "rows_written",
         "arrived_at",
         F.when(F.col("status") == "loaded", F.col("values")).alias("values"),
+        F.when(F.col("status") != "loaded", F.col("content")).alias("content"),
         F.when(F.col("status") == "loaded", F.col("table_name")).alias(TARGET),
     ]
 
@@ -127,8 +129,8 @@ class Loader:
             ]
         )
 
-    def write(self, staged: DataFrame) -> list[dict]:
-        """Append every loaded file's rows to its table; returns one check row per table."""
+    def write(self, staged: DataFrame) -> None:
+        """Append every loaded file's rows to its table, and check how many were written."""
         expected = {
             r.table_name: int(r.n)
             for r in staged.where(F.col("status") == "loaded")
@@ -137,20 +139,18 @@ class Loader:
             .collect()
         }
 
-        def write_one(d: TableDef) -> dict:
+        def write_one(d: TableDef) -> None:
             n = expected.get(d.name, 0)
-            before = W.row_count(self.spark, self.database, d.name)
-            if n:
-                W.append_rows(self.typed_rows(staged, d), self.database, d)
-            after = W.row_count(self.spark, self.database, d.name) if n else before
-            ok = after - before == n
-            if not ok:
-                raise RowCountError(f"table {d.name} grew by {after - before} rows instead of {n}")
-            return dict(table_name=d.name, rows_before=before, rows_read=n, rows_after=after, verified=ok)
+            written = W.append_rows(self.typed_rows(staged, d), self.database, d) if n else 0
+            if written != n:
+                raise RowCountError(f"table {d.name} grew by {written} rows instead of {n}")
 
         # Tables are independent, so their writes run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_WRITES, len(self.defs)))) as pool:
-            return list(pool.map(write_one, self.defs))
+            list(pool.map(write_one, self.defs))
+
+    def row_counts(self) -> dict[str, int]:
+        return {d.name: W.row_count(self.spark, self.database, d.name) for d in self.defs}
 
     def load(self, landing: DataFrame) -> DataFrame:
         """Stage, write and return the audit rows of the kept files in ``landing``."""
@@ -211,8 +211,10 @@ def append_twice(loader: Loader, landing: DataFrame, drop_name: str) -> DataFram
     """Append one drop's loaded files twice; row counts per table after each pass."""
     loader.recreate_tables()
     staged = loader.stage(landing.where(F.col("drop_name") == F.lit(drop_name)))
-    once = {c["table_name"]: c["rows_after"] for c in loader.write(staged)}
-    twice = {c["table_name"]: c["rows_after"] for c in loader.write(staged)}
+    loader.write(staged)
+    once = loader.row_counts()
+    loader.write(staged)
+    twice = loader.row_counts()
     return loader.spark.createDataFrame(
         [(d.name, once[d.name], twice[d.name]) for d in loader.defs],
         "table_name string, rows_once bigint, rows_twice bigint",
@@ -241,14 +243,15 @@ def verify_row_counts(loader: Loader, landing: DataFrame, drop_name: str) -> Dat
     )
 
 
-def quarantine_rejected_files(loader: Loader, landing: DataFrame, staged_audit: DataFrame, folder: str) -> DataFrame:
+def quarantine_rejected_files(staged: DataFrame, folder: str) -> DataFrame:
     """Keep every rejected kept file, unchanged, under ``folder/drop_name=../file_name=..``.
 
+    ``staged`` comes from :meth:`Loader.stage`, which holds the texts of rejected files.
+
     Each (drop, file) partition is overwritten on a re-run, so quarantining twice adds no
     duplicates.
     """
-    rejected = staged_audit.where(F.col("status") != "loaded").select("file_id", "status")
-    rows = landing.select("file_id", "drop_name", "file_name", "content").join(rejected, "file_id")
+    rows = staged.where(F.col("status") != "loaded").select("file_id", "drop_name", "file_name", "status", "content")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -256,7 +259,7 @@ def quarantine_rejected_files(loader: Loader, landing: DataFrame, staged_audit:
         .parquet(folder)
     )
     schema = "file_id bigint, status string, content string, drop_name string, file_name string"
-    return loader.spark.read.schema(schema).parquet(folder).select(
+    return staged.sparkSession.read.schema(schema).parquet(folder).select(
         "file_id", "drop_name", "file_name", "status", "content"
     )
 

@@ -7,7 +7,7 @@ declared columns, in catalog order, all nullable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.catalog import TableDef
@@ -47,9 +47,15 @@ def describe_tables(spark: SparkSession, defs: list[TableDef], database: str) ->
     )
 
 
-def append_rows(df: DataFrame, database: str, d: TableDef) -> None:
-    """Append typed rows to a catalog table, binding columns by catalog position."""
-    df.select(*[F.col(f"`{c}`") for c in d.columns]).write.insertInto(qualified(database, d.name))
+def append_rows(df: DataFrame, database: str, d: TableDef) -> int:
+    """Append typed rows to a catalog table, binding columns by catalog position.
+
+    Returns how many rows were written, counted during the write.
+    """
+    written = Observation()
+    rows = df.select(*[F.col(f"`{c}`") for c in d.columns]).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows.write.insertInto(qualified(database, d.name))
+    return written.get.get("rows", 0)
 
 
 def row_count(spark: SparkSession, database: str, table: str) -> int:

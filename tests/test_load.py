@@ -155,6 +155,16 @@ def test_append_twice_and_verify(spark, small):
     assert checks == [(0, "T", 3, 0, 3, True), (1, "T", 2, 3, 5, True), (4, "NOTES", 2, 0, 2, True)]
 
 
+def test_a_table_that_lacks_rows_fails_the_load(spark, small):
+    catalog, landing = small
+    loader = LOAD.Loader.create(spark, catalog, "t_short")
+    loader.recreate_tables()
+    staged = loader.stage(landing.where("drop_name = 'd1'"))
+    with pytest.raises(LOAD.RowCountError, match="table T grew by 5 rows instead of 7"):
+        more = F.when(F.col("table_name") == "T", 1).otherwise(0)
+        loader.write(staged.withColumn("rows_read", F.col("rows_read") + more))
+
+
 def test_recreate_leaves_other_tables_alone(spark, small):
     catalog, _ = small
     loader = LOAD.Loader.create(spark, catalog, "t_recreate")
@@ -171,10 +181,9 @@ def test_recreate_leaves_other_tables_alone(spark, small):
 def test_quarantine_rerun_adds_nothing(spark, small, tmp_path):
     catalog, landing = small
     loader = LOAD.Loader.create(spark, catalog, "t_quarantine")
-    audit = LOAD.load_all_drops(loader, landing)
     folder = f"{loader.work_dir}/quarantine"
-    first = Counter(tuple(r) for r in LOAD.quarantine_rejected_files(loader, landing, audit, folder).collect())
-    second = Counter(tuple(r) for r in LOAD.quarantine_rejected_files(loader, landing, audit, folder).collect())
+    first = Counter(tuple(r) for r in LOAD.quarantine_rejected_files(loader.stage(landing), folder).collect())
+    second = Counter(tuple(r) for r in LOAD.quarantine_rejected_files(loader.stage(landing), folder).collect())
     assert first == second
     contents = {r.file_id: r.content for r in landing.collect()}
     assert all(contents[k[0]] == k[4] for k in first)
