@@ -117,6 +117,30 @@ def test_repeated_passages_go(spark, tmp_path):
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_passages(frame, work_dir=f"{tmp_path}/lines").collect()}
     assert rows[1].removed_lines == 0 and rows[1].text == texts[1][1]
     assert rows[3].text == "clean\ntext" and rows[4].text == ""
-    assert rows[2].removed_lines >= 15 and rows[2].text.startswith("own b") and rows[2].text.endswith("end b")
-    assert rows[None].removed_lines >= 15
+    assert rows[2].removed_lines == 30 and rows[2].text == "own b\nend b"
+    assert rows[None].removed_lines == 30 and rows[None].text == ""
     assert line_dedup.remove_repeated_passages(frame.limit(0), work_dir=f"{tmp_path}/no").count() == 0
+
+
+def test_short_passages_go_whole(spark, tmp_path):
+    # Made-up texts: passages of 2 to 6 lines, each in two documents between lines of their own.
+    texts, expected = [], {}
+    for k in range(40):
+        passage = "\n".join(f"passage {k} line {i}" for i in range(2 + k % 5))
+        texts += [(k, f"top {k}\n{passage}\nend {k}"), (100 + k, f"a {k}\nb {k}\n{passage}\nc {k}")]
+        expected |= {k: texts[-2][1], 100 + k: f"a {k}\nb {k}\nc {k}"}
+    long_line = " ".join(f"word{i}" for i in range(51))
+    others = {
+        200: (f"x\n{long_line}\ny", f"x\n{long_line}\ny"), 201: (f"z\n{long_line}\nv", "z\nv"),
+        202: ("one line", "one line"), 203: ("one line", ""), 204: ("u\none line\nw", "u\none line\nw"),
+        205: ("r\nr\nr", "r\nr\nr"), 206: ("s\ns\ns\ns", "s\ns"),
+        207: ("\n p\n\nq\n\n", "\n p\n\nq\n\n"), 208: ("m\n\n p\nq\n \nn\n", "m\n\nn\n"), 209: ("\n\n p\nq\n", ""),
+        210: ("\n\n", "\n\n"), 211: ("\n\n", "\n\n"),
+    }
+    texts += [(i, text) for i, (text, _) in others.items()]
+    expected |= {i: kept for i, (_, kept) in others.items()}
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    rows = line_dedup.remove_repeated_passages(frame, f"{tmp_path}/short").collect()
+    assert {r.doc_id: r.text for r in rows} == expected
+    assert {r.doc_id: r.removed_lines for r in rows if r.doc_id > 200} == {
+        201: 1, 202: 0, 203: 1, 204: 0, 205: 0, 206: 2, 207: 0, 208: 3, 209: 5, 210: 0, 211: 0}
