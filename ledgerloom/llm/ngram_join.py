@@ -296,15 +296,22 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 80, wo
     return NgramJoin(docs, n, percent, work_dir or new_work_dir(docs.sparkSession, "ngram-join")).components()
 
 
-def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, work_dir: str | None = None) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each near-duplicate group is kept.
 
-    That is the one with the smallest id.  A row without an id stays unless its text is near to
-    one that has an id; of rows that repeat an id and a group, one stays.
+    That is the one with the smallest id; those without an id come last.  A document is an id with a
+    text, so different texts that share an id, or have none, are told apart.  Rows that repeat both
+    are one document, and one of them stays.
     """
-    groups = near_duplicate_components(docs, n, percent)
-    lost = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(lost, docs["doc_id"].eqNullSafe(lost["doc_id"]), "left_anti")
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_components(keyed.select(F.col("_key").alias("doc_id"), "text"), n, percent, work_dir)
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key"))
+    stays = (
+        keyed.select("_key", "doc_id").distinct().join(members, "_key")
+        .groupBy("component_id").agg(first.alias("first")).select(F.col("first._key").alias("_key"))
+    )
+    return keyed.join(stays, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

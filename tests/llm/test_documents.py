@@ -63,6 +63,15 @@ def test_near_duplicates(spark, docs, tmp_path):
     assert ngram_join.near_duplicate_components(docs.limit(0), work_dir=f"{tmp_path}/none").count() == 0
 
 
+def test_texts_with_missing_or_shared_ids_stay(spark, tmp_path):
+    # Made-up rows: copies of document 3 without an id and under the id of another text.
+    clean = [(None, "a text of its own without any id"), (7, "another text that nothing else is near to")]
+    copies = [(None, LONG.upper() + "Y"), (None, LONG + "z"), (7, LONG + "x")]
+    frame = spark.createDataFrame([(3, LONG + "y"), *clean, *copies, clean[1]], "doc_id bigint, text string")
+    stayed = ngram_join.without_near_duplicates(frame, work_dir=f"{tmp_path}/ids").collect()
+    assert sorted(map(tuple, stayed), key=str) == sorted([(3, LONG + "y"), *clean], key=str)
+
+
 def test_near_duplicates_match_brute_force(spark, tmp_path):
     # Made-up near copies: a base text with some words changed, in a group without a centre.
     random = np.random.default_rng(3)
