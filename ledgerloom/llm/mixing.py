@@ -122,7 +122,10 @@ def _placed(sized: DataFrame) -> DataFrame:
 
 
 def _slots(spark: SparkSession, sources: list[Source], block: int, shard_slots: int, seed: int) -> DataFrame:
-    """The mix: ``shard``, ``number`` of the source, ``pass_no``, ``block`` and ``take``, its words.
+    """The mix: ``shard``, ``position`` in it, ``number`` of the source, ``pass_no``, ``block`` and
+    ``take``, its words.
+
+    Positions lie between 0 and 1; each source's blocks are spread evenly over the shard.
 
     Every pass over a source takes its last, shorter block first and then the full blocks as
     permuted; the last slot is cut so that a source gives exactly its target.
@@ -157,7 +160,7 @@ def _slots(spark: SparkSession, sources: list[Source], block: int, shard_slots:
         .withColumn("permuted", place(
             F.greatest(in_pass - has_rest, F.lit(0)), F.greatest("full", F.lit(1)), "number", "pass_no"))
         .select(
-            "shard", "number", "pass_no",
+            "shard", ((F.col("slot") - F.col("first") + 0.5) / F.col("drawn")).alias("position"), "number", "pass_no",
             F.when(F.col("is_rest"), F.col("full")).otherwise(F.col("permuted")).alias("block"),
             F.when(F.col("slot") == F.col("slots") - 1, F.least("cut", F.when(F.col("is_rest"), F.col("rest")).otherwise(block)))
             .otherwise(F.when(F.col("is_rest"), F.col("rest")).otherwise(block)).alias("take"),
@@ -168,8 +171,8 @@ def _slots(spark: SparkSession, sources: list[Source], block: int, shard_slots:
 @dataclass(frozen=True)
 class Mix:
     """``documents``: every row's size and its source's size and target.  ``pieces``: the words
-    that the mix takes, as runs of words of a document (``start``, ``words``) with the shard and
-    the pass over the source that take them."""
+    that the mix takes, as runs of words of a document (``start``, ``words``) with the shard, the
+    position in it and the pass over the source that take them."""
 
     documents: DataFrame
     pieces: DataFrame
@@ -208,34 +211,53 @@ def mix(docs: DataFrame, block: int = 256, shard_slots: int = 65_536, seed: int
     high = F.least(F.col("begin") + F.col("size") - F.col("block") * block, F.lit(block), F.col("take"))
     pieces = (
         runs.join(_slots(spark, sources, block, shard_slots, seed), ["number", "block"])
-        .select("row", "doc_id", "digest", "shard", "pass_no",
+        .select("row", "doc_id", "digest", "shard", "position", "pass_no",
                 (F.col("block") * block + low - F.col("begin")).alias("start"), (high - low).alias("words"))
         .where(F.col("words") > 0)
     )
     return Mix(numbered, pieces)
 
 
-def mixed_texts(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """The mix as documents with the columns of ``docs``.
+def mixed_runs(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """The mix as texts with the columns of ``docs``, ``mix_shard`` and ``mix_position``.
 
-    A document appears once for each pass over its source that takes any of its words, with
-    those words as its text and ``n_chars``, if there is such a column, counted anew.
+    Each row is an unbroken run of a document's words that one shard takes in one pass over the
+    source; where words between were not taken, or went to another shard, a new row begins.
+    Ordered by the two new columns, the rows are the mix.  ``n_chars``, if there is such a column,
+    is counted anew.
     """
-    taken = mix(docs, work_dir=work_dir).pieces.groupBy("row", "doc_id", "digest", "pass_no").agg(
-        F.array_sort(F.collect_list(F.struct("start", "words"))).alias("runs"), F.sum("words").alias("_taken")
-    ).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "runs", "_taken")
+    together = Window.partitionBy("row", "pass_no", "shard").orderBy("start")
+    follows = F.coalesce(F.lag(F.col("start") + F.col("words")).over(together) == F.col("start"), F.lit(False))
+    taken = (
+        mix(docs, work_dir=work_dir).pieces.withColumn("begins", (~follows).cast("int"))
+        .withColumn("run", F.sum("begins").over(together))
+        .groupBy("row", "doc_id", "digest", "pass_no", "shard", "run")
+        .agg(F.min_by("position", "start").alias("position"), F.min("start").alias("start"), F.sum("words").alias("words"))
+        .groupBy("row", "doc_id", "digest").agg(F.collect_list(F.struct("shard", "position", "start", "words")).alias("_runs"))
+        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_runs")
+    )
     texts = docs.withColumn("digest_", F.xxhash64("text")).dropDuplicates(["doc_id", "digest_"])
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    part = F.array_join(F.flatten(F.transform(
-        "runs", lambda r: F.slice(F.col("_words"), (r["start"] + 1).cast("int"), r["words"].cast("int")))), "")
+
+    def run_text(run: Column) -> Column:
+        part = F.array_join(F.slice("_words", (run["start"] + 1).cast("int"), run["words"].cast("int")), "")
+        text = F.when(F.size("_words") == run["words"], F.col("text")).otherwise(F.ltrim(part))
+        return F.struct(run["shard"].alias("shard"), run["position"].alias("position"), text.alias("text"))
+
     mixed = (
         texts.join(taken, texts["doc_id"].eqNullSafe(taken["_id"]) & (texts["digest_"] == taken["_digest"]))
         .withColumn("_words", words)
-        .withColumn("text", F.when(F.size("_words") == F.col("_taken"), F.col("text")).otherwise(F.ltrim(part)))
+        .withColumn("_run", F.explode(F.transform("_runs", run_text)))
+        .withColumn("text", F.col("_run.text"))
     )
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    return mixed.select(*docs.columns, F.col("_run.shard").alias("mix_shard"), F.col("_run.position").alias("mix_position"))
+
+
+def mixed_texts(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`mixed_runs` in the order of the mix, with the columns of ``docs`` only."""
+    return mixed_runs(docs, work_dir).orderBy("mix_shard", "mix_position", "doc_id").select(*docs.columns)
 
 
 def mix_report(docs: DataFrame, work_dir: str | None = None) -> DataFrame:

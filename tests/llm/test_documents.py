@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerloom.llm import byte_bpe, exact_dedup, line_dedup, mixing, ngram_join
 
 LONG = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen " * 3
@@ -107,6 +108,22 @@ def test_mixing(docs, tmp_path):
     assert texts.columns == docs.columns
 
 
+def test_mixed_texts_have_no_gaps(spark, tmp_path):
+    # Made-up documents whose words are numbered, so that a gap shows.
+    sources = [(i, " ".join(map(str, range(2000 + i))), "abc"[i % 3]) for i in range(12)]
+    frame = spark.createDataFrame(sources, "doc_id bigint, text string, source string")
+    rows = mixing.mixed_runs(frame, f"{tmp_path}/runs").collect()
+    runs = [[int(w) for w in r.text.split()] for r in rows]
+    assert all(run == list(range(run[0], run[0] + len(run))) for run in runs)
+    assert abs(sum(map(len, runs)) - 1.5 * sum(2000 + i for i in range(12))) <= 3
+    assert all(r.mix_shard == 0 and 0 < r.mix_position < 1 for r in rows)
+    in_order = [r.text for r in sorted(rows, key=lambda r: (r.mix_shard, r.mix_position, r.doc_id))]
+    assert [r.text for r in mixing.mixed_texts(frame, f"{tmp_path}/order").collect()] == in_order
+    encoded = corpus_pipeline.tokens(spark, spark.createDataFrame(rows), "").collect()
+    places = [(r.doc_id, r.mix_shard, r.mix_position) for r in rows]
+    assert sorted((r.doc_id, r.mix_shard, r.mix_position) for r in encoded) == sorted(places)
+
+
 def test_shares_stop_at_twice_the_size():
     targets = mixing.share_out(np.array([10.0, 100.0, 100.0]), np.array([3.0, 1.0, 2.0]), 315.0, 2.0)
     assert np.allclose(targets, [20, 98 + 1 / 3, 196 + 2 / 3])
