@@ -12,6 +12,7 @@ A NULL text counts as empty.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,9 @@ class DigestIndex:
         )
         # Written before the append, so that no later read mistakes this batch for an earlier one.
         decided = materialize(fresh.unionByName(known), f"{work_dir}/decided")
-        fresh.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self.name)
+        # Partitioned by the bucket's own number, so each bucket gets one file however many partitions there are.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        fresh.select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self.name)
         return rows.join(decided, "digest").select(
             "doc_id",
             "keep_id",
@@ -98,8 +101,22 @@ def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
 
 
+def add_in_batches(docs: DataFrame, index: DigestIndex, batches: int = 2) -> DataFrame:
+    """Deduplicate ``docs`` in batches of rising ``doc_id``, each against the texts of those before.
+
+    Returns the rows of :meth:`DigestIndex.add`, with ``group_size`` counted over all batches.  Rows
+    without an id are in the last batch.  ``doc_id`` must be a number.
+    """
+    bounds = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    # A NULL id is above every bound.
+    batch = sum((F.coalesce(F.col("doc_id") > F.lit(int(b)), F.lit(True)).cast("int") for b in bounds), F.lit(0))
+    found = [index.add(docs.where(batch == k)) for k in range(len(bounds) + 1)]
+    rows = reduce(DataFrame.unionByName, found).drop("group_size")
+    sizes = rows.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
+    return rows.join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicate the whole ``documents`` table into a new digest index."""
-    work_dir = new_work_dir(spark, "exact-dedup")
-    index = DigestIndex(spark, f"{work_dir}/index")
-    return index.add(read_table(spark, folder, "documents"), work_dir)
+    """Deduplicate the whole ``documents`` table into a new digest index, in two batches."""
+    index = DigestIndex(spark, f"{new_work_dir(spark, 'exact-dedup')}/index")
+    return add_in_batches(read_table(spark, folder, "documents"), index)

@@ -44,6 +44,25 @@ def test_exact_dedup(spark, docs, tmp_path):
     assert stayed.columns == docs.columns and stayed.count() == 8
 
 
+def test_batches_equal_one_pass(spark, docs, tmp_path):
+    once = exact_dedup.DigestIndex(spark, f"{tmp_path}/once", buckets=4).add(docs)
+    index = exact_dedup.DigestIndex(spark, f"{tmp_path}/batches", buckets=4)
+    found = exact_dedup.add_in_batches(docs, index, 3)
+    assert sorted(map(str, found.collect())) == sorted(map(str, once.collect()))
+    assert exact_dedup.add_in_batches(docs.limit(0), index).count() == 0
+
+
+def test_each_bucket_gets_one_file(spark, tmp_path):
+    texts = spark.range(2_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    index = exact_dedup.DigestIndex(spark, f"{tmp_path}/index", buckets=4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index.add(texts)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "index").glob("*.parquet"))) == 4
+
+
 @pytest.mark.parametrize("chunk", [7, 50, 65_536])
 def test_bpe_round_trip(docs, chunk):
     ranks = byte_bpe.read_ranks()
