@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,13 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Data
             yield batch.iloc[start : start + rows]
 
 
+def arrow_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same for Arrow batches, whose whole numbers stay exact beside NULLs, unlike in pandas."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def remainder_of(column: str, divisor: int) -> Column:
     """CRC-32 of a column's value written as text, modulo ``divisor``; NULL for NULL."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
