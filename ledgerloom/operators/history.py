@@ -20,11 +20,11 @@ SPAN_FIRST_MONTH = dt.date(2023, 1, 1)
 SPAN_LAST_MONTH = dt.date(2026, 12, 1)
 
 
-def _keyed_groups(product: DataFrame, start_col: str) -> DataFrame:
+def _keyed_groups(product: DataFrame, start_col: str, *more: str) -> DataFrame:
     """Product groups with non-NULL key and start, and their row counts."""
     return (
         product.where(F.col("account_guid").isNotNull() & F.col(start_col).isNotNull())
-        .groupBy("account_guid", start_col)
+        .groupBy("account_guid", start_col, *more)
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
@@ -66,6 +66,51 @@ def balance_as_of(ledger: Ledger, as_of: dt.date) -> DataFrame:
     )
 
 
+def delinquency_aging(ledger: Ledger, as_of: dt.date) -> DataFrame:
+    """Overdrawn checking groups and unpaid loans as of ``as_of``, with how long they have been so.
+
+    ``since`` is, for checking, the first day of the unbroken run of days with a balance below zero that
+    lasts to ``as_of`` (NULL if the balance was never zero or more), and for a loan the day of its last
+    payment (NULL without one).  Transactions are read once and reduced to one row per account and
+    day; the running balance is a window over the days of one account.
+    """
+    amount = F.col("transaction_amount")
+    daily = (
+        _dated(ledger.transactions)
+        .where(F.col("post_date") <= F.lit(as_of))
+        .groupBy("account_guid", "post_date")
+        .agg(F.sum(amount).alias("day_amount"), F.max(amount > 0).alias("paid"))
+    )
+    groups = _keyed_groups(
+        ledger.checking.select(F.lit("checking").alias("product"), "account_guid", L.money(F.col("starting_balance")).alias("start"))
+        .unionByName(ledger.loans.select(F.lit("loan").alias("product"), "account_guid", L.money(F.col("starting_debt")).alias("start"))),
+        "start", "product",
+    )
+    keys = ["product", "account_guid", "start"]
+    days = Window.partitionBy(*keys).orderBy("post_date")
+    moved = F.col("n_rows") * F.coalesce(F.sum("day_amount").over(days), L.zero())
+    lines = groups.join(daily, "account_guid", "left").select(
+        *keys, "post_date", "paid", F.lead("post_date").over(days).alias("next_date"),
+        F.when(F.col("product") == "checking", F.col("start") + moved).otherwise(F.col("start") - moved).alias("value"),
+    )
+    recovered = F.when(F.col("value") >= 0, F.col("post_date"))
+    aged = lines.groupBy(*keys).agg(
+        F.coalesce(F.max_by("value", "post_date"), F.first("value")).alias("value"),
+        F.max(recovered).alias("last_good"), F.max_by("next_date", recovered).alias("after_good"),
+        F.min("post_date").alias("first_day"), F.max(F.when(F.col("paid"), F.col("post_date"))).alias("last_paid"),
+    )
+    overdrawn_since = F.when(F.col("last_good").isNotNull(), F.col("after_good")).when(F.col("start") >= 0, F.col("first_day"))
+    is_checking = F.col("product") == "checking"
+    return (
+        aged.where(F.when(is_checking, F.col("value") < 0).otherwise(F.col("value") > 0))
+        .withColumn("since", F.when(is_checking, overdrawn_since).otherwise(F.col("last_paid")))
+        .select(
+            "product", "account_guid", F.col("start").alias("starting_value"), L.money(F.abs("value")).alias("amount_due"),
+            "since", F.date_diff(F.lit(as_of), "since").alias("days"),
+        )
+    )
+
+
 def monthly_account_activity(ledger: Ledger) -> DataFrame:
     """Per account and month: deposits, withdrawals, net and row count."""
     amt = F.col("transaction_amount")
@@ -337,3 +382,39 @@ SELECT g.account_guid, CAST(g.starting_balance AS DECIMAL(38,2)) AS starting_bal
             WHERE t.account_guid = m.account_guid AND t.month <= m.month) AS DECIMAL(38,2)) AS closing_balance
 FROM g JOIN m ON m.account_guid = g.account_guid
 """
+
+
+def delinquency_aging_sql(as_of: dt.date) -> str:
+    """Each group's history is joined in full, day by day, and searched for the last day at zero or above."""
+    return f"""
+WITH tx AS (
+  SELECT account_guid, post_date, transaction_amount AS amount FROM transactions
+  WHERE transaction_amount IS NOT NULL AND post_date <= DATE '{as_of}'),
+groups AS (
+  SELECT 'checking' AS product, account_guid, starting_balance AS start, count(*) AS n, 1 AS sign FROM checking
+  WHERE account_guid IS NOT NULL AND starting_balance IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'loan', account_guid, starting_debt, count(*), -1 FROM loans
+  WHERE account_guid IS NOT NULL AND starting_debt IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT g.*, t.post_date,
+         start + sign * n * sum(sum(t.amount)) OVER (PARTITION BY product, g.account_guid, start ORDER BY t.post_date) AS value
+  FROM groups g JOIN tx t ON t.account_guid = g.account_guid
+  GROUP BY product, g.account_guid, start, n, sign, t.post_date),
+due AS (
+  SELECT g.product, g.account_guid, g.start,
+         g.start + g.sign * g.n * coalesce((SELECT sum(amount) FROM tx t WHERE t.account_guid = g.account_guid), 0) AS value
+  FROM groups g),
+good AS (SELECT product, account_guid, start, max(post_date) AS day FROM days WHERE value >= 0 GROUP BY ALL),
+run AS (
+  SELECT d.product, d.account_guid, d.start, min(d.post_date) AS since
+  FROM days d LEFT JOIN good g USING (product, account_guid, start)
+  WHERE (g.day IS NULL AND d.start >= 0) OR d.post_date > g.day GROUP BY ALL),
+aged AS (
+  SELECT due.*, CASE WHEN product = 'checking' THEN run.since
+                     ELSE (SELECT max(post_date) FROM tx t WHERE t.account_guid = due.account_guid AND amount > 0) END AS since
+  FROM due LEFT JOIN run USING (product, account_guid, start))
+SELECT product, account_guid, start AS starting_value, CAST(abs(value) AS DECIMAL(38,2)) AS amount_due, since,
+       CAST(date_diff('day', since, DATE '{as_of}') AS INTEGER) AS days
+FROM aged WHERE (product = 'checking' AND value < 0) OR (product = 'loan' AND value > 0)
+"""

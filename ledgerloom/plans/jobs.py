@@ -8,7 +8,7 @@ DataFrames over what they wrote.
 
 Parameterised queries use these defaults: a drop is the first drop of the landing area by
 name, a single file is the first kept file by id, ``balance_as_of`` uses
-:data:`BALANCE_AS_OF_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
+:data:`BALANCE_AS_OF_DATE`, ``delinquency_aging`` :data:`AGING_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
 after :data:`LATE_HOURS` hours.
 """
 
@@ -19,17 +19,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.context import new_work_dir, spread
+from ledgerloom.context import materialize, new_work_dir, spread
 from ledgerloom.functions.types import is_valid_resolved_type
 from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
-from ledgerloom.operators import history, households, ledger, landing_reports, positions, report, sketches
+from ledgerloom.operators import catalog_draft, history, households, ledger, landing_reports, positions, report, sketches
 from ledgerloom.plans import load as LOAD
+from ledgerloom.plans import salvage
 from ledgerloom.sources import catalog as CATALOG_SOURCE
 from ledgerloom.sources import landing as LANDING
 from ledgerloom.sources.tables import Ledger, ledger_from_catalog_tables, read_ledger
 
 BALANCE_AS_OF_DATE = dt.date(2025, 6, 30)
+AGING_DATE = dt.date(2026, 12, 31)
 TOP_K = 100
 LATE_HOURS = 24
 
@@ -275,6 +277,28 @@ def ledger_report_after_drops_job(spark: SparkSession, folder: str) -> DataFrame
     return report.ledger_report(extended)
 
 
+def salvage_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every drop, then load the good records of the rejected files; returns the bad records."""
+    loader = LOAD.Loader.create(spark, catalog_of(spark, folder), "salvage")
+    loader.recreate_tables()
+    staged = loader.stage(landing_of(spark, folder))
+    loader.write(staged)
+    # The staging table keeps the text of rejected files only.
+    rejected = staged.where(F.col("status").isin("invalid_values", "unreadable")).select(*LANDING.LANDING_COLUMNS)
+    return salvage.salvage_rejected_files(loader, rejected, f"{loader.work_dir}/salvage")
+
+
+def draft_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A column catalog drafted from all received files, also written as a catalog file."""
+    work_dir = new_work_dir(spark, "catalog-draft")
+    # Without a catalog every file's table is unknown, and all are looked at.
+    tables = spark.createDataFrame([], "table_name string, columns array<string>, types array<string>")
+    parsed = LANDING.parse_files(LANDING.discover_files(spread(landing_of(spark, folder)), tables))
+    draft = materialize(catalog_draft.draft_catalog(parsed, work_dir), f"{work_dir}/draft")
+    catalog_draft.write_catalog_file(draft, f"{work_dir}/catalog.csv")
+    return draft
+
+
 # -- ledger -------------------------------------------------------------------------------------------
 
 
@@ -321,6 +345,11 @@ def balance_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.balance_as_of(read_ledger(spark, folder), BALANCE_AS_OF_DATE)
 
 
+def delinquency_aging_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdrawn checking accounts and unpaid loans with how long they have been so."""
+    return history.delinquency_aging(read_ledger(spark, folder), AGING_DATE)
+
+
 def top_accounts_by_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """The most active accounts, ranked."""
     return sketches.top_accounts_by_activity(read_ledger(spark, folder), TOP_K)

@@ -1,12 +1,13 @@
 """Folders of CSV files as landing rows, and a catalog file as catalog rows.
 
-Spark's executors read the files, so the folders can be in any store that Spark reads.  Files
-whose names start with ``_`` or ``.`` are hidden from Spark and left out.
+Spark's executors read the files, so the folders can be in any store that Spark reads.  Spark hides
+files whose names start with ``_`` or ``.``.  A load must not miss them, so they are read
+through a view that gives each of them another name.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +15,56 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.catalog import CATALOG_FILE_NAME, catalog_from_files
 from ledgerloom.sources.landing import LANDING_COLUMNS
 
+FILES = "path string, content binary"
+
+
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # The DataFrame source for whole files leaves out empty ones, which a load must report.
+    return spark.createDataFrame(spark.sparkContext.binaryFiles(",".join(paths)), FILES)
+
+
+def _hidden_files(spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    """CSV files directly in ``folders`` that Spark does not list; only their names pass through here."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = []
+    for folder in folders:
+        path = hadoop.Path(folder)
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for file in store.globStatus(hadoop.Path(path, "[_.]*")) or []:
+            if file.getPath().getName().lower().endswith(".csv") and file.isFile():
+                found.append((file.getPath().toString(), file.getPath().toUri().toString(), file.getLen()))
+    if not found:
+        return None
+    view = f"hidden-{uuid.uuid4().hex[:12]}"
+    shown = {f"viewfs://{view}/{k}.csv": path for k, (path, _, size) in enumerate(found) if size}
+    rows = spark.createDataFrame([(path, b"") for path, _, size in found if not size], FILES)
+    if shown:
+        links = {f"fs.viewfs.mounttable.{view}.link./{k}.csv": uri for k, (_, uri, size) in enumerate(found) if size}
+        names = spark.createDataFrame(list(shown.items()), "shown string, own_path string")
+        read = spark.read.format("binaryFile").options(**links).load(list(shown)).select(F.col("path").alias("shown"), "content")
+        rows = rows.unionByName(read.join(names, "shown").select(F.col("own_path").alias("path"), "content"))
+    return rows
+
 
 def read_csv_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     """One landing row per file directly in ``folders``, zero-length ones included.
 
     ``drop_name`` is the folder as given and ``content`` the file's text as UTF-8;
     ``arrived_at`` is NULL.  ``file_id`` is a hash of the path, so it is the same whenever the
-    file is read.
+    file is read.  Of the files that Spark hides, only those named ``.csv`` are read.  A folder given
+    twice is read once.
     """
-    context = spark.sparkContext
-    parts = []
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    given = {}
     for folder in folders:
-        # The DataFrame source for whole files leaves out empty ones, which a load must report.
-        files = spark.createDataFrame(context.binaryFiles(folder), "path string, content binary")
-        parts.append(files.withColumn("drop_name", F.lit(folder.rstrip("/"))))
-    return reduce(DataFrame.unionByName, parts).select(
+        path = hadoop.Path(folder)
+        given.setdefault(path.getFileSystem(conf).makeQualified(path).toString(), folder.rstrip("/"))
+    files = _whole_files(spark, list(given))
+    hidden = _hidden_files(spark, list(given))
+    files = files if hidden is None else files.unionByName(hidden)
+    names = spark.createDataFrame(list(given.items()), "parent string, drop_name string")
+    # The folders come from the driver's own list, so they can be sent to every task.
+    return files.withColumn("parent", F.regexp_replace("path", r"/[^/]*\z", "")).join(F.broadcast(names), "parent").select(
         F.xxhash64("path").alias("file_id"),
         "drop_name",
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
@@ -38,6 +74,7 @@ def read_csv_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """The column catalog in the CSV file at ``path``."""
-    file = read_csv_folders(spark, [path]).withColumn("file_name", F.lit(CATALOG_FILE_NAME))
+    """The column catalog in the CSV file at ``path``, or in the one file of the folder ``path``."""
+    file = _whole_files(spark, [path]).select(
+        F.lit(0).alias("file_id"), F.lit(CATALOG_FILE_NAME).alias("file_name"), F.decode("content", "UTF-8").alias("content"))
     return catalog_from_files(file).drop("file_id")

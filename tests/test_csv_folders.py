@@ -53,6 +53,18 @@ def test_files_and_catalog_are_read_whole(spark, landing):
     assert len(catalog) == 14 and catalog[8]["data_type"] == "numeric(38,2)"
 
 
+def test_hidden_and_empty_files_are_read(spark, tmp_path):
+    files = {"_a.csv": "A\n1\n", ".b.CSV": "B\n", "_none.csv": "", "c.csv": "", "_log.txt": "no table"}
+    for folder in ("x", "y y"):
+        (tmp_path / folder / "below").mkdir(parents=True)
+        (tmp_path / folder / "below" / "d.csv").write_text("D")
+        for name, text in files.items():
+            (tmp_path / folder / name).write_text(text)
+    rows = read_csv_folders(spark, [f"{tmp_path}/x", f"{tmp_path}/y y/", f"{tmp_path}/x"]).collect()
+    want = {(f"{tmp_path}/{folder}", n, t) for folder in ("x", "y y") for n, t in files.items() if n != "_log.txt"}
+    assert len(rows) == len(want) and {(r.drop_name, r.file_name, r.content) for r in rows} == want
+
+
 def test_load_then_report(spark, landing):
     store = f"{landing}/store"
     folders = [f"{landing}/one", f"{landing}/two"]
