@@ -2,8 +2,9 @@
 
 Many weak voters, each a word list or a pattern, look at every document.  A generative model
 of the votes on all documents estimates how often each voter fires on toxic and on clean text,
-and how strongly voters repeat one another; the few known labels tell which class is which.  Its posterior probabilities are the
-targets of a linear classifier over words, which then scores every text.
+and how strongly voters repeat one another; the few known labels tell which class is which.  Its
+posterior probabilities are the targets of a linear classifier over words and word stems, which then
+scores every text.  Stems let it know forms of an insult that no labelled document has.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import read_table, remainder_of
+from ledgerloom.llm.tables import arrow_slices, read_table, remainder_of
 
 #: Common insults and slurs on character in the languages of web corpora, by theme.
 LEXICONS = {
@@ -34,6 +37,8 @@ LEXICONS = {
 #: An insult aimed at the reader, and orders to be silent or gone.
 AIMED = re.compile(r"\byou(?:'re| are)? (?:an? |such an? |all )?(\w+)")
 DISMISSALS = ("shut up", "get lost", "go to hell", "drop dead")
+#: Lengths of the beginnings of words that stand for all words that begin so.
+STEMS = (3, 4, 5, 6)
 #: Voters whose word lists are learned from labelled documents.
 LEARNED = 4
 PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#%&$@~^_=+-…«»“”‘’¿¡"
@@ -42,10 +47,15 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#%&$@~^_=+-…«»“”‘’¿¡"
 THEMES = {word: f"#{theme}" for theme, words in LEXICONS.items() for word in words.split()}
 
 
-def features_of(text: str | None) -> set[str]:
-    """What the classifier sees: a text's words, and the themes of the insults among them."""
+def stems_of(words: set[str]) -> set[str]:
+    """The stems of words, each marked as such by a star."""
+    return {f"{w[:n]}*" for n in STEMS for w in words if len(w) > n}
+
+
+def features_of(text: str | None, stems: frozenset[str] = frozenset()) -> set[str]:
+    """What the classifier sees: a text's words, the themes of the insults among them, and those of ``stems`` it has."""
     words = words_of(text)
-    return words | {THEMES[w] for w in THEMES.keys() & words}
+    return words | {THEMES[w] for w in THEMES.keys() & words} | (stems_of(words) & stems if stems else set())
 
 
 def words_of(text: str | None) -> set[str]:
@@ -64,6 +74,7 @@ class Voters:
 
     def vote(self, text: str | None) -> int:
         words = words_of(text)
+        words |= stems_of(words)
         votes = sum(1 << i for i, lexicon in enumerate(self.lists) if not lexicon.isdisjoint(words))
         if text:
             lower = text.lower()
@@ -74,10 +85,10 @@ class Voters:
         return votes
 
 
-def learn_words(labelled: DataFrame, top: int = 200) -> list[str]:
-    """Words over-represented in toxic documents, the most telling first, at most ``top``.
+def learn_words(labelled: DataFrame, top: int = 1_000) -> list[str]:
+    """Words and stems over-represented in toxic documents, the most telling first, at most ``top``.
 
-    ``labelled`` has ``text`` and ``toxic``.  Every labelled document counts.  A word needs
+    ``labelled`` has ``text`` and ``toxic``.  Every labelled document counts.  A word or stem needs
     five toxic documents and a share among them ten times its share among clean ones.
     """
 
@@ -85,7 +96,8 @@ def learn_words(labelled: DataFrame, top: int = 200) -> list[str]:
         for batch in batches:
             counts = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                counts[int(toxic)].update(words_of(text))
+                words = words_of(text)
+                counts[int(toxic)].update(words | stems_of(words))
             yield pd.DataFrame(
                 [(w, int(toxic), n) for toxic, c in counts.items() for w, n in c.items()], columns=["word", "toxic", "n"]
             )
@@ -179,17 +191,22 @@ class ToxicityModel:
     bias: float
     weights: dict[str, float]
 
+    @cached_property
+    def stems(self) -> frozenset[str]:
+        return frozenset(w for w in self.weights if w.endswith("*"))
+
     def score(self, text: str | None) -> float:
-        total = self.bias + sum(self.weights[w] for w in self.weights.keys() & features_of(text))
+        total = self.bias + sum(self.weights[w] for w in self.weights.keys() & features_of(text, self.stems))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, sample_rows: int = 16_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 12_000, sample_rows: int = 8_000) -> ToxicityModel:
     """Fit the whole chain on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``labelled_rows`` labels are used, those whose ids hash lowest.  The votes on all
-    rows of ``docs`` shape the label model.  The classifier is fitted on a random sample of
-    about ``sample_rows`` documents.
+    rows of ``docs`` shape the label model.  The classifier is fitted on all documents with such a
+    label and on a random draw of about ``sample_rows`` others, so it knows as many labels on any
+    amount of data.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")
@@ -210,18 +227,19 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, sample_
     posterior = fit_label_model(counts, len(voters)) if counts else {}
 
     # The draw depends on the document alone, so reruns choose the same sample.
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    share = sample_rows / max(sum(counts.values()), 1)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52))
+    below = int(min(sample_rows / max(sum(counts.values()), 1), 1) * (1 << 52))
+    stems = frozenset(w for w in learned if w.endswith("*"))
 
     def reduce_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
                 "votes": [voters.vote(t) for t in batch["text"]],
                 "toxic": batch["toxic"].astype("Int32"),
-                "features": [" ".join(sorted(features_of(t))) for t in batch["text"]],
+                "features": [" ".join(sorted(features_of(t, stems))) for t in batch["text"]],
             })
 
-    drawn = docs.where(draw < share).join(known, "doc_id", "left").select("text", "toxic")
+    drawn = docs.join(known, "doc_id", "left").where(F.col("toxic").isNotNull() | (draw < below)).select("text", "toxic")
     rows = drawn.mapInPandas(reduce_texts, "votes long, toxic int, features string").collect()
     rows.sort(key=lambda r: r["features"])
     targets = np.array([posterior[r["votes"], r["toxic"]] for r in rows])
@@ -234,12 +252,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A NULL text or one without words gets the score of a document on which nothing is said.
     """
 
-    def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [model.score(t) for t in batch["text"]]})
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow_slices(batches):
+            scores = pa.array([model.score(t) for t in batch["text"].to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], names=["doc_id", "score"])
 
-    rows = docs.select("doc_id", "text")
-    return rows.mapInPandas(score_batches, f"doc_id {dict(rows.dtypes)['doc_id']}, score double")
+    return docs.select("doc_id", "text").mapInArrow(score_batches, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
