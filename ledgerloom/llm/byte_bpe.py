@@ -17,12 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import read_table, slices
+from ledgerloom.llm.tables import arrow_slices, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
@@ -150,27 +151,29 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks)
-        for part in slices(batches):
-            yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": [_ids(tokenizer, t) for t in part["text"]]})
+        for part in arrow_slices(batches):
+            ids = pa.array([_ids(tokenizer, t) for t in part["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "token_ids"])
 
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, token_ids binary"
-    short = texts.where(F.length("text") <= chunk).mapInPandas(encode_batches, schema)
+    short = texts.where(F.length("text") <= chunk).mapInArrow(encode_batches, schema)
     return short.unionByName(_long_texts(texts.where(F.length("text") > chunk), ranks, chunk, overlap))
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` with ``decoded``: the raw bytes of its ``token_ids``, one token after another."""
 
-    def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks)
-        for part in slices(batches):
-            ids = (np.frombuffer(b, dtype="<u4").tolist() for b in part["token_ids"])
-            yield part.assign(decoded=[tokenizer.decode_bytes(i) for i in ids])
+        for part in arrow_slices(batches):
+            ids = (np.frombuffer(b, dtype="<u4").tolist() for b in part["token_ids"].to_pylist())
+            decoded = pa.array([tokenizer.decode_bytes(i) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInPandas(decode_batches, f"{schema}, decoded binary")
+    return tokens.mapInArrow(decode_batches, f"{schema}, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_024) -> DataFrame:
@@ -180,30 +183,31 @@ def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: i
     and decoded in one pass, by one Python worker.
     """
 
-    def digest(doc_ids: pd.Series, encoded: Iterator[bytes], tokenizer: tiktoken.Encoding) -> pd.DataFrame:
-        rows = []
+    def digest(doc_ids: pa.Array, encoded: Iterator[bytes], tokenizer: tiktoken.Encoding) -> pa.RecordBatch:
+        sizes, of_ids, of_text = [], [], []
         for ids in encoded:
             decoded = tokenizer.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
-            rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-        found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-        found.insert(0, "doc_id", doc_ids.to_numpy())
-        return found
+            sizes.append(len(ids) // 4)
+            of_ids.append(hashlib.sha256(ids).hexdigest())
+            of_text.append(hashlib.sha256(decoded).hexdigest())
+        found = [pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+        return pa.RecordBatch.from_arrays([doc_ids, *found], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    def digest_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks)
-        for part in slices(batches):
-            yield digest(part["doc_id"], (_ids(tokenizer, t) for t in part["text"]), tokenizer)
+        for part in arrow_slices(batches):
+            yield digest(part["doc_id"], (_ids(tokenizer, t) for t in part["text"].to_pylist()), tokenizer)
 
-    def digest_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks)
-        for part in slices(batches):
-            yield digest(part["doc_id"], part["token_ids"], tokenizer)
+        for part in arrow_slices(batches):
+            yield digest(part["doc_id"], part["token_ids"].to_pylist(), tokenizer)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     long = _long_texts(texts.where(F.length("text") > chunk), ranks, chunk, overlap)
-    return texts.where(F.length("text") <= chunk).mapInPandas(digest_texts, schema).unionByName(
-        long.mapInPandas(digest_tokens, schema)
+    return texts.where(F.length("text") <= chunk).mapInArrow(digest_texts, schema).unionByName(
+        long.mapInArrow(digest_tokens, schema)
     )
 
 

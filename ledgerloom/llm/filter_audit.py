@@ -7,8 +7,7 @@ smallest id seen there.
 
 The texts are read once.  Each task first puts its own texts in a trie; whatever is not the smallest
 there is a duplicate for certain, so a text with very many copies leaves a task once.  The rest are
-dealt out by ranges of text, cut at prefixes as long as the texts' distribution needs, and every range
-gets a trie of its own.
+dealt out by ranges of text, cut where the texts lie dense, and every range gets tries of its own.
 
 Each document is then a mask of the filters that it fails.  Masks are counted, and all orders are worked
 out from the counts.
@@ -157,8 +156,9 @@ def failed_by_document(docs: DataFrame, work_dir: str, trie_chars: int = TRIE_CH
         F.coalesce("text", F.lit("")).alias("text"),
     )
     first = materialize(rows.mapInArrow(read_texts, MARKED), f"{work_dir}/read")
-    # Spark cuts the ranges where a sample of these keys lies dense; a long common beginning is cut by the digest.
-    keys = [F.left("text", F.lit(1_000)), F.xxhash64("text")]
+    # Spark cuts the ranges where a sample of these keys lies dense.  Sampled keys go to the driver, so they are short:
+    # texts that share a longer beginning are cut apart by their digests.
+    keys = [F.left("text", F.lit(24)), F.xxhash64("text")]
     ranged = (
         first.where("text is not null").repartitionByRange(*keys).sortWithinPartitions(*keys)
         .select("doc_id", "part", "failed", "text", keys[1].alias("range_key"))

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import read_table, remainder_of, slices
+from ledgerloom.llm.tables import arrow_slices, read_table, remainder_of
 
 UNKNOWN = "und"
 #: Number of feature weights per language; features share them by hashing.
@@ -182,18 +183,27 @@ def fit(texts: list[str], languages: list[str], steps: int = 25, penalty: float
     return model
 
 
-def fit_on(docs: DataFrame, sample_rows: int = 600) -> LanguageModel:
-    """Fit on a random sample of about ``sample_rows`` rows of ``docs`` with text and ``lang``.
+def fit_on(docs: DataFrame, sample_rows: int = 150) -> LanguageModel:
+    """Fit on at most ``sample_rows`` distinct texts of each ``lang`` in ``docs``.
 
-    The draw depends on the text alone, so reruns choose the same sample.
+    They are those whose hashes are lowest, so reruns choose the same sample, and a text with many
+    copies counts once.  Without any known language, every document will be ``und``.
     """
     known = docs.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = sorted(known.where(draw < sample_rows / max(known.count(), 1)).collect())
+    hashed = known.select("lang", F.xxhash64("text").alias("hash"))
+    # A small sketch per language tells which hashes are among its lowest, without sorting any texts.
+    sizes = {r["lang"]: r["texts"] for r in hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
+    if not sizes:
+        return fit([], [])
+    span = (1 << 63) - 1
+    below = reduce(lambda rest, lang: F.when(F.col("lang") == lang, int(-span + 2 * span * min(1.5 * sample_rows / sizes[lang], 1))).otherwise(rest), sizes, F.lit(span))
+    drawn = known.where(F.xxhash64("text") <= below).distinct()
+    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    rows = sorted(ranked.where(F.col("place") <= sample_rows).select("text", "lang").collect())
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def _segments(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
+def _segments(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Rows and pieces of texts, at most about ``SEGMENT`` characters at a time, cut at spaces."""
     rows, pieces, size = [], [], 0
     for row, text in enumerate(texts):
@@ -222,20 +232,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     rest = docs.drop("lang_pred", "score")
 
-    def identify_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def identify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in slices(batches):
-            mass = np.zeros((len(batch), len(names)))
-            for rows, pieces in _segments(batch["text"]):
+        for batch in arrow_slices(batches):
+            texts = batch["text"].to_pylist()
+            mass = np.zeros((len(texts), len(names)))
+            for rows, pieces in _segments(texts) if model.languages else ():
                 np.add.at(mass, (rows, slice(0, -1)), model.language_mass(pieces))
-            lettered = [bool(t) and any(map(str.isalpha, t)) for t in batch["text"]]
+            lettered = [bool(t) and any(map(str.isalpha, t)) for t in texts]
             mass[~np.array(lettered, dtype=bool)] = 0
             total = mass.sum(axis=1)
             best = np.where(total > 0, mass.argmax(axis=1), len(names) - 1)
-            yield batch.assign(lang_pred=names[best], score=mass.max(axis=1) / np.maximum(total, 1e-9))
+            found = [pa.array(names[best], pa.string()), pa.array(mass.max(axis=1) / np.maximum(total, 1e-9), pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "lang_pred", "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return rest.mapInPandas(identify_batches, f"{schema}, lang_pred string, score double")
+    return rest.mapInArrow(identify_batches, f"{schema}, lang_pred string, score double")
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ledgerloom.llm import language_id, token_files, top_k, toxicity, warc_fixity
+from ledgerloom.llm import byte_bpe, language_id, token_files, top_k, toxicity, warc_fixity
 from ledgerloom.llm.tables import read_table
 
 
@@ -55,11 +55,38 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows) and rows[1].score == 0
 
 
+def test_ids_stay_exact_and_no_language_is_no_error(spark):
+    ids = [(1 << 60) + 1, None, 7]
+    docs = spark.createDataFrame([(i, "some words", None) for i in ids], "doc_id bigint, text string, lang string")
+    rows = language_id.identify_documents(docs).collect()
+    assert {r.doc_id for r in rows} == set(ids) and {(r.lang_pred, r.score) for r in rows} == {("und", 0.0)}
+    labels = spark.createDataFrame([(7, 1), (8, None)], "doc_id bigint, toxic int")
+    assert {r.doc_id for r in toxicity.score_documents(docs, labels).collect()} == set(ids)
+    assert {r.doc_id for r in byte_bpe.token_digests(docs, byte_bpe.read_ranks()).collect()} == set(ids)
+    assert language_id.identify_documents(docs.limit(0)).count() == 0
+    assert toxicity.score_documents(docs.limit(0), labels).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [(i, "the cat and the dog sat here", "en") for i in range(3000)] + [(5000 + i, f"kissa ja koira istuvat {i}", "fi") for i in range(6)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    assert language_id.fit_on(docs).languages == ["en", "fi"]
+
+
+def test_stems_know_unseen_forms(spark):
+    # Made-up insults: the labelled texts have other endings than the text that is scored.
+    texts = [(i, f"plain words number{i} " + (f"blorgh{chr(97 + i % 20)} x" if i % 4 == 0 else "x")) for i in range(400)]
+    docs = spark.createDataFrame([*texts, (1000, "blorghzzz plain")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_documents(docs, labels).collect()}
+    assert found[1000] == 1 and found[1] == 0
+
+
 def test_toxicity_of_unseen_documents(spark, sf01):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     rows = toxicity.score_documents(docs, labels).join(labels, "doc_id").where("toxic is not null").collect()
     toxic = [r for r in rows if r.toxic == 1]
-    assert np.mean([r.predicted for r in toxic]) > 0.6
+    assert np.mean([r.predicted for r in toxic]) > 0.7
     assert np.mean([r.predicted for r in rows if r.toxic == 0]) < 0.01
 
 
