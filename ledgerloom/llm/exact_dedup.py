@@ -92,13 +92,14 @@ class DigestIndex:
 
 def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see :meth:`DigestIndex.add`."""
-    stays = index.add(docs).where("kept").select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"))
-    marked = docs.withColumn("_digest", text_digest())
-    return (
-        marked.join(stays, marked["doc_id"].eqNullSafe(stays["_id"]) & (marked["_digest"] == stays["_digest"]), "left_semi")
-        .dropDuplicates(["doc_id", "_digest"])
-        .drop("_digest")
-    )
+    def key(digest: Column) -> Column:
+        return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+
+    stays = index.add(docs).where("kept").select(key(F.unhex("text_sha256")).alias("key"))
+    # The whole row is one column, so no name of the caller's can clash.  Repeats go first: the join then
+    # finds the texts dealt out by key already, and they are shuffled once.
+    keyed = docs.select(key(text_digest()).alias("key"), F.struct(*docs.columns).alias("row"))
+    return keyed.dropDuplicates(["key"]).join(stays, "key", "left_semi").select("row.*")
 
 
 def add_in_batches(docs: DataFrame, index: DigestIndex, batches: int = 2) -> DataFrame:

@@ -189,7 +189,7 @@ def mix(docs: DataFrame, block: int = 256, shard_slots: int = 65_536, seed: int
     work_dir = work_dir or new_work_dir(spark, "mixing")
     sized = materialize(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("digest"),
+            F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("doc_id", "text").alias("digest"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         f"{work_dir}/sizes",
@@ -224,7 +224,7 @@ def mixed_runs(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
     Each row is an unbroken run of a document's words that one shard takes in one pass over the
     source; where words between were not taken, or went to another shard, a new row begins.
     Ordered by the two new columns, the rows are the mix.  ``n_chars``, if there is such a column,
-    is counted anew.
+    is counted anew.  Columns of ``docs`` named like the two new ones are replaced.
     """
     together = Window.partitionBy("row", "pass_no", "shard").orderBy("start")
     follows = F.coalesce(F.lag(F.col("start") + F.col("words")).over(together) == F.col("start"), F.lit(False))
@@ -233,26 +233,27 @@ def mixed_runs(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
         .withColumn("run", F.sum("begins").over(together))
         .groupBy("row", "doc_id", "digest", "pass_no", "shard", "run")
         .agg(F.min_by("position", "start").alias("position"), F.min("start").alias("start"), F.sum("words").alias("words"))
-        .groupBy("row", "doc_id", "digest").agg(F.collect_list(F.struct("shard", "position", "start", "words")).alias("_runs"))
-        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_runs")
+        .groupBy("row", "digest").agg(F.collect_list(F.struct("shard", "position", "start", "words")).alias("runs"))
     )
-    texts = docs.withColumn("digest_", F.xxhash64("text")).dropDuplicates(["doc_id", "digest_"])
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    # The whole row is one column, so no name of the caller's can clash.  Repeats go first: the join then finds the
+    # texts dealt out by digest already, and they are shuffled once.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("digest"), F.struct(*docs.columns).alias("doc")).dropDuplicates(["digest"])
+    words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
 
     def run_text(run: Column) -> Column:
-        part = F.array_join(F.slice("_words", (run["start"] + 1).cast("int"), run["words"].cast("int")), "")
-        text = F.when(F.size("_words") == run["words"], F.col("text")).otherwise(F.ltrim(part))
+        part = F.array_join(F.slice("words", (run["start"] + 1).cast("int"), run["words"].cast("int")), "")
+        text = F.when(F.size("words") == run["words"], F.col("doc.text")).otherwise(F.ltrim(part))
         return F.struct(run["shard"].alias("shard"), run["position"].alias("position"), text.alias("text"))
 
     mixed = (
-        texts.join(taken, texts["doc_id"].eqNullSafe(taken["_id"]) & (texts["digest_"] == taken["_digest"]))
-        .withColumn("_words", words)
-        .withColumn("_run", F.explode(F.transform("_runs", run_text)))
-        .withColumn("text", F.col("_run.text"))
+        texts.join(taken, "digest").withColumn("words", words).select("doc", F.explode(F.transform("runs", run_text)).alias("run"))
     )
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns, F.col("_run.shard").alias("mix_shard"), F.col("_run.position").alias("mix_position"))
+    anew = {"text": F.col("run.text"), "n_chars": F.length("run.text")}
+    columns = [
+        anew[name].cast(docs.schema[name].dataType).alias(name) if name in anew else F.col("doc")[name].alias(name)
+        for name in docs.columns if name not in ("mix_shard", "mix_position")
+    ]
+    return mixed.select(*columns, F.col("run.shard").alias("mix_shard"), F.col("run.position").alias("mix_position"))
 
 
 def mixed_texts(docs: DataFrame, work_dir: str | None = None) -> DataFrame:

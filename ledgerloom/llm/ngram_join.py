@@ -1,7 +1,8 @@
 """Near duplicates: an exact self-join of documents on the Jaccard similarity of word n-grams.
 
-A document is the set of its n-grams.  Each set is ordered rare n-grams first, by counts over
-the whole corpus.  Two sets as similar as asked for must share an n-gram among the first few of
+A document is the set of its n-grams.  Each set is ordered rare n-grams first: those whose words are
+rare in the whole corpus.  There are far fewer words than n-grams, so a small table of their counts
+stays telling however large the corpus is.  Two sets as similar as asked for must share an n-gram among the first few of
 either (the prefix), so only documents that meet in a join on prefix n-grams are candidates.
 Set sizes, the positions of the shared n-gram, and a bound on how many n-grams the rest of the
 sets must differ in (the suffix filter) discard most of them; what is left is verified on the
@@ -31,7 +32,7 @@ from ledgerloom.context import materialize, new_work_dir
 from ledgerloom.llm.tables import read_table, slices
 from ledgerloom.operators.components import connected_components
 
-#: Cells of the n-gram frequency table, which is shared by hashing; only the order depends on it.
+#: Cells of the word frequency table, which is shared by hashing; only the order depends on it.
 CELLS = 1 << 21
 #: Cells of the table that marks which documents' sets are compared.
 ID_CELLS = 1 << 22
@@ -39,15 +40,23 @@ ID_CELLS = 1 << 22
 PARTS = 256
 
 
-def gram_hashes(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None]) -> tuple[list[list[bytes]], np.ndarray]:
+    """The words of each text, and 64-bit hashes of all words, text by text."""
+    words = [t.encode("utf-8", "replace").lower().split() if t else [] for t in texts]
+    return words, np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
+
+
+def gram_hashes(texts: list[str | None], n: int, ranks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """64-bit hashes of all n-grams of the texts, text by text, and the text of each.
 
+    With ``ranks``, which say how frequent the words of each hash cell are, a third array has the sum over each n-gram's
+    words, which puts rare n-grams first.
+
     Words are split at ASCII white space, with A-Z in lower case.  A text of fewer than ``n``
     words has its whole sequence of words as its only n-gram; one without words has none.
     """
-    words = [t.encode("utf-8", "replace").lower().split() if t else [] for t in texts]
+    words, hashed = word_hashes(texts)
     sizes = np.array([len(w) for w in words], dtype=np.int64)
-    hashed = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
     factor = np.uint64(0x9E3779B97F4A7C15)
     ends = np.cumsum(sizes)
     grams = hashed.copy()
@@ -58,25 +67,33 @@ def gram_hashes(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray
     # Starts too close to the end of their text are no n-grams.
     owner = np.repeat(np.arange(len(texts)), sizes)
     whole = np.arange(len(grams)) + n <= ends[owner]
+    found = [grams[whole], owner[whole]]
+    if ranks is not None:
+        rank = ranks[(hashed % np.uint64(CELLS)).astype(np.int64)].astype(np.int32)
+        total = rank.copy()
+        for k in range(1, n):
+            total[: max(len(total) - k, 0)] += rank[k:]
+        found.append(total[whole])
     short = np.flatnonzero((sizes > 0) & (sizes < n))
     if len(short):
         alone = [xxh3_64_intdigest(b" ".join(words[i]), seed=len(words[i])) for i in short]
-        grams, owner = np.append(grams[whole], np.array(alone, np.uint64)), np.append(owner[whole], short)
-        order = np.argsort(owner, kind="stable")
-        return grams[order], owner[order]
-    return grams[whole], owner[whole]
+        more = [np.array(alone, np.uint64), short, np.zeros(len(short), np.int32)]
+        found = [np.append(a, b) for a, b in zip(found, more)]
+        order = np.argsort(found[1], kind="stable")
+        found = [a[order] for a in found]
+    return tuple(found)
 
 
-def gram_ranks(docs: DataFrame, n: int) -> np.ndarray:
-    """How frequent the n-grams of each hash cell are in all texts, as a logarithm in one byte."""
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """How frequent the words of each hash cell are in all texts, as a logarithm in one byte."""
     blocks = 64
 
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(CELLS, dtype=np.int64)
         for batch in slices(batches, 5_000):
             for part in slices(iter([batch])):
-                grams, _ = gram_hashes(list(part["text"]), n)
-                cells, times = np.unique(grams % np.uint64(CELLS), return_counts=True)
+                _, hashed = word_hashes(list(part["text"]))
+                cells, times = np.unique(hashed % np.uint64(CELLS), return_counts=True)
                 counts[cells.astype(np.int64)] += times
         if counts.any():
             parts = np.minimum(counts, 2**32 - 1).astype("<u4").reshape(blocks, -1)
@@ -107,8 +124,8 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> Dat
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            grams, owner = gram_hashes(list(batch["text"]), n)
-            order = np.lexsort((grams, ranks[(grams % np.uint64(CELLS)).astype(np.int64)], owner))
+            grams, owner, rank = gram_hashes(list(batch["text"]), n, ranks)
+            order = np.lexsort((grams, rank, owner))
             grams, owner = grams[order], owner[order]
             new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[: len(grams)]
             grams, owner = grams[new], owner[new]
@@ -176,8 +193,8 @@ class NgramJoin:
     """Links between documents whose n-gram sets have a Jaccard similarity of ``percent`` or more."""
 
     def __init__(self, docs: DataFrame, n: int, percent: int, work_dir: str, hubs: int = 2):
-        self.percent, self.hubs, self.work_dir = percent, hubs, work_dir
-        self.signatures = materialize(_signatures(docs, n, percent, gram_ranks(docs, n)), f"{work_dir}/signatures")
+        self.docs, self.n, self.percent, self.hubs, self.work_dir = docs, n, percent, hubs, work_dir
+        self.signatures = materialize(_signatures(docs, n, percent, word_ranks(docs)), f"{work_dir}/signatures")
         present = self.signatures.where(F.col("size") > 0)
         #: One row per distinct set, named by the smallest id that has it.
         self.nodes = materialize(
@@ -197,7 +214,6 @@ class NgramJoin:
         )
         #: Prefix n-grams that more than one set has, with where they stand in each.
         self.entries = materialize(found.join(about, "node"), f"{work_dir}/entries")
-        self.sets = materialize(_sets(docs, n, _marked_ids(self.entries)), f"{work_dir}/sets")
 
     def needed(self, a: str, b: str) -> Column:
         """Least intersection of two sets of these sizes that are similar enough."""
@@ -229,8 +245,10 @@ class NgramJoin:
         """The pairs of nodes ``a``, ``b`` that share ``needed`` n-grams, each pair looked at once."""
         close = pairs.distinct()
         close = materialize(close, f"{self.work_dir}/candidates-{label}")
-        grams_a = self.sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
-        grams_b = self.sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
+        compared = close.select(F.explode(F.array("a", "b")).alias("node"))
+        sets = materialize(_sets(self.docs, self.n, _marked_ids(compared)), f"{self.work_dir}/sets-{label}")
+        grams_a = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
+        grams_b = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
         compared = close.join(grams_a, "a").join(grams_b, "b")
         return materialize(
             compared.where(shared_grams("grams_a", "grams_b") >= F.col("needed")).select("a", "b"),
@@ -303,15 +321,17 @@ def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, work
     text, so different texts that share an id, or have none, are told apart.  Rows that repeat both
     are one document, and one of them stays.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicate_components(keyed.select(F.col("_key").alias("doc_id"), "text"), n, percent, work_dir)
-    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key"))
+    # The whole row is one column, so no name of the caller's can clash with those used here.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "row.text"), n, percent, work_dir)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
     stays = (
-        keyed.select("_key", "doc_id").distinct().join(members, "_key")
-        .groupBy("component_id").agg(first.alias("first")).select(F.col("first._key").alias("_key"))
+        keyed.select("key", "row.doc_id").distinct().join(members, "key")
+        .groupBy("component_id").agg(first.alias("first")).select("first.key")
     )
-    return keyed.join(stays, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    # Repeats go first: the join then finds the texts dealt out by key already.
+    return keyed.dropDuplicates(["key"]).join(stays, "key", "left_semi").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

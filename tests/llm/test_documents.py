@@ -15,13 +15,13 @@ DOCS = [
     (5, None, "a"), (6, "", None), (7, " \n ", "b"), (None, "no id at all", "a"), (8, LONG + "x", "a"), (3, LONG + "y", "b"),
     (10, "😀 zażółć gęślą   jaźń " * 40, "c"),
 ]
-SCHEMA = "doc_id bigint, text string, source string, size string, row string, digest string"
+SCHEMA = "doc_id bigint, text string, source string, size string, row string, digest string, key string, words string, run string"
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    # The last three columns clash with names that the operators use.
-    return spark.createDataFrame([(*d, "s", "r", "d") for d in DOCS], SCHEMA)
+    # The last columns clash with names that the operators use.
+    return spark.createDataFrame([(*d, *"srdkwu") for d in DOCS], SCHEMA)
 
 
 def test_exact_dedup(spark, docs, tmp_path):
