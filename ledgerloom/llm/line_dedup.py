@@ -83,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str | None = None) -> Da
 
     One row per row of ``docs`` (``doc_id``, ``text``); a text that repeats an earlier one in
     full becomes empty, unless it has no words.  The first occurrence of a passage, in the document
-    with the smallest id, stays.  A NULL text counts as empty.  Rows that repeat both id and text are
+    with the smallest id, stays whole, also where it overlaps a repeat of another one.  A NULL text counts as empty.  Rows that repeat both id and text are
     one document: they keep or lose the same passages.
     """
     work_dir = work_dir or new_work_dir(docs.sparkSession, "line-dedup")
@@ -109,9 +109,14 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str | None = None) -> Da
     firsts = texts.where("is_first").select("passage", F.col("words").alias("first_words")).dropDuplicates(["passage"])
     firsts = materialize(firsts, f"{work_dir}/firsts")
     equal = texts.where("not is_first").join(firsts, "passage").where(F.col("words") == F.col("first_words"))
-    removed = equal.groupBy(*KEY).agg(
-        F.flatten(F.collect_set(F.sequence("place", F.col("place") + F.col("length") - 1))).alias("removed")
-    )
+    # A first occurrence may overlap a repeat of another passage.  Its lines stay, or the passage could vanish everywhere.
+    lines_at = F.sequence("place", F.col("place") + F.col("length") - 1)
+    marked = equal.drop("first_words").unionByName(texts.where("is_first"))
+    removed = marked.groupBy(*KEY).agg(
+        F.array_except(
+            F.flatten(F.collect_set(F.when(~F.col("is_first"), lines_at))), F.flatten(F.collect_set(F.when(F.col("is_first"), lines_at)))
+        ).alias("removed")
+    ).where(F.size("removed") > 0)
     stays = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "removed")
     lines = F.regexp_count("text", F.lit("\n")) + 1
     kept_lines = F.when(F.size("kept") == 0, 0).otherwise(F.regexp_count("kept_text", F.lit("\n")) + 1)

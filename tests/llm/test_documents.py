@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -189,3 +190,16 @@ def test_short_passages_go_whole(spark, tmp_path):
     assert {r.doc_id: r.text for r in rows} == expected
     assert {r.doc_id: r.removed_lines for r in rows if r.doc_id > 200} == {
         201: 1, 202: 0, 203: 1, 204: 0, 205: 0, 206: 2, 207: 0, 208: 3, 209: 5, 210: 0, 211: 0}
+
+
+def test_no_passage_vanishes(spark, tmp_path):
+    # Made-up texts of few lines, so that repeats overlap one another.
+    random = np.random.default_rng(8)
+    texts = {1: "x3\nB\nC\ny3", 2: "A\nB\nC", 3: "z\nA\nB\nw"}
+    texts |= {10 + i: "\n".join(random.choice(list("ABCDEFGH"), random.integers(2, 9))) for i in range(60)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(frame, f"{tmp_path}/overlaps").collect()}
+    assert kept[1] == texts[1] and kept[2] == "A\nB" and kept[3] == "z\nw"
+    counts = [Counter(p for t in ts.values() for p in {*zip(t.split("\n"), t.split("\n")[1:])}) for ts in (texts, kept)]
+    assert {pair for pair, n in counts[0].items() if n > 1} <= set(counts[1])
+    assert sum(map(len, kept.values())) < sum(map(len, texts.values())) / 2
