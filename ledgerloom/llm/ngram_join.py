@@ -1,8 +1,8 @@
 """Near duplicates: an exact self-join of documents on the Jaccard similarity of word n-grams.
 
-A document is the set of its n-grams.  Each set is ordered rare n-grams first: those whose words are
-rare in the whole corpus.  There are far fewer words than n-grams, so a small table of their counts
-stays telling however large the corpus is.  Two sets as similar as asked for must share an n-gram among the first few of
+A document is the set of its n-grams.  Each set is ordered rare n-grams first, by counts over the whole
+corpus in tables of fixed size.  In a large corpus many n-grams share a cell, and only frequent ones stand out;
+n-grams of about equal count are ordered by how rare their words are, of which there are far fewer.  Two sets as similar as asked for must share an n-gram among the first few of
 either (the prefix), so only documents that meet in a join on prefix n-grams are candidates.
 Set sizes, the positions of the shared n-gram, and a bound on how many n-grams the rest of the
 sets must differ in (the suffix filter) discard most of them; what is left is verified on the
@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from ledgerloom.context import materialize, new_work_dir
 from ledgerloom.llm.tables import read_table, slices
 from ledgerloom.operators.components import connected_components
 
-#: Cells of the word frequency table, which is shared by hashing; only the order depends on it.
+#: Cells of either frequency table, which is shared by hashing; only the order depends on it.
 CELLS = 1 << 21
 #: Cells of the table that marks which documents' sets are compared.
 ID_CELLS = 1 << 22
@@ -40,17 +41,23 @@ ID_CELLS = 1 << 22
 PARTS = 256
 
 
+class Ranks(NamedTuple):
+    """How frequent the n-grams and the words of each hash cell are, as logarithms in one byte."""
+
+    grams: np.ndarray
+    words: np.ndarray
+
+
 def word_hashes(texts: list[str | None]) -> tuple[list[list[bytes]], np.ndarray]:
     """The words of each text, and 64-bit hashes of all words, text by text."""
     words = [t.encode("utf-8", "replace").lower().split() if t else [] for t in texts]
     return words, np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
 
 
-def gram_hashes(texts: list[str | None], n: int, ranks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def gram_hashes(texts: list[str | None], n: int, ranks: Ranks | None = None) -> tuple[np.ndarray, ...]:
     """64-bit hashes of all n-grams of the texts, text by text, and the text of each.
 
-    With ``ranks``, which say how frequent the words of each hash cell are, a third array has the sum over each n-gram's
-    words, which puts rare n-grams first.
+    With ``ranks``, a third array orders the n-grams, rare ones first.
 
     Words are split at ASCII white space, with A-Z in lower case.  A text of fewer than ``n``
     words has its whole sequence of words as its only n-gram; one without words has none.
@@ -69,11 +76,13 @@ def gram_hashes(texts: list[str | None], n: int, ranks: np.ndarray | None = None
     whole = np.arange(len(grams)) + n <= ends[owner]
     found = [grams[whole], owner[whole]]
     if ranks is not None:
-        rank = ranks[(hashed % np.uint64(CELLS)).astype(np.int64)].astype(np.int32)
+        rank = ranks.words[(hashed % np.uint64(CELLS)).astype(np.int64)].astype(np.int32)
         total = rank.copy()
         for k in range(1, n):
             total[: max(len(total) - k, 0)] += rank[k:]
-        found.append(total[whole])
+        # Counts within a factor of two are taken as equal.
+        own = ranks.grams[(found[0] % np.uint64(CELLS)).astype(np.int64)].astype(np.int32) >> 3
+        found.append((own << 16) + total[whole])
     short = np.flatnonzero((sizes > 0) & (sizes < n))
     if len(short):
         alone = [xxh3_64_intdigest(b" ".join(words[i]), seed=len(words[i])) for i in short]
@@ -84,15 +93,15 @@ def gram_hashes(texts: list[str | None], n: int, ranks: np.ndarray | None = None
     return tuple(found)
 
 
-def word_ranks(docs: DataFrame) -> np.ndarray:
-    """How frequent the words of each hash cell are in all texts, as a logarithm in one byte."""
+def cell_ranks(docs: DataFrame, n: int) -> np.ndarray:
+    """Logarithms of how often the n-grams of each hash cell occur in all texts; words, if ``n`` is 1."""
     blocks = 64
 
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(CELLS, dtype=np.int64)
         for batch in slices(batches, 5_000):
             for part in slices(iter([batch])):
-                _, hashed = word_hashes(list(part["text"]))
+                hashed = (gram_hashes(list(part["text"]), n) if n > 1 else word_hashes(list(part["text"])))[1 if n == 1 else 0]
                 cells, times = np.unique(hashed % np.uint64(CELLS), return_counts=True)
                 counts[cells.astype(np.int64)] += times
         if counts.any():
@@ -118,7 +127,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return ranks.ravel()
 
 
-def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, n: int, percent: int, ranks: Ranks) -> DataFrame:
     """Per document: the size and digest of its set, its prefix, and which of
     its parts have an odd size, as 64-bit words."""
 
@@ -194,7 +203,7 @@ class NgramJoin:
 
     def __init__(self, docs: DataFrame, n: int, percent: int, work_dir: str, hubs: int = 2):
         self.docs, self.n, self.percent, self.hubs, self.work_dir = docs, n, percent, hubs, work_dir
-        self.signatures = materialize(_signatures(docs, n, percent, word_ranks(docs)), f"{work_dir}/signatures")
+        self.signatures = materialize(_signatures(docs, n, percent, Ranks(cell_ranks(docs, n), cell_ranks(docs, 1))), f"{work_dir}/signatures")
         present = self.signatures.where(F.col("size") > 0)
         #: One row per distinct set, named by the smallest id that has it.
         self.nodes = materialize(
