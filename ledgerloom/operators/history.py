@@ -200,6 +200,64 @@ def monthly_statements(ledger: Ledger) -> DataFrame:
     )
 
 
+def member_statement(
+    ledger: Ledger, first_month: dt.date = SPAN_FIRST_MONTH, last_month: dt.date = SPAN_LAST_MONTH
+) -> DataFrame:
+    """Monthly statement of every member over all checking groups they own, idle months included.
+
+    One row per owner and month from ``first_month`` to ``last_month``.  Amounts posted earlier are part of
+    the first opening balance, later ones are left out, and each closing balance is the next month's
+    opening balance.  Joint accounts count in full for each owner; repeated checking rows multiply
+    activity, and repeated members or ownership rows change nothing.  Transactions are reduced to one row
+    per account and month before they meet the owners, so a window holds one member's months only.
+    """
+    first, last = F.lit(first_month), F.lit(last_month)
+    amount = F.col("transaction_amount")
+    accounts = (
+        _keyed_groups(ledger.checking.select("account_guid", L.money(F.col("starting_balance")).alias("start")), "start")
+        .groupBy("account_guid")
+        .agg(F.sum("start").alias("start"), F.sum("n_rows").alias("n_rows"))
+    )
+    owners = (
+        ledger.accounts.select("account_guid", "member_guid").distinct()
+        .join(ledger.members.select("member_guid"), "member_guid", "left_semi")
+    )
+    month = F.trunc("post_date", "month")
+    monthly = (
+        _dated(ledger.transactions)
+        .where(month <= last)
+        .groupBy("account_guid", F.greatest(month, first).alias("month"))
+        .agg(
+            F.sum(F.when(month < first, amount)).alias("earlier"),
+            F.sum(F.when((month >= first) & (amount > 0), amount)).alias("deposits"),
+            F.sum(F.when((month >= first) & (amount < 0), amount)).alias("withdrawals"),
+        )
+    )
+    owned = accounts.join(owners, "account_guid")
+    starts = owned.groupBy("member_guid").agg(F.sum("start").alias("start")).select(
+        "member_guid", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
+        F.when(F.col("month") == first, F.col("start")).alias("carried"), L.zero().alias("deposits"), L.zero().alias("withdrawals"),
+    )
+    moved = owned.join(monthly, "account_guid").select(
+        "member_guid", "month", *[
+            L.money(F.col("n_rows") * F.col(c)).alias(name)
+            for c, name in (("earlier", "carried"), ("deposits", "deposits"), ("withdrawals", "withdrawals"))
+        ]
+    )
+    lines = starts.unionByName(moved).groupBy("member_guid", "month").agg(
+        *[F.coalesce(F.sum(c), L.zero()).alias(c) for c in ("carried", "deposits", "withdrawals")]
+    )
+    to_date = F.sum(F.col("carried") + F.col("deposits") + F.col("withdrawals")).over(
+        Window.partitionBy("member_guid").orderBy("month"))
+    return lines.withColumn("closing", to_date).select(
+        "member_guid", "month",
+        L.money(F.col("closing") - F.col("deposits") - F.col("withdrawals")).alias("opening_balance"),
+        L.money(F.col("deposits")).alias("deposits"),
+        L.money(F.col("withdrawals")).alias("withdrawals"),
+        L.money(F.col("closing")).alias("closing_balance"),
+    )
+
+
 def first_overdraft_date(ledger: Ledger) -> DataFrame:
     """Checking groups that started negative or whose running balance ever went negative."""
     groups = _keyed_groups(
@@ -384,6 +442,32 @@ FROM g JOIN m ON m.account_guid = g.account_guid
 """
 
 
+MEMBER_STATEMENT_SQL = """
+WITH g AS (
+  SELECT account_guid, starting_balance AS start, COUNT(*) AS n FROM checking
+  WHERE account_guid IS NOT NULL AND starting_balance IS NOT NULL GROUP BY 1, 2),
+o AS (
+  SELECT DISTINCT member_guid, account_guid FROM accounts
+  WHERE member_guid IN (SELECT member_guid FROM members WHERE member_guid IS NOT NULL)),
+held AS (SELECT o.member_guid, SUM(g.start) AS start FROM g JOIN o USING (account_guid) GROUP BY 1),
+t AS (
+  SELECT o.member_guid, date_trunc('month', x.post_date) AS month, g.n * x.transaction_amount AS a
+  FROM transactions x JOIN g USING (account_guid) JOIN o USING (account_guid)
+  WHERE x.post_date IS NOT NULL AND x.transaction_amount IS NOT NULL),
+m AS (
+  SELECT member_guid, month, COALESCE(SUM(a) FILTER (WHERE a > 0), 0) AS dep, COALESCE(SUM(a) FILTER (WHERE a < 0), 0) AS wd
+  FROM t GROUP BY 1, 2),
+spine AS (SELECT CAST(r AS DATE) AS month FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) s(r)),
+lines AS (
+  SELECT held.member_guid, spine.month, held.start, COALESCE(m.dep, 0) AS dep, COALESCE(m.wd, 0) AS wd,
+         COALESCE((SELECT SUM(e.dep + e.wd) FROM m e WHERE e.member_guid = held.member_guid AND e.month < spine.month), 0) AS prior
+  FROM held CROSS JOIN spine LEFT JOIN m ON m.member_guid = held.member_guid AND m.month = spine.month)
+SELECT member_guid, month, CAST(start + prior AS DECIMAL(38,2)) AS opening_balance, CAST(dep AS DECIMAL(38,2)) AS deposits,
+       CAST(wd AS DECIMAL(38,2)) AS withdrawals, CAST(start + prior + dep + wd AS DECIMAL(38,2)) AS closing_balance
+FROM lines
+"""
+
+
 def delinquency_aging_sql(as_of: dt.date) -> str:
     """Each group's history is joined in full, day by day, and searched for the last day at zero or above."""
     return f"""

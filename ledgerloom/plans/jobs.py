@@ -330,6 +330,7 @@ member_overdraft_exposure_job = _ledger_job(positions.member_overdraft_exposure,
 accounts_opened_by_month_job = _ledger_job(positions.accounts_opened_by_month, "accounts_opened_by_month")
 monthly_account_activity_job = _ledger_job(history.monthly_account_activity, "monthly_account_activity")
 daily_running_balance_job = _ledger_job(history.daily_running_balance, "daily_running_balance")
+member_statement_job = _ledger_job(history.member_statement, "member_statement")
 monthly_statements_job = _ledger_job(history.monthly_statements, "monthly_statements")
 first_overdraft_date_job = _ledger_job(history.first_overdraft_date, "first_overdraft_date")
 assets_by_month_job = _ledger_job(history.assets_by_month, "assets_by_month")

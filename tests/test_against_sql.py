@@ -28,6 +28,7 @@ CASES = {
     "assets_by_month": (jobs.assets_by_month_job, history.ASSETS_BY_MONTH_SQL),
     "top_accounts_by_activity": (jobs.top_accounts_by_activity_job, sketches.TOP_ACCOUNTS_BY_ACTIVITY_SQL),
     "delinquency_aging": (jobs.delinquency_aging_job, history.delinquency_aging_sql(jobs.AGING_DATE)),
+    "member_statement": (jobs.member_statement_job, history.MEMBER_STATEMENT_SQL),
     "monthly_statements": (jobs.monthly_statements_job, history.MONTHLY_STATEMENTS_SQL),
 }
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.operators import history, households, ledger as L, positions, report, sketches
+from ledgerloom.plans import jobs
 from ledgerloom.sources.tables import Ledger
 from tests.compare import rows_of_spark
 
@@ -275,3 +276,29 @@ def test_fractions_of_a_cent_decide_before_rounding(spark):
     )
     assert [(r.account_guid, r.balance) for r in L.overdrawn_checking_accounts(ledger).collect()] == [("tiny", 0)]
     assert [(r.account_guid, r.overpaid_amount) for r in L.overpaid_loans(ledger).collect()] == [("paid", 0)]
+
+
+def test_member_statement_carries_balances_through_idle_months(spark):
+    ledger = make_ledger(
+        spark,
+        members=[("ana", "Ana", "Ek"), ("ana", "Ana", "Ek"), ("bo", "Bo", "Li"), ("cy", "Cy", "Ray")],
+        accounts=[("pay", "ana"), ("pay", "ana"), ("pay", "bo"), ("save", "ana"), ("pay", "gone")],
+        checking=[("pay", "10.00"), ("pay", "10.00"), ("save", "5.00"), (None, "7.00"), ("save", None)],
+        loans=[],
+        transactions=[("pay", "1.00", dt.date(2023, 12, 31)), ("pay", "2.00", D1), ("pay", "-3.00", D1), ("save", "4.00", D3),
+                      ("save", "50.00", dt.date(2024, 4, 1)), ("save", "9.00", None), ("pay", None, D1)],
+    )
+    rows = history.member_statement(ledger, dt.date(2024, 1, 1), dt.date(2024, 3, 1)).orderBy("member_guid", "month").collect()
+    got = [(r.member_guid, r.month.month, *(float(v) for v in r[2:])) for r in rows]
+    assert got == [
+        ("ana", 1, 17.0, 4.0, -6.0, 15.0), ("ana", 2, 15.0, 0.0, 0.0, 15.0), ("ana", 3, 15.0, 4.0, 0.0, 19.0),
+        ("bo", 1, 12.0, 4.0, -6.0, 10.0), ("bo", 2, 10.0, 0.0, 0.0, 10.0), ("bo", 3, 10.0, 0.0, 0.0, 10.0),
+    ]
+
+
+def test_last_member_statement_equals_the_position(spark, sf001):
+    ledger = jobs.ledger_of(spark, sf001)
+    ledger = replace(ledger, transactions=ledger.transactions.where("post_date <= '2026-12-31'"))
+    last = history.member_statement(ledger).where("month = '2026-12-01'").select("member_guid", "closing_balance")
+    assert last.count() > 0
+    assert not last.exceptAll(positions.member_positions(ledger).select("member_guid", "checking_total")).count()
