@@ -127,9 +127,30 @@ def cell_ranks(docs: DataFrame, n: int) -> np.ndarray:
     return ranks.ravel()
 
 
+def odd_parts(grams: np.ndarray) -> bytes:
+    """Bits for the parts of a set that have an odd size; a power of two of them, from 8 on, above the set's size."""
+    parts = 1 << max(3, len(grams).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1).tobytes()
+
+
+@F.pandas_udf(T.LongType())
+def least_difference(left: pd.Series, right: pd.Series) -> pd.Series:
+    """How many n-grams two sets do not share, at least: a part odd in one set only holds such a one."""
+
+    def differing(a: bytes, b: bytes) -> int:
+        longer, shorter = (np.frombuffer(bits, dtype=np.uint8) for bits in sorted((a, b), key=len, reverse=True))
+        while len(longer) > len(shorter):
+            # Two parts taken together are odd if just one of them is.
+            half = len(longer) // 2
+            longer = longer[:half] ^ longer[half:]
+        return int(np.unpackbits(longer ^ shorter).sum())
+
+    return pd.Series([differing(a, b) for a, b in zip(left, right)], dtype="int64")
+
+
 def _signatures(docs: DataFrame, n: int, percent: int, ranks: Ranks) -> DataFrame:
     """Per document: the size and digest of its set, its prefix, and which of
-    its parts have an odd size, as 64-bit words."""
+    its parts have an odd size, as 64-bit words.  ``fine`` says so for as many parts as the set has n-grams."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
@@ -146,11 +167,11 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: Ranks) -> DataFram
                 # Half a hash finds candidates as well: a chance meeting fails the verification.
                 prefix = (own[: size - -(-percent * size // 100) + 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 odd = np.packbits(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PARTS) & 1).view(np.int64)
-                rows.append((doc_id, size, digest, prefix, odd))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "prefix", "odd"])
+                rows.append((doc_id, size, digest, prefix, odd, odd_parts(own)))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "prefix", "odd", "fine"])
 
     id_type = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {id_type}, size long, digest binary, prefix array<int>, odd array<long>"
+    schema = f"doc_id {id_type}, size long, digest binary, prefix array<int>, odd array<long>, fine binary"
     return docs.select("doc_id", "text").mapInPandas(sign, schema)
 
 
@@ -209,7 +230,7 @@ class NgramJoin:
         self.nodes = materialize(
             present.groupBy("digest").agg(
                 F.min("doc_id").alias("node"), F.first("size").alias("size"),
-                F.first("prefix").alias("prefix"), F.first("odd").alias("odd"),
+                F.first("prefix").alias("prefix"), F.first("odd").alias("odd"), F.first("fine").alias("fine"),
             ).where(F.col("node").isNotNull()),
             f"{work_dir}/nodes",
         )
@@ -251,8 +272,16 @@ class NgramJoin:
         )
 
     def verified(self, pairs: DataFrame, label: str) -> DataFrame:
-        """The pairs of nodes ``a``, ``b`` that share ``needed`` n-grams, each pair looked at once."""
-        close = pairs.distinct()
+        """The pairs of nodes ``a``, ``b`` that share ``needed`` n-grams, each pair looked at once.
+
+        Most pairs of long texts that are not similar go by their parts, which take a fortieth of the sets' room.
+        """
+        sides = [self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("fine").alias(f"fine_{s}")) for s in "ab"]
+        close = (
+            pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+            .where(least_difference("fine_a", "fine_b") <= F.col("size_a") + F.col("size_b") - 2 * F.col("needed"))
+            .select("a", "b", "needed")
+        )
         close = materialize(close, f"{self.work_dir}/candidates-{label}")
         compared = close.select(F.explode(F.array("a", "b")).alias("node"))
         sets = materialize(_sets(self.docs, self.n, _marked_ids(compared)), f"{self.work_dir}/sets-{label}")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -203,3 +204,14 @@ def test_no_passage_vanishes(spark, tmp_path):
     counts = [Counter(p for t in ts.values() for p in {*zip(t.split("\n"), t.split("\n")[1:])}) for ts in (texts, kept)]
     assert {pair for pair, n in counts[0].items() if n > 1} <= set(counts[1])
     assert sum(map(len, kept.values())) < sum(map(len, texts.values())) / 2
+
+
+def test_odd_parts_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**63, 4000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, size)) for size in (1, 7, 8, 60, 64, 700, 3000)] + [pool[:0]]
+    pairs = [(a, b) for a in sets for b in sets]
+    sides = [pd.Series([ngram_join.odd_parts(pair[side]) for pair in pairs]) for side in (0, 1)]
+    for (a, b), least in zip(pairs, ngram_join.least_difference.func(*sides)):
+        assert least <= len(np.setxor1d(a, b))
+    assert ngram_join.least_difference.func(sides[0], sides[0]).sum() == 0
