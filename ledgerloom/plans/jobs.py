@@ -26,6 +26,7 @@ from ledgerloom.operators import files as FILES
 from ledgerloom.operators import catalog_draft, history, households, ledger, landing_reports, positions, report, sketches
 from ledgerloom.plans import load as LOAD
 from ledgerloom.plans import salvage
+from ledgerloom.plans.daily_balances import DailyBalances, opening_rows, received_rows
 from ledgerloom.sources import catalog as CATALOG_SOURCE
 from ledgerloom.sources import landing as LANDING
 from ledgerloom.sources.tables import Ledger, ledger_from_catalog_tables, read_ledger
@@ -288,6 +289,15 @@ def salvage_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return salvage.salvage_rejected_files(loader, rejected, f"{loader.work_dir}/salvage")
 
 
+def daily_balance_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ledger's balances, then add each day's received files: the accounts that crossed zero."""
+    loader = _loader(spark, folder, "alerts")
+    store = f"{loader.work_dir}/balances"
+    DailyBalances(spark, store).add(*opening_rows(read_ledger(spark, folder)))
+    staged = loader.stage(landing_of(spark, folder))
+    return DailyBalances(spark, store).add(*received_rows(loader, staged))
+
+
 def draft_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """A column catalog drafted from all received files, also written as a catalog file."""
     work_dir = new_work_dir(spark, "catalog-draft")

@@ -23,7 +23,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.context import materialize, new_work_dir, spread
@@ -117,12 +117,13 @@ class Loader:
         staged = self.inspect(landing).select(*staged_columns())
         return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}", [TARGET])
 
-    def typed_rows(self, staged: DataFrame, d: TableDef) -> DataFrame:
-        """The typed records of ``d``'s loaded files in catalog column order."""
+    def typed_rows(self, staged: DataFrame, d: TableDef, *of_file: Column) -> DataFrame:
+        """The typed records of ``d``'s loaded files in catalog column order, after the columns ``of_file``."""
         records = staged.where(F.col(TARGET) == d.name).select(
-            F.explode("values").alias("v")
+            *of_file, F.explode("values").alias("v")
         )
         return records.select(
+            *records.columns[:-1],
             *[
                 T.parse_value(F.get(F.col("v"), i), t, self.date_formats).alias(c)
                 for i, (c, t) in enumerate(zip(d.columns, d.types))
