@@ -25,7 +25,7 @@ from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators import catalog_draft, history, households, ledger, landing_reports, positions, report, sketches
 from ledgerloom.plans import load as LOAD
-from ledgerloom.plans import salvage
+from ledgerloom.plans import salvage, table_changes
 from ledgerloom.plans.daily_balances import DailyBalances, opening_rows, received_rows
 from ledgerloom.sources import catalog as CATALOG_SOURCE
 from ledgerloom.sources import landing as LANDING
@@ -289,6 +289,28 @@ def salvage_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return salvage.salvage_rejected_files(loader, rejected, f"{loader.work_dir}/salvage")
 
 
+def withdraw_drop_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every drop, then take back the one that the first file belongs to; table sizes before and after."""
+    landing, loader = landing_of(spark, folder), _loader(spark, folder, "withdraw")
+    loader.recreate_tables()
+    staged = loader.stage(landing)
+    loader.write(staged)
+    drop_name = landing.agg(F.min_by("drop_name", "file_id")).first()[0]
+    return table_changes.withdraw_drop(loader, staged, drop_name, load_id="backfill")
+
+
+def migrate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every drop, then bring the stored tables to a changed catalog without loading them again."""
+    loader, _ = backfill(spark, folder, "migrate")
+    name = F.concat_ws(".", "table_name", "column_name")
+    changed = LOAD.drifted_catalog(catalog_scan_job(spark, folder)).withColumn(
+        "data_type",
+        F.when(name == "MEMBER_NOTES.PRIORITY", "NUMERIC(5,0)").when(name == "CUSTOM_FIELDS.CUSTOM_NUMERIC", "NUMERIC(38,2)")
+        .otherwise(F.col("data_type")),
+    )
+    return table_changes.migrate_tables(loader, CAT.table_defs(changed))
+
+
 def daily_balance_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ledger's balances, then add each day's received files: the accounts that crossed zero."""
     loader = _loader(spark, folder, "alerts")

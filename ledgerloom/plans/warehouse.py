@@ -60,3 +60,15 @@ def append_rows(df: DataFrame, database: str, d: TableDef) -> int:
 
 def row_count(spark: SparkSession, database: str, table: str) -> int:
     return spark.table(qualified(database, table)).count()
+
+
+def location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder that holds a table's rows."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def switch_location(spark: SparkSession, database: str, table: str, folder: str) -> None:
+    """Let a table hold the rows in ``folder``; its earlier folder stays as it is."""
+    spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(qualified(database, table))
