@@ -8,7 +8,8 @@ DataFrames over what they wrote.
 
 Parameterised queries use these defaults: a drop is the first drop of the landing area by
 name, a single file is the first kept file by id, ``balance_as_of`` uses
-:data:`BALANCE_AS_OF_DATE`, ``delinquency_aging`` :data:`AGING_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
+:data:`BALANCE_AS_OF_DATE`, ``delinquency_aging`` :data:`AGING_DATE`,
+``overdraft_forecast`` looks :data:`FORECAST_DAYS` days ahead of :data:`FORECAST_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
 after :data:`LATE_HOURS` hours.
 """
 
@@ -23,7 +24,7 @@ from ledgerloom.context import materialize, new_work_dir, spread
 from ledgerloom.functions.types import is_valid_resolved_type
 from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
-from ledgerloom.operators import catalog_draft, history, households, ledger, landing_reports, positions, report, sketches
+from ledgerloom.operators import catalog_draft, forecast, history, households, ledger, landing_reports, positions, report, sketches
 from ledgerloom.plans import load as LOAD
 from ledgerloom.plans import salvage, table_changes
 from ledgerloom.plans.daily_balances import DailyBalances, opening_rows, received_rows
@@ -33,6 +34,8 @@ from ledgerloom.sources.tables import Ledger, ledger_from_catalog_tables, read_l
 
 BALANCE_AS_OF_DATE = dt.date(2025, 6, 30)
 AGING_DATE = dt.date(2026, 12, 31)
+FORECAST_DATE = dt.date(2026, 9, 30)
+FORECAST_DAYS = 92
 TOP_K = 100
 LATE_HOURS = 24
 
@@ -383,6 +386,12 @@ def delinquency_aging_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.delinquency_aging(read_ledger(spark, folder), AGING_DATE)
 
 
+def overdraft_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each checking account in credit is to become overdrawn within three months."""
+    work_dir = new_work_dir(spark, "forecast")
+    return forecast.overdraft_forecast(read_ledger(spark, folder), FORECAST_DATE, FORECAST_DAYS, work_dir)
+
+
 def top_accounts_by_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """The most active accounts, ranked."""
     return sketches.top_accounts_by_activity(read_ledger(spark, folder), TOP_K)
