@@ -42,13 +42,13 @@ def _field_pattern(skip_initial_space: bool) -> str:
     return "," + f"({_field(skip_initial_space)})"
 
 
-def split_lines(content: Column, skip_initial_space: bool = False) -> Column:
+def split_lines(content: Column, skip_initial_space: bool = False, with_ends: bool = False) -> Column:
     """Raw record texts of a CSV text, blank lines included as ''.
 
-    The empty piece after the final line ending (or at the end of a text without one) is
+    ``with_ends`` keeps each one's line end, so that together they are the whole text.  The empty piece after the final line ending (or at the end of a text without one) is
     not a line and is dropped.
     """
-    return F.regexp_extract_all(content, F.lit(_record_pattern(skip_initial_space)), 1)
+    return F.regexp_extract_all(content, F.lit(_record_pattern(skip_initial_space)), 0 if with_ends else 1)
 
 
 def unquote(field: Column, skip_initial_space: bool = False) -> Column:

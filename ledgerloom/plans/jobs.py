@@ -9,7 +9,7 @@ DataFrames over what they wrote.
 Parameterised queries use these defaults: a drop is the first drop of the landing area by
 name, a single file is the first kept file by id, ``balance_as_of`` uses
 :data:`BALANCE_AS_OF_DATE`, ``delinquency_aging`` :data:`AGING_DATE`,
-``overdraft_forecast`` looks :data:`FORECAST_DAYS` days ahead of :data:`FORECAST_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
+``erase_members`` erases those born before :data:`ERASE_BORN_BEFORE`, ``overdraft_forecast`` looks :data:`FORECAST_DAYS` days ahead of :data:`FORECAST_DATE`, the top-k report keeps :data:`TOP_K` accounts and a file is late
 after :data:`LATE_HOURS` hours.
 """
 
@@ -26,7 +26,7 @@ from ledgerloom.operators import catalog as CAT
 from ledgerloom.operators import files as FILES
 from ledgerloom.operators import catalog_draft, forecast, history, households, ledger, landing_reports, positions, report, sketches
 from ledgerloom.plans import load as LOAD
-from ledgerloom.plans import salvage, table_changes
+from ledgerloom.plans import erasure, salvage, table_changes
 from ledgerloom.plans.daily_balances import DailyBalances, opening_rows, received_rows
 from ledgerloom.sources import catalog as CATALOG_SOURCE
 from ledgerloom.sources import landing as LANDING
@@ -34,6 +34,7 @@ from ledgerloom.sources.tables import Ledger, ledger_from_catalog_tables, read_l
 
 BALANCE_AS_OF_DATE = dt.date(2025, 6, 30)
 AGING_DATE = dt.date(2026, 12, 31)
+ERASE_BORN_BEFORE = dt.date(1940, 1, 1)
 FORECAST_DATE = dt.date(2026, 9, 30)
 FORECAST_DAYS = 92
 TOP_K = 100
@@ -314,6 +315,13 @@ def migrate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_changes.migrate_tables(loader, CAT.table_defs(changed))
 
 
+def erase_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the oldest members from the ledger and the received files; rows removed and left."""
+    ledger = read_ledger(spark, folder)
+    listed = ledger.members.where(F.col("dob") < F.lit(ERASE_BORN_BEFORE)).select("member_guid")
+    return erasure.erase_members(ledger, landing_of(spark, folder), listed, new_work_dir(spark, "erasure"))
+
+
 def daily_balance_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ledger's balances, then add each day's received files: the accounts that crossed zero."""
     loader = _loader(spark, folder, "alerts")
