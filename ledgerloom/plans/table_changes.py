@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,8 @@ from ledgerloom.operators.catalog import TableDef
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.load import Loader, RowCountError
 
+#: Folder of contents that a withdrawal wrote; the list of withdrawals lies beside it.
+KEPT_ROWS = "rows-after-withdrawal"
 WITHDRAWN = "load_id string, drop_name string"
 WITHDRAWALS = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
 MIGRATIONS = (
@@ -39,11 +40,10 @@ def without_rows(table: DataFrame, removed: DataFrame) -> DataFrame:
 
 def _withdrawn(spark: SparkSession, location: str) -> list[tuple[str, str]]:
     """The withdrawals that the table contents at ``location`` have behind them."""
-    try:
-        listed = spark.read.schema(WITHDRAWN).parquet(f"{location.rsplit('/', 1)[0]}/_withdrawn").collect()
-    except AnalysisException:  # contents that no withdrawal wrote have no list
+    folder, _, last = location.rpartition("/")
+    if last != KEPT_ROWS:
         return []
-    return [tuple(r) for r in listed]
+    return [tuple(r) for r in spark.read.schema(WITHDRAWN).parquet(f"{folder}/withdrawn").collect()]
 
 
 def withdraw_drop(loader: Loader, staged: DataFrame, drop_name: str, load_id: str) -> DataFrame:
@@ -65,12 +65,12 @@ def withdraw_drop(loader: Loader, staged: DataFrame, drop_name: str, load_id: st
         n = 0 if (load_id, drop_name) in known else removed.count()
         if n:
             folder = f"{loader.work_dir}/withdrawals/{uuid.uuid4().hex}"
-            without_rows(loader.table(d.name), removed).write.parquet(f"{folder}/rows")
-            after = spark.read.parquet(f"{folder}/rows").count()
+            without_rows(loader.table(d.name), removed).write.parquet(f"{folder}/{KEPT_ROWS}")
+            after = spark.read.parquet(f"{folder}/{KEPT_ROWS}").count()
             if after != before - n:
                 raise RowCountError(f"table {d.name} lacks {after + n - before} of the {n} rows to be withdrawn")
-            spark.createDataFrame([*known, (load_id, drop_name)], WITHDRAWN).coalesce(1).write.parquet(f"{folder}/_withdrawn")
-            W.switch_location(spark, loader.database, d.name, f"{folder}/rows")
+            spark.createDataFrame([*known, (load_id, drop_name)], WITHDRAWN).coalesce(1).write.parquet(f"{folder}/withdrawn")
+            W.switch_location(spark, loader.database, d.name, f"{folder}/{KEPT_ROWS}")
         report.append((d.name, before, n, before - n))
     return spark.createDataFrame(report, WITHDRAWALS)
 
