@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +90,9 @@ def overdraft_forecast(ledger: Ledger, as_of: dt.date, horizon: int, work_dir: s
     today = states.where(F.col("date") == F.lit(as_of))
     risk = F.lit(0.5)
     if not past.isEmpty():
-        today = LogisticRegression(regParam=1e-5, maxIter=200).fit(past).transform(today)
+        # A fitted model holds its training summary, and with it the session, which cannot always be sent to
+        # tasks: not once rows were observed in it.  A model read back holds its coefficients only.
+        LogisticRegression(regParam=1e-5, maxIter=200).fit(past).write().overwrite().save(f"{work_dir}/model")
+        today = LogisticRegressionModel.load(f"{work_dir}/model").transform(today)
         risk = F.get(vector_to_array("probability"), F.lit(1))
     return today.select("account_guid", "starting_balance", F.col("value").alias("balance"), risk.alias("risk"))

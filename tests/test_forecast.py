@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import forecast, history
@@ -56,3 +57,11 @@ def test_little_to_learn_from(spark, tmp_path, checking, risk):
     rows = forecast.overdraft_forecast(ledger, DAY, 92, f"{tmp_path}/work").collect()
     assert [r.risk for r in rows] == ([] if risk is None else [pytest.approx(risk, abs=1e-6)])
     assert all(r.balance == Decimal({"idle": 5, "saved": 4}[r.account_guid]) for r in rows)
+
+
+def test_forecast_in_a_session_that_observed_rows(spark, tmp_path):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    ledger = make_ledger(spark, [], [], [("idle", 5)], [], [])
+    assert [r.balance for r in forecast.overdraft_forecast(ledger, DAY, 92, f"{tmp_path}/work").collect()] == [Decimal(5)]
