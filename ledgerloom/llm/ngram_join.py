@@ -37,6 +37,8 @@ from ledgerloom.operators.components import connected_components
 CELLS = 1 << 21
 #: Cells of the table that marks which documents' sets are compared.
 ID_CELLS = 1 << 22
+#: Bits in one of Spark's bitmaps.
+BITMAP_BITS = 1 << 15
 #: Parts into which the suffix filter splits a set, by hash.
 PARTS = 256
 
@@ -180,10 +182,16 @@ def _id_cells(ids: Column) -> Column:
 
 
 def _marked_ids(entries: DataFrame) -> np.ndarray:
-    """Bits for the hash cells of all nodes in ``entries``: a table of fixed size."""
-    marked = np.zeros(ID_CELLS, dtype=bool)
-    marked[entries.select(_id_cells(F.col("node")).alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
-    return np.packbits(marked)
+    """Bits for the hash cells of all nodes in ``entries``, lowest first: a table of fixed size, put together by the tasks."""
+    # Spark numbers the bits of its bitmaps from 1.
+    place = _id_cells(F.col("node")).cast("long") + 1
+    bitmaps = (
+        entries.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    )
+    marked = np.zeros((ID_CELLS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    for row in bitmaps.collect():
+        marked[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marked.ravel()
 
 
 def _sets(docs: DataFrame, n: int, marked: np.ndarray) -> DataFrame:
@@ -195,7 +203,7 @@ def _sets(docs: DataFrame, n: int, marked: np.ndarray) -> DataFrame:
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             cell = batch["cell"].to_numpy()
-            for part in slices(iter([batch[(marked[cell >> 3] >> (7 - (cell & 7))) & 1 == 1]])):
+            for part in slices(iter([batch[(marked[cell >> 3] >> (cell & 7)) & 1 == 1]])):
                 grams, owner = gram_hashes(list(part["text"]), n)
                 own = np.split(grams >> np.uint64(24), np.searchsorted(owner, np.arange(1, len(part))))
                 packed = [np.unique(g).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for g in own]
@@ -219,15 +227,24 @@ def shared_grams(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written and read back, for joins in which both sides grow with the corpus.
+
+    Spark would judge such a table by its packed size on disk and send it to every task by way of
+    the driver, where it takes many times that room.
+    """
+    return materialize(df, path).hint("merge")
+
+
 class NgramJoin:
     """Links between documents whose n-gram sets have a Jaccard similarity of ``percent`` or more."""
 
     def __init__(self, docs: DataFrame, n: int, percent: int, work_dir: str, hubs: int = 2):
         self.docs, self.n, self.percent, self.hubs, self.work_dir = docs, n, percent, hubs, work_dir
-        self.signatures = materialize(_signatures(docs, n, percent, Ranks(cell_ranks(docs, n), cell_ranks(docs, 1))), f"{work_dir}/signatures")
+        self.signatures = _written(_signatures(docs, n, percent, Ranks(cell_ranks(docs, n), cell_ranks(docs, 1))), f"{work_dir}/signatures")
         present = self.signatures.where(F.col("size") > 0)
         #: One row per distinct set, named by the smallest id that has it.
-        self.nodes = materialize(
+        self.nodes = _written(
             present.groupBy("digest").agg(
                 F.min("doc_id").alias("node"), F.first("size").alias("size"),
                 F.first("prefix").alias("prefix"), F.first("odd").alias("odd"), F.first("fine").alias("fine"),
@@ -236,14 +253,14 @@ class NgramJoin:
         )
         entries = self.nodes.select("node", F.posexplode("prefix").alias("place", "gram"))
         shared = entries.groupBy("gram").count().where(F.col("count") > 1).select("gram")
-        found = materialize(entries.join(shared, "gram"), f"{work_dir}/shared")
+        found = _written(entries.join(shared, "gram"), f"{work_dir}/shared")
         # A text's own rare n-grams come first in its prefix.  The text that others were copied
         # from has the fewest of them, and so most of its prefix is shared.
         about = found.groupBy("node").count().join(self.nodes, "node").select(
             "node", "size", "odd", (F.col("count") / F.size("prefix")).alias("central")
         )
         #: Prefix n-grams that more than one set has, with where they stand in each.
-        self.entries = materialize(found.join(about, "node"), f"{work_dir}/entries")
+        self.entries = _written(found.join(about, "node"), f"{work_dir}/entries")
 
     def needed(self, a: str, b: str) -> Column:
         """Least intersection of two sets of these sizes that are similar enough."""
@@ -282,13 +299,13 @@ class NgramJoin:
             .where(least_difference("fine_a", "fine_b") <= F.col("size_a") + F.col("size_b") - 2 * F.col("needed"))
             .select("a", "b", "needed")
         )
-        close = materialize(close, f"{self.work_dir}/candidates-{label}")
+        close = _written(close, f"{self.work_dir}/candidates-{label}")
         compared = close.select(F.explode(F.array("a", "b")).alias("node"))
-        sets = materialize(_sets(self.docs, self.n, _marked_ids(compared)), f"{self.work_dir}/sets-{label}")
+        sets = _written(_sets(self.docs, self.n, _marked_ids(compared)), f"{self.work_dir}/sets-{label}")
         grams_a = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
         grams_b = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
         compared = close.join(grams_a, "a").join(grams_b, "b")
-        return materialize(
+        return _written(
             compared.where(shared_grams("grams_a", "grams_b") >= F.col("needed")).select("a", "b"),
             f"{self.work_dir}/links-{label}",
         )
@@ -298,8 +315,8 @@ class NgramJoin:
         n-grams the next best by chance."""
         chance = F.pmod(F.xxhash64("node", F.pmod("gram", F.lit(self.hubs))), F.lit(1 << 40))
         order = chance - F.floor(F.col("central") * 100).cast("long") * (1 << 40)
-        first = materialize(self.entries.groupBy("gram").agg(F.min(order).alias("first")), f"{self.work_dir}/first")
-        hubs = materialize(
+        first = _written(self.entries.groupBy("gram").agg(F.min(order).alias("first")), f"{self.work_dir}/first")
+        hubs = _written(
             self.partners(self.entries.join(first, "gram").where(order == F.col("first"))), f"{self.work_dir}/hubs"
         )
         return self.pairs(self.entries.join(hubs, "gram").where(F.col("node") != F.col("b")))
@@ -310,7 +327,7 @@ class NgramJoin:
         Of each n-gram's documents, those outside its largest component meet all others, so
         the documents of one large component never meet one another.
         """
-        labelled = materialize(
+        labelled = _written(
             self.entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")),
             f"{self.work_dir}/labelled",
         )
@@ -319,7 +336,7 @@ class NgramJoin:
             .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("components"))
             .where(F.col("components") > 1).select("gram", "main")
         )
-        mixed = materialize(labelled.join(main, "gram"), f"{self.work_dir}/mixed")
+        mixed = _written(labelled.join(main, "gram"), f"{self.work_dir}/mixed")
         outside = mixed.where(F.col("component") != F.col("main")).drop("main")
         met = outside.join(self.partners(mixed, "component"), "gram")
         return self.pairs(met.where(F.col("component") != F.col("component_b")))
@@ -330,7 +347,7 @@ class NgramJoin:
         near = connected_components(links, f"{self.work_dir}/hub-components")
         rest = self.verified(self.crossing_pairs(near), "crossing")
         final = connected_components(links.unionByName(rest), f"{self.work_dir}/components")
-        named = materialize(
+        named = _written(
             self.nodes.select("digest", "node").join(final, "node", "left")
             .select("digest", F.coalesce("component", "node").alias("component_id")),
             f"{self.work_dir}/named",
@@ -362,11 +379,11 @@ def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, work
     # The whole row is one column, so no name of the caller's can clash with those used here.
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
     groups = near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "row.text"), n, percent, work_dir)
-    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().hint("merge")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
     stays = (
         keyed.select("key", "row.doc_id").distinct().join(members, "key")
-        .groupBy("component_id").agg(first.alias("first")).select("first.key")
+        .groupBy("component_id").agg(first.alias("first")).select("first.key").hint("merge")
     )
     # Repeats go first: the join then finds the texts dealt out by key already.
     return keyed.dropDuplicates(["key"]).join(stays, "key", "left_semi").select("row.*")

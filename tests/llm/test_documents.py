@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import byte_bpe, exact_dedup, line_dedup, mixing, ngram_join
@@ -116,6 +117,21 @@ def test_near_duplicates_match_brute_force(spark, tmp_path):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
 
 
+def test_compared_documents_are_marked_by_the_tasks(spark, monkeypatch):
+    nodes = spark.range(-700, 700, 7).select(F.col("id").alias("node"))
+    cells = {r.cell for r in nodes.select(ngram_join._id_cells(F.col("node")).alias("cell")).collect()}
+    # Only whole bitmaps come to the driver, however many documents there are.
+    monkeypatch.delattr(type(nodes), "toPandas")
+    marked = ngram_join._marked_ids(nodes.unionByName(nodes))
+    assert set(np.flatnonzero(np.unpackbits(marked, bitorder="little"))) == cells
+
+
+def test_growing_tables_are_not_sent_to_every_task(spark, docs, tmp_path):
+    join = ngram_join.NgramJoin(docs.where("doc_id is not null"), 3, 90, f"{tmp_path}/plan")
+    plan = join.hub_pairs()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mixing(docs, tmp_path):
     rows = mixing.mix_report(docs, f"{tmp_path}/mix").collect()
     sizes = sorted(len(re.findall(r"[^\x20\x09-\x0D]+", d[1] or "")) for d in DOCS)
