@@ -1,7 +1,7 @@
 """Prepare a text corpus for training, stage by stage.
 
 Each stage takes the documents that the one before kept and returns documents with the same
-columns; mixing adds where in the mix a text stands, and the last returns the texts' tokens.  Between stages the documents are written as Parquet.
+columns; mixing adds where in the mix a text stands, and the last puts the texts' tokens in their place.  Between stages the documents are written as Parquet.
 """
 
 from __future__ import annotations
@@ -39,11 +39,21 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts and check, for each place in the mix, that the tokens decode to the text."""
+    """Encode the texts, and stop if the tokens of any place in the mix do not decode to its text.
+
+    ``token_ids`` takes the place of ``text``: little-endian 32-bit integers, ``n_tokens`` of them.
+    """
     use_small_batches(spark)
-    placed = docs.select(F.struct("doc_id", "mix_shard", "mix_position").alias("doc_id"), "text")
-    encoded = byte_bpe.token_digests(placed, byte_bpe.read_ranks())
-    return encoded.select("doc_id.*", *encoded.columns[1:])
+    # Everything but the text travels with the tokens in the place of an id.
+    others = F.struct(*[name for name in docs.columns if name != "text"])
+    text_sha256 = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    placed = docs.select(F.struct(others.alias("doc"), text_sha256.alias("text_sha256")).alias("doc_id"), "text")
+    encoded = byte_bpe.token_digests(placed, byte_bpe.read_ranks(), with_ids=True)
+    lost = F.raise_error(F.concat(F.lit("tokens do not decode to the text of "), F.to_json("doc_id.doc"))).cast("binary")
+    return encoded.select(
+        "doc_id.doc.*", "n_tokens", "ids_sha256", "decoded_sha256",
+        F.when(F.col("decoded_sha256") == F.col("doc_id.text_sha256"), F.col("token_ids")).otherwise(lost).alias("token_ids"),
+    )
 
 
 STAGES = [

@@ -176,22 +176,28 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     return tokens.mapInArrow(decode_batches, f"{schema}, decoded binary")
 
 
-def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_024) -> DataFrame:
+def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: int = 1_024, with_ids: bool = False) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its ids and of the bytes they decode to.
 
-    The same as :func:`encode` followed by :func:`decode`, but a text of one chunk is encoded
+    ``with_ids`` adds the ids themselves as ``token_ids``.  The same as :func:`encode` followed by :func:`decode`, but a text of one chunk is encoded
     and decoded in one pass, by one Python worker.
     """
 
     def digest(doc_ids: pa.Array, encoded: Iterator[bytes], tokenizer: tiktoken.Encoding) -> pa.RecordBatch:
-        sizes, of_ids, of_text = [], [], []
+        sizes, of_ids, of_text, kept = [], [], [], []
         for ids in encoded:
+            if with_ids:
+                kept.append(ids)
             decoded = tokenizer.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
             sizes.append(len(ids) // 4)
             of_ids.append(hashlib.sha256(ids).hexdigest())
             of_text.append(hashlib.sha256(decoded).hexdigest())
         found = [pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
-        return pa.RecordBatch.from_arrays([doc_ids, *found], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+        if with_ids:
+            found.append(pa.array(kept, pa.binary()))
+            names.append("token_ids")
+        return pa.RecordBatch.from_arrays([doc_ids, *found], names=names)
 
     def digest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks)
@@ -204,7 +210,7 @@ def token_digests(docs: DataFrame, ranks: bytes, chunk: int = 65_536, overlap: i
             yield digest(part["doc_id"], part["token_ids"].to_pylist(), tokenizer)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string{', token_ids binary' * with_ids}"
     long = _long_texts(texts.where(F.length("text") > chunk), ranks, chunk, overlap)
     return texts.where(F.length("text") <= chunk).mapInArrow(digest_texts, schema).unionByName(
         long.mapInArrow(digest_tokens, schema)

@@ -159,6 +159,23 @@ def test_mixed_texts_have_no_gaps(spark, tmp_path):
     encoded = corpus_pipeline.tokens(spark, spark.createDataFrame(rows), "").collect()
     places = [(r.doc_id, r.mix_shard, r.mix_position) for r in rows]
     assert sorted((r.doc_id, r.mix_shard, r.mix_position) for r in encoded) == sorted(places)
+    # The tokens themselves come out, with the documents' other columns.
+    tokenizer = byte_bpe.encoding(byte_bpe.read_ranks())
+    texts = {(r.doc_id, r.mix_shard, r.mix_position): (r.source, r.text) for r in rows}
+    for r in encoded:
+        ids = np.frombuffer(r.token_ids, dtype="<u4").tolist()
+        assert len(ids) == r.n_tokens
+        assert (r.source, tokenizer.decode(ids)) == texts[r.doc_id, r.mix_shard, r.mix_position]
+
+
+def test_tokens_that_lose_text_stop_the_pipeline(spark, monkeypatch):
+    frame = spark.createDataFrame([(1, "some words")], "doc_id bigint, text string")
+    digests = byte_bpe.token_digests
+    # Made-up damage: the tokens are those of another text.
+    other = lambda docs, *args, **more: digests(docs.withColumn("text", F.lit("other words")), *args, **more)
+    monkeypatch.setattr(byte_bpe, "token_digests", other)
+    with pytest.raises(Exception, match="do not decode"):
+        corpus_pipeline.tokens(spark, frame, "").collect()
 
 
 def test_shares_stop_at_twice_the_size():
