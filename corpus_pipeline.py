@@ -29,7 +29,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: word 5-grams, similarity 0.8 or more."""
-    use_small_batches(spark)
+    use_small_batches(spark, 250)
     return ngram_join.without_near_duplicates(docs)
 
 

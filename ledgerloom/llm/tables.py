@@ -30,7 +30,7 @@ def use_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+def slices(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
     """The rows of ``batches``, few at a time, to bound what a task holds of results."""
     for batch in batches:
         for start in range(0, len(batch), rows):
