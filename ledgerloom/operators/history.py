@@ -210,6 +210,7 @@ def member_statement(
     opening balance.  Joint accounts count in full for each owner; repeated checking rows multiply
     activity, and repeated members or ownership rows change nothing.  Transactions are reduced to one row
     per account and month before they meet the owners, so a window holds one member's months only.
+    Idle months are filled in last, from the active month before, so they are never grouped or sorted.
     """
     first, last = F.lit(first_month), F.lit(last_month)
     amount = F.col("transaction_amount")
@@ -235,8 +236,7 @@ def member_statement(
     )
     owned = accounts.join(owners, "account_guid")
     starts = owned.groupBy("member_guid").agg(F.sum("start").alias("start")).select(
-        "member_guid", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
-        F.when(F.col("month") == first, F.col("start")).alias("carried"), L.zero().alias("deposits"), L.zero().alias("withdrawals"),
+        "member_guid", first.alias("month"), F.col("start").alias("carried"), L.zero().alias("deposits"), L.zero().alias("withdrawals"),
     )
     moved = owned.join(monthly, "account_guid").select(
         "member_guid", "month", *[
@@ -247,13 +247,19 @@ def member_statement(
     lines = starts.unionByName(moved).groupBy("member_guid", "month").agg(
         *[F.coalesce(F.sum(c), L.zero()).alias(c) for c in ("carried", "deposits", "withdrawals")]
     )
-    to_date = F.sum(F.col("carried") + F.col("deposits") + F.col("withdrawals")).over(
-        Window.partitionBy("member_guid").orderBy("month"))
-    return lines.withColumn("closing", to_date).select(
+    by_member = Window.partitionBy("member_guid").orderBy("month")
+    to_date = F.sum(F.col("carried") + F.col("deposits") + F.col("withdrawals")).over(by_member)
+    until = F.coalesce(F.date_sub(F.lead("month").over(by_member), 1), last)
+    months = lines.select("*", to_date.alias("closing"), until.alias("until")).select(
+        "member_guid", "closing", F.col("month").alias("active"), "deposits", "withdrawals",
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"),
+    )
+    deposits, withdrawals = [F.when(F.col("month") == F.col("active"), F.col(c)).otherwise(L.zero()) for c in ("deposits", "withdrawals")]
+    return months.select(
         "member_guid", "month",
-        L.money(F.col("closing") - F.col("deposits") - F.col("withdrawals")).alias("opening_balance"),
-        L.money(F.col("deposits")).alias("deposits"),
-        L.money(F.col("withdrawals")).alias("withdrawals"),
+        L.money(F.col("closing") - deposits - withdrawals).alias("opening_balance"),
+        L.money(deposits).alias("deposits"),
+        L.money(withdrawals).alias("withdrawals"),
         L.money(F.col("closing")).alias("closing_balance"),
     )
 

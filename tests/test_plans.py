@@ -1,6 +1,7 @@
 """Plan shape checks: no Python in the hot path, pruned scans, one parse per file."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.context import spread
 from ledgerloom.plans import jobs
@@ -57,3 +58,9 @@ def test_table_writes_prune_the_staging_table(spark, sf01):
     staged = loader.stage(jobs.landing_of(spark, sf01))
     executed = _plan(loader.typed_rows(staged, loader.defs[0]), "executed")
     assert "PartitionFilters: [isnotnull(target_table" in executed
+
+
+def test_idle_months_are_filled_in_last(spark, sf001):
+    plan = _plan(jobs.member_statement_job(spark, sf001))
+    assert plan.count("Generate explode") == 1
+    assert plan.index("Generate explode") < min(plan.index(step) for step in ("Window", "Aggregate", "Join"))
