@@ -65,8 +65,8 @@ def erase_members(ledger: Ledger, landing: DataFrame, guids: DataFrame, folder:
             F.lit(name).alias("source"), F.lit(None).cast("bigint").alias("file_id"),
             (F.col("before") - F.col("rows_left")).alias("rows_removed"), "rows_left")
         report = row if report is None else report.unionByName(row)
-    kept = landing.where(LANDING.is_kept(F.col("file_name")))
-    found = materialize(records_naming(spread(kept), listed), f"{folder}/found")
+    kept = spread(landing.where(LANDING.is_kept(F.col("file_name"))))
+    found = materialize(records_naming(kept, listed), f"{folder}/found")
     changed = materialize(
         kept.join(found, "file_id").select(
             *[F.col(c) for c in LANDING.LANDING_COLUMNS if c != "content"],

@@ -60,6 +60,24 @@ def test_table_writes_prune_the_staging_table(spark, sf01):
     assert "PartitionFilters: [isnotnull(target_table" in executed
 
 
+def test_spread_deals_out_one_large_row_group(spark, tmp_path):
+    spark.range(0, 20_000, 1, 1).selectExpr("id", "sha2(string(id), 256) as content").write.parquet(f"{tmp_path}/one")
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "10000")
+        stored = spark.read.parquet(f"{tmp_path}/one")
+        # The file is cut into many partitions, but one task reads all rows.
+        assert stored.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        assert stored.select(F.spark_partition_id()).distinct().count() == 1
+        dealt = spread(stored).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len(dealt) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in dealt) == 20_000
+
+
 def test_idle_months_are_filled_in_last(spark, sf001):
     plan = _plan(jobs.member_statement_job(spark, sf001))
     assert plan.count("Generate explode") == 1
