@@ -7,7 +7,9 @@ through a view that gives each of them another name.
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +20,49 @@ from ledgerloom.sources.landing import LANDING_COLUMNS
 FILES = "path string, content binary"
 
 
-def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # The DataFrame source for whole files leaves out empty ones, which a load must report.
-    return spark.createDataFrame(spark.sparkContext.binaryFiles(",".join(paths)), FILES)
+def _visible_files(spark: SparkSession, folders: list[str], nested: bool) -> DataFrame:
+    """Files in ``folders`` that Spark lists; ``nested`` says that subfolders are read as well, for the caller to drop.
 
+    Spark lists and reads many folders at once.  It has the names of empty files but gives no rows for them, and a
+    load must report them.
+    """
+    read = spark.read.format("binaryFile").option("recursiveFileLookup", nested).load(folders).select("path", "content")
+    # One string for all names, since fetching them one by one takes long.  They are URLs, without line ends.
+    urls = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\n", read._jdf.inputFiles())
+    if not urls:
+        return read
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", unquote(url)),) for url in urls.split("\n")], "path string")
+    return read.unionByName(listed.join(read.select("path"), "path", "left_anti").withColumn("content", F.lit(b"")))
 
-def _hidden_files(spark: SparkSession, folders: list[str]) -> DataFrame | None:
-    """CSV files directly in ``folders`` that Spark does not list; only their names pass through here."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    found = []
-    for folder in folders:
-        path = hadoop.Path(folder)
-        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for file in store.globStatus(hadoop.Path(path, "[_.]*")) or []:
-            if file.getPath().getName().lower().endswith(".csv") and file.isFile():
-                found.append((file.getPath().toString(), file.getPath().toUri().toString(), file.getLen()))
-    if not found:
-        return None
+
+def _unlisted(spark: SparkSession, folders: list) -> tuple[list, bool]:
+    """Files directly in ``folders`` that Spark does not list, and whether a subfolder is named like a partition.
+
+    Each store lists all its folders in one call; only what is found passes through here.
+    """
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    stores = {}
+    for path in folders:
+        uri = path.toUri()
+        stores.setdefault((uri.getScheme(), uri.getAuthority()), []).append(path)
+    hidden, partitions = [], False
+    for paths in stores.values():
+        array = context._gateway.new_array(hadoop.Path, len(paths))
+        for k, path in enumerate(paths):
+            array[k] = path
+        for file in paths[0].getFileSystem(conf).listStatus(array, hadoop.GlobFilter("{[_.]*,*=*}")):
+            name = file.getPath().getName()
+            if file.isDirectory():
+                partitions = partitions or "=" in name
+            elif name[0] in "_." and name.lower().endswith(".csv"):
+                hidden.append(file)
+    return hidden, partitions
+
+
+def _hidden_files(spark: SparkSession, files: list) -> DataFrame:
+    """Files that Spark does not list, read through a view that gives each of them another name."""
+    found = [(file.getPath().toString(), file.getPath().toUri().toString(), file.getLen()) for file in files]
     view = f"hidden-{uuid.uuid4().hex[:12]}"
     shown = {f"viewfs://{view}/{k}.csv": path for k, (path, _, size) in enumerate(found) if size}
     rows = spark.createDataFrame([(path, b"") for path, _, size in found if not size], FILES)
@@ -55,13 +83,16 @@ def read_csv_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     twice is read once.
     """
     hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    given = {}
+    given, paths = {}, []
     for folder in folders:
         path = hadoop.Path(folder)
-        given.setdefault(path.getFileSystem(conf).makeQualified(path).toString(), folder.rstrip("/"))
-    files = _whole_files(spark, list(given))
-    hidden = _hidden_files(spark, list(given))
-    files = files if hidden is None else files.unionByName(hidden)
+        path = path.getFileSystem(conf).makeQualified(path)
+        if (name := path.toString()) not in given:
+            given[name] = folder.rstrip("/")
+            paths.append(path)
+    hidden, nested = _unlisted(spark, paths)
+    files = _visible_files(spark, list(given), nested)
+    files = files.unionByName(_hidden_files(spark, hidden)) if hidden else files
     names = spark.createDataFrame(list(given.items()), "parent string, drop_name string")
     # The folders come from the driver's own list, so they can be sent to every task.
     return files.withColumn("parent", F.regexp_replace("path", r"/[^/]*\z", "")).join(F.broadcast(names), "parent").select(
@@ -75,6 +106,7 @@ def read_csv_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """The column catalog in the CSV file at ``path``, or in the one file of the folder ``path``."""
-    file = _whole_files(spark, [path]).select(
+    # This way of reading gives an empty file as well.
+    file = spark.createDataFrame(spark.sparkContext.binaryFiles(path), FILES).select(
         F.lit(0).alias("file_id"), F.lit(CATALOG_FILE_NAME).alias("file_name"), F.decode("content", "UTF-8").alias("content"))
     return catalog_from_files(file).drop("file_id")

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.__main__ import main
 from ledgerloom.plans import stores
@@ -97,3 +98,23 @@ def test_commands(spark, landing, capsys):
     assert "MEMBERS.csv: loaded, 1 of 1 rows written" in capsys.readouterr().out
     assert main(["report", "--tables", f"{landing}/kept"]) == 0
     assert "Overpaid Loans:\nNone found.\nTotal Assets:\n-6.75" in capsys.readouterr().out
+
+
+def test_subfolders_named_like_partitions_are_no_part_of_a_folder(spark, tmp_path):
+    for k, folder in enumerate(("x", "y z+%41")):
+        (tmp_path / folder / f"part{k}=1").mkdir(parents=True)
+        (tmp_path / folder / f"part{k}=1" / "below.csv").write_text("A\n1\n")
+        (tmp_path / folder / "é +%41.csv").write_text("A\n2\n")
+        (tmp_path / folder / "none +%41.csv").write_text("")
+    rows = read_csv_folders(spark, [f"{tmp_path}/x", f"{tmp_path}/y z+%41"]).collect()
+    want = [(f"{tmp_path}/{folder}", n, t) for folder in ("x", "y z+%41") for n, t in (("none +%41.csv", ""), ("é +%41.csv", "A\n2\n"))]
+    assert sorted((r.drop_name, r.file_name, r.content) for r in rows) == want
+
+
+def test_files_of_many_folders_are_dealt_out(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / str(k)).mkdir()
+        (tmp_path / str(k) / "a.csv").write_text("A\n1\n")
+    files = read_csv_folders(spark, [f"{tmp_path}/{k}" for k in range(40)])
+    parts = files.where("content <> ''").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 40 and max(r["count"] for r in parts) <= 20
