@@ -42,6 +42,9 @@ TARGET = "target_table"
 # Catalog tables written at the same time by one load.
 MAX_CONCURRENT_WRITES = 8
 
+# Size of the staging table's row groups.  A row holds a whole file's records.
+STAGED_BYTES = 16 << 20
+
 
 def staged_columns() -> list:
     """What the staging table keeps per file: the audit fields, the arrival time, the conformed
@@ -115,7 +118,7 @@ class Loader:
     def stage(self, landing: DataFrame, path: str | None = None) -> DataFrame:
         """Inspect and write the staging table; returns the staged rows."""
         staged = self.inspect(landing).select(*staged_columns())
-        return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}", [TARGET])
+        return materialize(staged, path or f"{self.work_dir}/staging-{uuid.uuid4().hex[:8]}", [TARGET], STAGED_BYTES)
 
     def typed_rows(self, staged: DataFrame, d: TableDef, *of_file: Column) -> DataFrame:
         """The typed records of ``d``'s loaded files in catalog column order, after the columns ``of_file``."""
@@ -336,6 +339,7 @@ def load_without_catalog(spark: SparkSession, landing: DataFrame, database: str,
             F.when(unreadable, F.lit(0)).otherwise(F.col("data_rows")).cast("bigint").alias("rows_read"),
         ),
         f"{work_dir}/staging-{uuid.uuid4().hex[:8]}",
+        row_group_bytes=STAGED_BYTES,
     )
     loaded = files.where(F.col("status") == "loaded")
     # Header names per table in first-seen order: bounded metadata (tables x columns).

@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +267,18 @@ def test_extra_date_formats_are_opt_in(spark, small):
     import datetime as dt
 
     assert loose.table("T").collect()[0].DAY == dt.date(2024, 1, 15)
+
+
+def test_staged_files_are_read_back_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LOAD, "STAGED_BYTES", 1 << 20)
+    # Made-up files of about 1 MB each, whose rows do not repeat.
+    lines = F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(15_000)), lambda k: F.concat(k, F.lit(","), F.md5(F.concat_ws("-", k, "id").cast("binary")), F.lit(",1,2"))))
+    landing = spark.range(32).coalesce(1).select(
+        F.col("id").alias("file_id"), F.lit("d").alias("drop_name"), F.lit("P.csv").alias("file_name"),
+        F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.concat(F.lit("A,B,C,D\n"), lines).alias("content"),
+    )
+    loader = LOAD.Loader.create(spark, _catalog(spark, [("P", c, "varchar") for c in "ABCD"]), "pieces")
+    staged = loader.stage(landing, f"{tmp_path}/staged")
+    assert staged.where("status = 'loaded'").agg(F.count("*"), F.sum("rows_read")).first() == (32, 32 * 15_000)
+    files = [pq.ParquetFile(path).metadata for path in (tmp_path / "staged").rglob("*.parquet")]
+    assert max(f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)) <= 2
