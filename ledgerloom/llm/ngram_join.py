@@ -12,7 +12,8 @@ Documents with equal sets are one node from the start.  A large group of near co
 still give a number of pairs quadratic in its size, so the join runs twice.  First, the documents
 that share an n-gram are compared with a few hubs among them only, and links found there form
 components.  Then documents of different components are joined in full, which finds every link
-that could still merge two components.
+that could still merge two components.  Texts with a common passage share many n-grams of their
+prefixes, one after the other; such a pair is made where a run of them begins, not at each.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
@@ -41,6 +42,8 @@ ID_CELLS = 1 << 22
 BITMAP_BITS = 1 << 15
 #: Parts into which the suffix filter splits a set, by hash.
 PARTS = 256
+#: N-grams before one in its set by which a pair that has met already is told.
+EARLIER = 4
 
 
 class Ranks(NamedTuple):
@@ -266,17 +269,18 @@ class NgramJoin:
         """Least intersection of two sets of these sizes that are similar enough."""
         return F.ceil((F.col(a) + F.col(b)) * self.percent / (100 + self.percent) - 1e-9)
 
-    def passes(self) -> Column:
-        """Whether two entries of an n-gram may be similar enough: the three filters."""
+    def alike(self) -> Column:
+        """Whether the sets of two entries may be similar enough, whichever n-gram they meet at."""
         smaller, larger, needed = F.least("size", "size_b"), F.greatest("size", "size_b"), self.needed("size", "size_b")
-        # At most so many n-grams are shared before the common one, itself included, and after it.
-        most = F.least("place", "place_b") + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
         # A part that is odd in one set and even in the other holds an n-gram that is not shared.
         apart = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("odd_b", F.lit(i)))) for i in range(PARTS // 64))
-        return (
-            (smaller * 100 >= larger * self.percent) & (most >= needed)
-            & (apart <= F.col("size") + F.col("size_b") - 2 * needed)
-        )
+        return (smaller * 100 >= larger * self.percent) & (apart <= F.col("size") + F.col("size_b") - 2 * needed)
+
+    def placed_alike(self) -> Column:
+        """Whether the places of the common n-gram leave room for as many shared ones as are needed."""
+        # At most so many n-grams are shared before the common one, itself included, and after it.
+        most = F.least("place", "place_b") + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+        return most >= self.needed("size", "size_b")
 
     def partners(self, entries: DataFrame, *more: str) -> DataFrame:
         """Entries as the second side of a join on ``gram``."""
@@ -284,7 +288,7 @@ class NgramJoin:
         return entries.select("gram", *(F.col(old).alias(new) for old, new in names.items()))
 
     def pairs(self, joined: DataFrame) -> DataFrame:
-        return joined.where(self.passes()).select(
+        return joined.where(self.alike()).select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"), self.needed("size", "size_b").alias("needed")
         )
 
@@ -319,16 +323,19 @@ class NgramJoin:
         hubs = _written(
             self.partners(self.entries.join(first, "gram").where(order == F.col("first"))), f"{self.work_dir}/hubs"
         )
-        return self.pairs(self.entries.join(hubs, "gram").where(F.col("node") != F.col("b")))
+        return self.pairs(self.entries.join(hubs, "gram").where((F.col("node") != F.col("b")) & self.placed_alike()))
 
     def crossing_pairs(self, components: DataFrame) -> DataFrame:
         """Entries that share an n-gram but not a component.
 
         Of each n-gram's documents, those outside its largest component meet all others, so
-        the documents of one large component never meet one another.
+        the documents of one large component never meet one another.  A pair that shares one of
+        the few n-grams before has met there, so only the first of a run of shared ones counts.
         """
+        before = Window.partitionBy("node").orderBy("place").rowsBetween(-EARLIER, -1)
         labelled = _written(
-            self.entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")),
+            self.entries.select("gram", "node", "place", "size", "odd", F.collect_list("gram").over(before).alias("earlier"))
+            .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")),
             f"{self.work_dir}/labelled",
         )
         main = (
@@ -337,9 +344,13 @@ class NgramJoin:
             .where(F.col("components") > 1).select("gram", "main")
         )
         mixed = _written(labelled.join(main, "gram"), f"{self.work_dir}/mixed")
-        outside = mixed.where(F.col("component") != F.col("main")).drop("main")
-        met = outside.join(self.partners(mixed, "component"), "gram")
-        return self.pairs(met.where(F.col("component") != F.col("component_b")))
+        outside = mixed.where(F.col("component") != F.col("main"))
+        met = outside.join(self.partners(mixed, "component", "earlier"), "gram")
+        # Two documents outside the largest component would meet from either side.
+        once = (F.col("component_b") == F.col("main")) | (F.col("node") < F.col("b"))
+        return self.pairs(
+            met.where((F.col("component") != F.col("component_b")) & once & ~F.arrays_overlap("earlier", "earlier_b"))
+        )
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id`` for every document."""

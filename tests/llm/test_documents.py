@@ -132,6 +132,19 @@ def test_growing_tables_are_not_sent_to_every_task(spark, docs, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_pairs_with_a_common_passage_are_made_few_times(spark, tmp_path):
+    # Made-up near copies: 400 words, of which each text has changed two.
+    texts = [[f"w{i}" for i in range(400)] for _ in range(12)]
+    for number, words in enumerate(texts):
+        words[number * 30] = words[number * 30 + 15] = f"z{number}"
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    join = ngram_join.NgramJoin(frame, 5, 80, f"{tmp_path}/passages")
+    apart = spark.createDataFrame([], "node bigint, component bigint")
+    pairs = [(r.a, r.b) for r in join.crossing_pairs(apart).collect()]
+    assert set(pairs) == {(a, b) for b in range(12) for a in range(b)}
+    assert len(pairs) <= 6 * len(set(pairs))
+
+
 def test_mixing(docs, tmp_path):
     rows = mixing.mix_report(docs, f"{tmp_path}/mix").collect()
     sizes = sorted(len(re.findall(r"[^\x20\x09-\x0D]+", d[1] or "")) for d in DOCS)
