@@ -28,12 +28,13 @@ def discover_files(landing: DataFrame, tables: DataFrame) -> DataFrame:
     """Kept files with their target table, whether the catalog names it, and byte size.
 
     ``tables`` is the catalog table list ``(table_name, columns, types)``; its columns
-    travel with each file for the later checks.
+    travel with each file for the later checks.  Every task gets the whole list, so files stay
+    where they lie: matched by a shuffle, all files of a table would go to one task.
     """
     kept = landing.where(is_kept(F.col("file_name"))).withColumn(
         "table_name", F.expr("substring(file_name, 1, length(file_name) - 4)")
     )
-    return kept.join(tables.select("table_name", "columns", "types"), "table_name", "left").select(
+    return kept.join(F.broadcast(tables.select("table_name", "columns", "types")), "table_name", "left").select(
         "file_id", "drop_name", "file_name", "arrived_at", "content", "table_name",
         F.col("columns").isNotNull().alias("in_catalog"),
         F.octet_length("content").cast("bigint").alias("bytes"),

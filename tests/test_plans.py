@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.context import spread
+from ledgerloom.operators import catalog_draft
 from ledgerloom.plans import jobs
+from ledgerloom.sources import landing as LANDING
 from ledgerloom.sources.catalog import catalog_scan
 from ledgerloom.functions import csv_text
 
@@ -78,6 +80,21 @@ def test_spread_deals_out_one_large_row_group(spark, tmp_path):
     assert len(dealt) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in dealt) == 20_000
 
 
+def _files_of_one_table(spark):
+    """Files in eight partitions, all for the table T; their texts are made up for the test."""
+    return spark.range(0, 64, 1, 8).selectExpr(
+        "id as file_id", "'d' as drop_name", "'T.csv' as file_name", "timestamp'2025-01-01' as arrived_at",
+        "concat('A,B\\n', id, ',NA\\n') as content")
+
+
+def test_drafting_spreads_the_files_of_a_table(spark):
+    tables = spark.createDataFrame([], "table_name string, columns array<string>, types array<string>")
+    counts = catalog_draft.column_counts(LANDING.parse_files(LANDING.discover_files(_files_of_one_table(spark), tables)))
+    rows = counts.select("file_id", "column_name", F.spark_partition_id().alias("part")).collect()
+    assert len(rows) == 128 and len({r["part"] for r in rows}) == 8
+    assert "Exchange hashpartitioning" not in _plan(counts, "executed")
+
+
 def test_idle_months_are_filled_in_last(spark, sf001):
     plan = _plan(jobs.member_statement_job(spark, sf001))
     assert plan.count("Generate explode") == 1
