@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.context import spread
 from ledgerloom.operators import catalog_draft
+from ledgerloom.operators import files as FILES
 from ledgerloom.plans import jobs
 from ledgerloom.sources import landing as LANDING
 from ledgerloom.sources.catalog import catalog_scan
@@ -81,9 +82,9 @@ def test_spread_deals_out_one_large_row_group(spark, tmp_path):
 
 
 def _files_of_one_table(spark):
-    """Files in eight partitions, all for the table T; their texts are made up for the test."""
+    """Files in eight partitions, nearly all for the table T; their texts are made up for the test."""
     return spark.range(0, 64, 1, 8).selectExpr(
-        "id as file_id", "'d' as drop_name", "'T.csv' as file_name", "timestamp'2025-01-01' as arrived_at",
+        "id as file_id", "'d' as drop_name", "if(id % 16 = 0, 'U.csv', 'T.csv') as file_name", "timestamp'2025-01-01' as arrived_at",
         "concat('A,B\\n', id, ',NA\\n') as content")
 
 
@@ -95,6 +96,19 @@ def test_drafting_spreads_the_files_of_a_table(spark):
     assert "Exchange hashpartitioning" not in _plan(counts, "executed")
 
 
+def _inspected_files_of_one_table(spark):
+    tables = spark.createDataFrame(
+        [("T", ["A", "B"], ["decimal(4,0)", "date"])], "table_name string, columns array<string>, types array<string>")
+    found = LANDING.discover_files(_files_of_one_table(spark), tables)
+    return FILES.inspect_files(LANDING.parse_files(found), ["date", "decimal(4,0)"])
+
+
+def test_token_profile_shuffles_counts_only(spark):
+    profile = FILES.null_token_profile(_inspected_files_of_one_table(spark))
+    assert _plan(profile, "executed").count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in profile.collect()] == [("T", "B", "NA", 60)]
+
+
 def test_idle_months_are_filled_in_last(spark, sf001):
     plan = _plan(jobs.member_statement_job(spark, sf001))
     assert plan.count("Generate explode") == 1
