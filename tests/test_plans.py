@@ -109,6 +109,12 @@ def test_token_profile_shuffles_counts_only(spark):
     assert [tuple(r) for r in profile.collect()] == [("T", "B", "NA", 60)]
 
 
+def test_rejected_values_shuffle_counts_only(spark):
+    rejected = FILES.rejected_values_by_column(_inspected_files_of_one_table(spark))
+    assert _plan(rejected, "executed").count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in rejected.collect()} == {("T", "A", 0, 0, 60), ("T", "B", 0, 0, 0)}
+
+
 def test_idle_months_are_filled_in_last(spark, sf001):
     plan = _plan(jobs.member_statement_job(spark, sf001))
     assert plan.count("Generate explode") == 1
